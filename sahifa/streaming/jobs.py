@@ -50,13 +50,24 @@ def _start(stream: DataFrame, handler: BatchWriter, checkpoint: str, trigger: Tr
     return trigger.apply(writer).start()
 
 
-def distinct_landings(responses: DataFrame) -> DataFrame:
-    """Drop polls landed twice; state is kept for the landing lateness allowance."""
-    return responses.withWatermark("landed_at", LANDING_LATENESS).dropDuplicatesWithinWatermark(["fetch_id"])
+def distinct_landings(responses: DataFrame, bounded_state: bool = False) -> DataFrame:
+    """Drop polls landed twice, whichever micro-batches the copies arrive in.
+
+    By default the stream keeps one state entry per poll id, so no row is ever
+    dropped however the landing files are split or ordered.  When landings are
+    known to arrive in request order, ``bounded_state=True`` keeps state only
+    for the landing lateness allowance: a watermark on ``requested_at`` trails
+    the newest request by 48 hours, so a poll landing within 48 hours of its
+    request is never late.
+    """
+    if bounded_state:
+        return (responses.withWatermark("requested_at", LANDING_LATENESS)
+                .dropDuplicatesWithinWatermark(["fetch_id"]))
+    return responses.dropDuplicates(["fetch_id"])
 
 
 def start_ingest(spark: SparkSession, landing: str, out: str, trigger: Trigger = Trigger(),
-                 cap: int = S.DEFAULT_ITEM_CAP) -> StreamingQuery:
+                 cap: int = S.DEFAULT_ITEM_CAP, bounded_state: bool = False) -> StreamingQuery:
     """Landed responses to raw article rows, quarantined rejects and framed raw-topic records."""
     def produce(batch: DataFrame, batch_id: int):
         raw, rejects = I.ingest(batch, cap)
@@ -68,7 +79,7 @@ def start_ingest(spark: SparkSession, landing: str, out: str, trigger: Trigger =
         framed = W.encode_records(raw, S.RAW_SCHEMA_ID)
         TP.append_topic(spark, join(out, "topics"), S.RAW_TOPIC, framed, batch_id)
 
-    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses"))
+    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses"), bounded_state)
     return _start(stream, BatchWriter(out, produce, publish), join(out, "_checkpoint"), trigger, "ingest")
 
 
@@ -110,7 +121,7 @@ def start_enrich(spark: SparkSession, log: str, out: str, trigger: Trigger = Tri
 
 
 def start_end_to_end(spark: SparkSession, landing: str, out: str, trigger: Trigger = Trigger(),
-                     cap: int = S.DEFAULT_ITEM_CAP) -> StreamingQuery:
+                     cap: int = S.DEFAULT_ITEM_CAP, bounded_state: bool = False) -> StreamingQuery:
     """Landed responses through ingest, clean and dictionary enrichment into the warehouse."""
     lexicon = read_table(spark, landing, "lexicon")
 
@@ -122,7 +133,7 @@ def start_end_to_end(spark: SparkSession, landing: str, out: str, trigger: Trigg
         raw, _ = I.ingest(batch, cap)
         WH.load_batch(spark, join(out, "warehouse"), enrich_rows(raw, lexicon), batch_id=batch_id)
 
-    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses"))
+    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses"), bounded_state)
     return _start(stream, BatchWriter(out, produce, load), join(out, "_checkpoint"), trigger, "end_to_end")
 
 
