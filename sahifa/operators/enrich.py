@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from sahifa.functions.text import prefix_chars, tokens, trim_spaces
 from sahifa.schemas import ARABIC_PREFIXES, PROMPT_MAX_CHARS, TOOL_NAME
+from sahifa.sources.workspace import shared_root
 
 STAGE = "enrich"
 
@@ -94,11 +95,12 @@ DEFAULT_MAX_BROADCAST_TERMS = 2_000_000
 
 def dictionary_keys(lexicon: DataFrame, kinds: Sequence[str] = ("topic", "place", "entity"),
                     prefixes: Sequence[str] = ARABIC_PREFIXES) -> DataFrame:
-    """Expand lexicon terms into lookup keys: the term's tokens joined by one space,
-    and the same with each allowed prefix attached to the first token.
+    """Expand lexicon terms into lookup rows keyed by the term's first token.
 
-    Terms are trimmed of U+0020 and lower-cased; equal normalized entries of one
-    kind (and label) are one term.
+    Each term gives one row for its bare first token and one per allowed
+    prefix attached to it (``first``), with the remaining tokens (``rest``)
+    to be matched exactly.  Terms are trimmed of U+0020 and lower-cased; equal
+    normalized entries of one kind (and label) are one term.
     """
     norm = F.lower(trim_spaces(F.col("term")))
     lex = (lexicon.where(F.col("kind").isin(list(kinds)))
@@ -109,33 +111,35 @@ def dictionary_keys(lexicon: DataFrame, kinds: Sequence[str] = ("topic", "place"
     variants = F.array(F.lit(""), *[F.lit(p) for p in prefixes])
     n = F.size("toks")
     return (lex.select("*", F.explode(variants).alias("prefix"))
-            .select(
-                F.array_join(
-                    F.concat(F.array(F.concat(F.col("prefix"), F.get(F.col("toks"), 0))), F.slice("toks", 2, n - 1)),
-                    " ").alias("gram"),
-                n.alias("n_tokens"), "kind", "norm", "label_no", "label")
-            .dropDuplicates(["gram", "kind", "norm", "label_no"]))
+            .select(F.concat(F.col("prefix"), F.get(F.col("toks"), 0)).alias("first"),
+                    F.slice("toks", 2, n - 1).alias("rest"),
+                    n.alias("n_tokens"), "kind", "norm", "label_no", "label")
+            .dropDuplicates(["first", "kind", "norm", "label_no"]))
 
 
-def article_grams(toks: Column, max_tokens: int) -> Column:
-    """Every run of 1..max_tokens consecutive tokens as ``struct(gram_pos, gram_len, gram)``.
+def model_input_text(content: Column, max_chars: int = PROMPT_MAX_CHARS) -> Column:
+    return F.lower(prefix_chars(content, max_chars))
 
-    ``toks`` should be a column reference, so the tokenizer runs once per article
-    rather than once per gram.
-    """
-    size = F.size(toks)
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.lit(max_tokens)),
-        lambda n: F.transform(
-            F.filter(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), lambda i: i + n - 1 <= size),
-            lambda i: F.struct((i - 1).alias("gram_pos"), n.alias("gram_len"),
-                               F.array_join(F.slice(toks, i, n), " ").alias("gram")),
-        ),
-    ))
 
+def dictionary_hits(articles: DataFrame, key: Sequence[str], lexicon: DataFrame, text_col: str = "content",
+                    max_chars: int = PROMPT_MAX_CHARS,
+                    max_broadcast_terms: int = DEFAULT_MAX_BROADCAST_TERMS) -> DataFrame:
+    """Every (article, token position, term) where the term matches the text.
 
-def model_input_text(content: Column, max_chars: int = PROMPT_MAX_CHARS) -> Column:
-    return F.lower(prefix_chars(content, max_chars))
+    Tokens are exploded with their positions and joined to the terms' first
+    tokens; the few candidates then compare their following tokens with the
+    rest of the term.  The lookup is broadcast when its row count is within
+    ``max_broadcast_terms`` and joined by shuffle otherwise.
+    """
+    keys = dictionary_keys(lexicon)
+    n_keys = keys.count()
+    lookup = F.broadcast(keys) if n_keys <= max_broadcast_terms else keys
+    toks = articles.select(*key, tokens(model_input_text(F.col(text_col), max_chars)).alias("_toks"))
+    positions = toks.select(*key, "_toks", F.posexplode("_toks").alias("gram_pos", "first"))
+    candidates = positions.join(lookup, "first")
+    following = F.slice("_toks", F.col("gram_pos") + 2, F.col("n_tokens") - 1)
+    return (candidates.where((F.col("n_tokens") == 1) | (following == F.col("rest")))
+            .select(*key, "gram_pos", F.col("n_tokens").alias("gram_len"), "norm", "kind", "label_no", "label"))
 
 
 def dictionary_tags(articles: DataFrame, key: Sequence[str], lexicon: DataFrame, text_col: str = "content",
@@ -144,14 +148,10 @@ def dictionary_tags(articles: DataFrame, key: Sequence[str], lexicon: DataFrame,
     """Per article key: ``label_no``, ``topic``, ``hits``, ``geolocations``, ``entities``.
 
     Only articles with at least one hit appear; callers left-join on ``key``.
+    Hits are few per article (bounded by the 6,000-character input), so they are
+    collected per article in one grouped aggregation.
     """
-    keys = dictionary_keys(lexicon)
-    stats = keys.agg(F.count(F.lit(1)).alias("n"), F.max("n_tokens").alias("k")).first()
-    n_keys, max_tokens = stats["n"], stats["k"] or 1
-    lookup = F.broadcast(keys) if n_keys <= max_broadcast_terms else keys
-    toks = articles.select(*key, tokens(model_input_text(F.col(text_col), max_chars)).alias("_toks"))
-    grams = toks.select(*key, F.inline(article_grams(F.col("_toks"), max_tokens)))
-    hits = grams.join(lookup, "gram")
+    hits = dictionary_hits(articles, key, lexicon, text_col, max_chars, max_broadcast_terms)
     per_article = hits.groupBy(*key).agg(
         F.collect_list(F.struct("gram_pos", "gram_len", "norm", "kind", "label_no", "label")).alias("hits"))
 
@@ -180,8 +180,18 @@ def dictionary_tags(articles: DataFrame, key: Sequence[str], lexicon: DataFrame,
 
 
 def attach_dictionary_tags(articles: DataFrame, key: Sequence[str], lexicon: DataFrame,
-                           text_col: str = "content", max_chars: int = PROMPT_MAX_CHARS) -> DataFrame:
-    """Left-join dictionary tags onto every article; no hit gives ``""``, 0 and ``[]``."""
+                           text_col: str = "content", max_chars: int = PROMPT_MAX_CHARS,
+                           materialize: bool = False) -> DataFrame:
+    """Left-join dictionary tags onto every article; no hit gives ``""``, 0 and ``[]``.
+
+    The articles feed both the tagging branch and the join, so an expensively
+    derived input should be materialized once (``materialize=True`` writes a
+    reliable checkpoint under the shared checkpoint folder) instead of being
+    computed twice.
+    """
+    if materialize:
+        shared_root(articles.sparkSession)
+        articles = articles.checkpoint()
     tags = dictionary_tags(articles, key, lexicon, text_col, max_chars)
     empty = F.array().cast("array<string>")
     return articles.join(tags, list(key), "left").withColumns({

@@ -43,44 +43,61 @@ def chosen_value(item: Column, keys: tuple[str, ...]) -> Column:
 
 
 def parse_envelope(polls: DataFrame) -> DataFrame:
-    """Add ``items`` (array of variants) and ``envelope_reason`` for each poll."""
-    v = F.try_parse_json(F.col("body"))
-    as_map = F.try_variant_get(v, "$", "map<string,variant>")
-    as_array = F.try_variant_get(v, "$", "array<variant>")
-    results = F.try_variant_get(v, "$.results", "array<variant>")
+    """Add ``items`` (array of variants) and ``envelope_reason`` for each poll.
+
+    The body is parsed once into a column; every later test reads that column.
+    """
+    parsed = polls.withColumn("_doc", F.try_parse_json(F.col("body")))
+    doc = F.col("_doc")
+    is_object = F.coalesce(F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), F.lit(False))
+    as_array = F.try_variant_get(doc, "$", "array<variant>")
+    results = F.try_variant_get(doc, "$.results", "array<variant>")
+    empty_object = is_object & F.try_variant_get(doc, "$", "map<string,variant>").isNotNull() \
+        & (F.size(F.try_variant_get(doc, "$", "map<string,variant>")) == 0)
     items = (
         F.when(as_array.isNotNull(), as_array)
-        .when(as_map.isNotNull() & results.isNotNull(), results)
-        .when(as_map.isNotNull() & (F.size(as_map) == 0), F.expr("cast(array() as array<variant>)"))
+        .when(is_object & results.isNotNull(), results)
+        .when(empty_object, F.expr("cast(array() as array<variant>)"))
     )
     reason = (
         F.when(F.col("body").isNull(), F.lit(None).cast("string"))
-        .when(v.isNull(), F.lit("bad_json"))
+        .when(doc.isNull(), F.lit("bad_json"))
         .when(F.col("items").isNull(), F.lit("bad_envelope"))
     )
-    return polls.withColumn("items", items).withColumn("envelope_reason", reason)
+    return parsed.withColumn("items", items).withColumn("envelope_reason", reason).drop("_doc")
 
 
 def explode_items(parsed: DataFrame) -> DataFrame:
-    """One row per element of a usable body, every position, with ``pos`` and ``n_items``."""
-    return (parsed.where(F.col("items").isNotNull())
-            .select("*", F.posexplode("items").alias("pos", "item"))
+    """One row per element of a usable body, every position, with ``pos`` and ``n_items``.
+
+    The outer form of the generator is used and empty rows are dropped after it,
+    so the optimizer has no reason to re-evaluate the body parse in a pushed-down
+    filter.
+    """
+    exploded = parsed.select("*", F.posexplode_outer("items").alias("pos", "item"))
+    return (exploded.where(F.col("pos").isNotNull())
             .withColumn("n_items", F.size("items"))
             .drop("items"))
 
 
 def item_reason_and_fields(items: DataFrame) -> DataFrame:
-    """Map key variants onto the article fields and add ``item_reason``."""
+    """Map key variants onto the article fields and add ``item_reason``.
+
+    The chosen value of each field is materialized once as a variant column,
+    and the checks and string values are read from those columns.
+    """
     item = F.col("item")
-    is_object = F.startswith(F.schema_of_variant(item), F.lit("OBJECT"))
-    chosen = {f: chosen_value(item, keys) for f, (keys, _) in FIELD_ALIASES.items()}
+    chosen_cols = {f"_{f}": chosen_value(item, keys) for f, (keys, _) in FIELD_ALIASES.items()}
+    staged = items.withColumn("_is_object", F.startswith(F.schema_of_variant(item), F.lit("OBJECT"))) \
+        .withColumns(chosen_cols)
+    chosen = {f: F.col(f"_{f}") for f in FIELD_ALIASES}
     any_null = F.lit(False)
     any_non_string = F.lit(False)
     for c in chosen.values():
         any_null = any_null | F.coalesce(F.is_variant_null(c), F.lit(False))
         any_non_string = any_non_string | F.coalesce(F.schema_of_variant(c) != "STRING", F.lit(False))
     reason = (
-        F.when(~is_object, F.lit("not_object"))
+        F.when(~F.col("_is_object"), F.lit("not_object"))
         .when(chosen["title"].isNull(), F.lit("no_title"))
         .when(any_null, F.lit("null_field"))
         .when(any_non_string, F.lit("bad_type"))
@@ -89,9 +106,9 @@ def item_reason_and_fields(items: DataFrame) -> DataFrame:
     for f, (keys, default) in FIELD_ALIASES.items():
         v = F.try_variant_get(chosen[f], "$", "string")
         values[f] = v if default is None else F.coalesce(v, F.lit(default))
-    return items.withColumn("item_reason", reason).withColumns(
-        {f: F.when(F.col("item_reason").isNull(), v) for f, v in values.items()}
-    )
+    return (staged.withColumn("item_reason", reason)
+            .withColumns({f: F.when(F.col("item_reason").isNull(), v) for f, v in values.items()})
+            .drop("_is_object", *chosen_cols))
 
 
 def ingest_items(responses: DataFrame) -> DataFrame:

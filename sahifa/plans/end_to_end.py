@@ -19,10 +19,14 @@ ROW_KEY = ["fetch_id", "pos"]
 OUTPUT_COLUMNS = [*ROW_KEY, *PROCESSED_FIELDS, "topic", "geolocations", "entities"]
 
 
-def enrich_rows(raw: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Clean raw rows and tag them with the dictionary backend."""
+def enrich_rows(raw: DataFrame, lexicon: DataFrame, materialize: bool = True) -> DataFrame:
+    """Clean raw rows and tag them with the dictionary backend.
+
+    The cleaned rows are checkpointed once by default, so ingest is not
+    recomputed for the tagging branch and the join back.
+    """
     cleaned = clean_articles(raw.select(*ROW_KEY, *RAW_FIELDS))
-    return E.attach_dictionary_tags(cleaned, ROW_KEY, lexicon).select(*OUTPUT_COLUMNS)
+    return E.attach_dictionary_tags(cleaned, ROW_KEY, lexicon, materialize=materialize).select(*OUTPUT_COLUMNS)
 
 
 def end_to_end_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,8 +31,9 @@ def enrich_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offline_tagged(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed articles with dictionary tags; decoded articles are materialized once."""
     articles = processed_articles(spark, folder)
-    return E.attach_dictionary_tags(articles, MESSAGE_KEY, read_table(spark, folder, "lexicon"))
+    return E.attach_dictionary_tags(articles, MESSAGE_KEY, read_table(spark, folder, "lexicon"), materialize=True)
 
 
 def enrich_offline_topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,7 +131,7 @@ def start_end_to_end(spark: SparkSession, landing: str, out: str, trigger: Trigg
 
     def load(batch: DataFrame, batch_id: int) -> None:
         raw, _ = I.ingest(batch, cap)
-        WH.load_batch(spark, join(out, "warehouse"), enrich_rows(raw, lexicon), batch_id=batch_id)
+        WH.load_batch(spark, join(out, "warehouse"), enrich_rows(raw, lexicon, materialize=False), batch_id=batch_id)
 
     stream = distinct_landings(read_table_stream(spark, landing, "feed_responses"), bounded_state)
     return _start(stream, BatchWriter(out, produce, load), join(out, "_checkpoint"), trigger, "end_to_end")
