@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from sahifa.functions.binary import avro_record, frame
 from sahifa.functions.dates import parse_feed_date, utc_date
 from sahifa.functions.text import normalize_arabic_title
+from sahifa.operators.similarity import near_duplicate_pairs
 from sahifa.schemas import (
     ANALYZED_FIELDS, ANALYZED_SCHEMA_ID, AVRO_FIELD_TYPES, PROMPT_MAX_CHARS, WAREHOUSE_COLUMNS,
 )
@@ -124,8 +125,7 @@ def entity_place_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_over_prompt_cap(spark: SparkSession, folder: str, max_chars: int = PROMPT_MAX_CHARS) -> DataFrame:
     """Per feed: articles whose earliest-loaded content is longer than the model input cap."""
-    rows = with_url(store(spark, folder))
-    firsts = rows.groupBy(*ARTICLE).agg(F.min_by("content", earliest_row_order()).alias("content"))
+    firsts = earliest_articles(store(spark, folder))
     n = F.char_length("content")
     return (firsts.groupBy("source")
             .agg(F.count(F.lit(1)).alias("articles"), F.count_if(n > max_chars).alias("over_cap"),
@@ -217,3 +217,19 @@ def republish_store_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse rows encoded as framed analyzed records (id 13); rows breaking the schema are skipped."""
     rows = store(spark, folder).where(contract_reason().isNull())
     return rows.select("batch_id", "url", frame(ANALYZED_SCHEMA_ID, avro_record(AVRO_FIELD_TYPES[ANALYZED_SCHEMA_ID])).alias("value"))
+
+
+def earliest_articles(rows: DataFrame) -> DataFrame:
+    """One row per article (source, url) with the content of its earliest-loaded row."""
+    return with_url(rows).groupBy(*ARTICLE).agg(F.min_by("content", earliest_row_order()).alias("content"))
+
+
+NEAR_DUPLICATE_THRESHOLD = 0.8
+
+
+def near_duplicate_articles(spark: SparkSession, folder: str, threshold: float = NEAR_DUPLICATE_THRESHOLD) -> DataFrame:
+    """Articles under different urls whose bodies share at least 80% of their 5-word shingles."""
+    pairs = near_duplicate_pairs(earliest_articles(store(spark, folder)), ARTICLE, "content", threshold)
+    return pairs.where(F.col("a_url") != F.col("b_url")).select(
+        F.col("a_source").alias("source_a"), F.col("a_url").alias("url_a"),
+        F.col("b_source").alias("source_b"), F.col("b_url").alias("url_b"), "similarity")
