@@ -100,10 +100,12 @@ def dictionary_keys(lexicon: DataFrame, kinds: Sequence[str] = ("topic", "place"
     Each term gives one row for its bare first token and one per allowed
     prefix attached to it (``first``), with the remaining tokens (``rest``)
     to be matched exactly.  Terms are trimmed of U+0020 and lower-cased; equal
-    normalized entries of one kind (and label) are one term.
+    normalized entries of one kind (and label) are one term.  A topic keyword
+    without a label number names no label and is left out.
     """
     norm = F.lower(trim_spaces(F.col("term")))
-    lex = (lexicon.where(F.col("kind").isin(list(kinds)))
+    usable = F.col("kind").isin(list(kinds)) & ((F.col("kind") != "topic") | F.col("label_no").isNotNull())
+    lex = (lexicon.where(usable)
            .select("kind", "label_no", "label", norm.alias("norm"))
            .withColumn("toks", tokens(F.col("norm")))
            .where(F.size("toks") > 0)
