@@ -13,6 +13,19 @@ from sahifa.sources.tables import read_table
 
 ANALYZED_COLUMNS = [*MESSAGE_KEY, *PROCESSED_FIELDS, "topic", "geolocations", "entities"]
 
+# DuckDB statement of the latency report (exact ranks), over a view named model_replies.
+LATENCY_QUANTILES_SQL = """
+WITH r AS (SELECT model, CAST(timezone('UTC', requested_at) AS DATE) AS day, latency_ms FROM model_replies
+           WHERE latency_ms IS NOT NULL),
+k AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY model, day ORDER BY latency_ms) AS rn,
+             COUNT(*) OVER (PARTITION BY model, day) AS n FROM r)
+SELECT model, day, MIN(n) AS calls,
+       MIN(CASE WHEN rn = CAST(ceil(0.5 * n) AS BIGINT) THEN latency_ms END) AS p50,
+       MIN(CASE WHEN rn = CAST(ceil(0.95 * n) AS BIGINT) THEN latency_ms END) AS p95,
+       MIN(CASE WHEN rn = CAST(ceil(0.99 * n) AS BIGINT) THEN latency_ms END) AS p99
+FROM k GROUP BY model, day
+"""
+
 
 def _with_replies(spark: SparkSession, folder: str) -> DataFrame:
     articles = processed_articles(spark, folder)

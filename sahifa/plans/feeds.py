@@ -13,6 +13,13 @@ from sahifa.sources.tables import read_table
 
 RAW_COLUMNS = ["fetch_id", "pos", *RAW_FIELDS]
 
+# DuckDB statement of the late-landing report, over a view named feed_responses.
+LATE_POLLS_SQL = """
+SELECT DISTINCT fetch_id, source, run_id, requested_at, landed_at,
+       CAST(floor((epoch_us(landed_at) - epoch_us(requested_at)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM feed_responses WHERE epoch_us(landed_at) - epoch_us(requested_at) > 3600000000
+"""
+
 
 def _polls(spark: SparkSession, folder: str) -> DataFrame:
     return I.distinct_polls(read_table(spark, folder, "feed_responses"))

@@ -13,6 +13,13 @@ from sahifa.plans.common import MESSAGE_KEY, decoded_raw, topic_messages
 from sahifa.schemas import PROCESSED_FIELDS, RAW_TOPIC
 
 CLEAN_COLUMNS = [*MESSAGE_KEY, *PROCESSED_FIELDS]
+
+# DuckDB statement of the resend report, over a view named topic_messages.
+REPEATED_MESSAGE_VALUES_SQL = """
+SELECT topic, "partition", lower(sha256(value)) AS value_sha256, COUNT(*) AS copies,
+       MIN("offset") AS first_offset, MAX("offset") AS last_offset
+FROM topic_messages WHERE value IS NOT NULL GROUP BY topic, "partition", value HAVING COUNT(*) >= 2
+"""
 REJECT_COLUMNS = [*MESSAGE_KEY, "stage", "reason", "payload"]
 
 

@@ -15,6 +15,113 @@ from sahifa.sources.tables import read_table
 
 ARTICLE = ["source", "url"]
 
+# DuckDB statements that state what several reports return, over views named
+# after the landed tables.  Tests compare each report with its statement.
+
+TOPIC_MIX_PER_FEED_SQL = """
+WITH r AS (SELECT source, url, topic FROM article_store WHERE topic IS NOT NULL AND url <> '')
+SELECT p.source, p.topic, p.articles, CAST(p.articles AS DOUBLE) / t.total AS share
+FROM (SELECT source, topic, COUNT(DISTINCT url) AS articles FROM r GROUP BY source, topic) p
+JOIN (SELECT source, COUNT(DISTINCT url) AS total FROM r GROUP BY source) t USING (source)
+"""
+
+DAILY_TOPIC_SHARE_SQL = """
+WITH a AS (
+  SELECT source, url, topic, CAST(timezone('UTC', MIN(loaded_at)) AS DATE) AS day
+  FROM article_store WHERE topic IS NOT NULL AND url <> '' GROUP BY source, url, topic),
+d AS (SELECT day, topic, COUNT(*) AS articles FROM a GROUP BY day, topic)
+SELECT day, topic, articles, CAST(articles AS DOUBLE) / SUM(articles) OVER (PARTITION BY day) AS share FROM d
+"""
+
+TOP_TEN_ENTITIES_PER_TOPIC_SQL = """
+WITH e AS (
+  SELECT DISTINCT topic, source, url, entity FROM (
+    SELECT topic, source, url, unnest(entities) AS entity FROM article_store
+    WHERE topic IS NOT NULL AND entities IS NOT NULL AND url <> '') WHERE entity IS NOT NULL),
+c AS (SELECT topic, entity, COUNT(*) AS articles FROM e GROUP BY topic, entity),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY topic ORDER BY articles DESC, entity) AS rk FROM c)
+SELECT topic, CAST(rk AS INTEGER) AS rank, entity, articles FROM r WHERE rk <= 10
+"""
+
+TOP_FIVE_PLACES_PER_DAY_SQL = """
+WITH e AS (
+  SELECT DISTINCT day, source, url, place FROM (
+    SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, source, url, unnest(geolocations) AS place
+    FROM article_store WHERE geolocations IS NOT NULL AND url <> '') WHERE place IS NOT NULL),
+c AS (SELECT day, place, COUNT(*) AS articles FROM e GROUP BY day, place),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY articles DESC, place) AS rk FROM c)
+SELECT day, CAST(rk AS INTEGER) AS rank, place, articles FROM r WHERE rk <= 5
+"""
+
+ENTITY_PAIRS_SQL = """
+WITH s AS (
+  SELECT DISTINCT source, url, e FROM (
+    SELECT source, url, unnest(entities) AS e FROM article_store WHERE url <> '' AND entities IS NOT NULL)
+  WHERE e IS NOT NULL)
+SELECT a.e AS entity_a, b.e AS entity_b, COUNT(*) AS articles
+FROM s a JOIN s b ON a.source = b.source AND a.url = b.url AND a.e < b.e
+GROUP BY a.e, b.e HAVING COUNT(*) >= 2
+"""
+
+ENTITY_PLACE_PAIRS_SQL = """
+WITH e AS (SELECT DISTINCT source, url, x AS entity FROM (
+            SELECT source, url, unnest(entities) AS x FROM article_store WHERE url <> '') WHERE x IS NOT NULL),
+p AS (SELECT DISTINCT source, url, x AS place FROM (
+            SELECT source, url, unnest(geolocations) AS x FROM article_store WHERE url <> '') WHERE x IS NOT NULL)
+SELECT entity, place, COUNT(*) AS articles FROM e JOIN p USING (source, url) GROUP BY entity, place
+"""
+
+OVER_PROMPT_CAP_PER_FEED_SQL = """
+WITH r AS (
+  SELECT source, url, content, ROW_NUMBER() OVER (
+    PARTITION BY source, url ORDER BY loaded_at, batch_id DESC, length(content) DESC) AS rn
+  FROM article_store WHERE url <> ''),
+f AS (SELECT source, length(content) AS n FROM r WHERE rn = 1)
+SELECT source, COUNT(*) AS articles, COUNT(*) FILTER (WHERE n > 6000) AS over_cap,
+       CAST(COUNT(*) FILTER (WHERE n > 6000) AS DOUBLE) / COUNT(*) AS share, CAST(MAX(n) AS INTEGER) AS max_chars
+FROM f GROUP BY source
+"""
+
+DISTINCT_URLS_PER_FEED_SQL = """
+SELECT source, COUNT(DISTINCT url) AS approx_urls FROM article_store WHERE url <> '' GROUP BY source
+"""
+
+WORD_COUNT_QUANTILES_PER_FEED_SQL = """
+WITH r AS (SELECT source, word_count,
+                  ROW_NUMBER() OVER (PARTITION BY source ORDER BY word_count) AS rn,
+                  COUNT(*) OVER (PARTITION BY source) AS n FROM article_store)
+SELECT source,
+       CAST(MIN(CASE WHEN rn = CAST(ceil(0.5 * n) AS BIGINT) THEN word_count END) AS INTEGER) AS p50,
+       CAST(MIN(CASE WHEN rn = CAST(ceil(0.9 * n) AS BIGINT) THEN word_count END) AS INTEGER) AS p90
+FROM r GROUP BY source
+"""
+
+FIRST_SCHEMA_BREAK_SQL = """
+SELECT batch_id, url, CASE
+  WHEN title IS NULL THEN 'title' WHEN date IS NULL THEN 'date' WHEN image IS NULL THEN 'image'
+  WHEN content IS NULL THEN 'content' WHEN url IS NULL THEN 'url' WHEN source IS NULL THEN 'source'
+  WHEN word_count IS NULL THEN 'word_count' WHEN processed IS NULL THEN 'processed'
+  WHEN topic IS NULL THEN 'topic'
+  WHEN geolocations IS NULL OR list_count(geolocations) < len(geolocations) THEN 'geolocations'
+  WHEN entities IS NULL OR list_count(entities) < len(entities) THEN 'entities' END AS reason
+FROM article_store
+WHERE title IS NULL OR date IS NULL OR image IS NULL OR content IS NULL OR url IS NULL OR source IS NULL
+   OR word_count IS NULL OR processed IS NULL OR topic IS NULL
+   OR geolocations IS NULL OR list_count(geolocations) < len(geolocations)
+   OR entities IS NULL OR list_count(entities) < len(entities)
+"""
+
+SAME_HEADLINE_ACROSS_FEEDS_SQL = r"""
+WITH n AS (
+  SELECT source, url, regexp_replace(trim(regexp_replace(lower(translate(
+           regexp_replace(title, '[\x{064B}-\x{065F}\x{0670}\x{0640}]', '', 'g'), 'أإآىة', 'اااية')),
+           '[\t\n\x{0B}\f\r \x{001C}-\x{001F}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g'), ' '),
+           '^عاجل: ?', '') AS norm_title
+  FROM article_store WHERE url <> '')
+SELECT norm_title, COUNT(DISTINCT source) AS sources, COUNT(DISTINCT (source, url)) AS articles
+FROM n WHERE norm_title <> '' GROUP BY norm_title HAVING COUNT(DISTINCT source) >= 2
+"""
+
 
 def store(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "article_store")
@@ -70,7 +177,7 @@ def topic_by_source(spark: SparkSession, folder: str) -> DataFrame:
 def top_entities_per_topic(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` entities named in the most articles under each topic."""
     rows = with_url(store(spark, folder)).where(F.col("topic").isNotNull() & F.col("entities").isNotNull())
-    pairs = rows.select("topic", *ARTICLE, F.explode("entities").alias("entity")).distinct()
+    pairs = rows.select("topic", *ARTICLE, F.explode("entities").alias("entity")).where(F.col("entity").isNotNull()).distinct()
     counts = pairs.groupBy("topic", "entity").agg(F.count(F.lit(1)).alias("articles"))
     return top_k(counts, ["topic"], "articles", "entity", k).select(
         "topic", F.col("rank").cast("int"), "entity", "articles")
@@ -80,7 +187,7 @@ def top_places_daily(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` places named in the most articles on each UTC load day."""
     rows = with_url(store(spark, folder)).where(F.col("geolocations").isNotNull())
     pairs = rows.select(utc_date(F.col("loaded_at")).alias("day"), *ARTICLE,
-                        F.explode("geolocations").alias("place")).distinct()
+                        F.explode("geolocations").alias("place")).where(F.col("place").isNotNull()).distinct()
     counts = pairs.groupBy("day", "place").agg(F.count(F.lit(1)).alias("articles"))
     return top_k(counts, ["day"], "articles", "place", k).select(
         "day", F.col("rank").cast("int"), "place", "articles")
@@ -114,9 +221,8 @@ def entity_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 def entity_place_links(spark: SparkSession, folder: str) -> DataFrame:
     """Places each entity is reported with, counted in articles naming both."""
     rows = with_url(store(spark, folder))
-    ents = rows.where(F.col("entities").isNotNull()).select(*ARTICLE, F.explode("entities").alias("entity")).distinct()
-    places = rows.where(F.col("geolocations").isNotNull()).select(
-        *ARTICLE, F.explode("geolocations").alias("place")).distinct()
+    ents = rows.select(*ARTICLE, F.explode("entities").alias("entity")).where(F.col("entity").isNotNull()).distinct()
+    places = rows.select(*ARTICLE, F.explode("geolocations").alias("place")).where(F.col("place").isNotNull()).distinct()
     return ents.join(places, ARTICLE).groupBy("entity", "place").agg(F.count(F.lit(1)).alias("articles"))
 
 
