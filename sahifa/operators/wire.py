@@ -181,37 +181,53 @@ def decode_record(data: bytes, schema_id: int) -> tuple | None:
 def _decode_batches(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[pa.RecordBatch]:
     n_fields = len(DECODED_FIELDS)
     for batch in batches:
-        bodies = batch.column("_body").to_pylist()
+        values = batch.column("value").to_pylist()
         ids = batch.column("_decode_id").to_pylist()
         columns: list[list] = [[] for _ in range(n_fields)]
         ok: list[bool] = []
-        for data, sid in zip(bodies, ids):
-            rec = decode_record(data, sid) if sid is not None else None
+        undecoded: list[bytes | None] = []
+        for value, sid in zip(values, ids):
+            rec = decode_record(value[HEADER_BYTES:], sid) if sid is not None else None
             ok.append(rec is not None)
+            undecoded.append(None if rec is not None else value)
             for i in range(n_fields):
                 columns[i].append(rec[i] if rec is not None and i < len(rec) else None)
         arrays = [batch.column(name) for name in keep]
         arrays += [pa.array(col, type=_ARROW_TYPES[kind]) for col, (_, kind) in zip(columns, DECODED_FIELDS)]
+        arrays.append(pa.array(undecoded, type=pa.binary()))
         arrays.append(pa.array(ok, type=pa.bool_()))
-        yield pa.RecordBatch.from_arrays(arrays, names=keep + DECODED_NAMES + ["body_ok"])
+        yield pa.RecordBatch.from_arrays(arrays, names=keep + DECODED_NAMES + ["undecoded_value", "body_ok"])
 
 
-def decode_bodies(df: DataFrame, body_col: Column, schema_id_col: Column) -> DataFrame:
-    """Decode ``body_col`` under the id in ``schema_id_col`` (null id: not decoded).
+def decode_bodies(df: DataFrame, schema_id_col: Column) -> DataFrame:
+    """Decode each ``value`` after its 5-byte header under the id in ``schema_id_col``
+    (null id: not decoded).
 
     Adds the eleven article columns (null where the schema lacks a field or the
-    body is invalid; the analyzed topic as ``article_topic``) and ``body_ok``.  All other columns pass through.
+    body is invalid; the analyzed topic as ``article_topic``), ``undecoded_value``
+    (the original bytes of messages that did not decode, null otherwise) and
+    ``body_ok``.  Every other column passes through except ``value``, so decoded
+    bodies are not sent back from Python; callers should project away what the
+    kernel does not need, because column pruning cannot see through it.
     """
-    keep = list(df.columns)
-    staged = df.withColumns({"_body": body_col, "_decode_id": schema_id_col.cast("int")})
+    keep = [c for c in df.columns if c != "value"]
+    staged = df.withColumn("_decode_id", schema_id_col.cast("int"))
     out_schema = T.StructType(
-        [f for f in df.schema.fields]
+        [f for f in df.schema.fields if f.name != "value"]
         + [T.StructField(n, _SPARK_TYPES[k], True) for n, (_, k) in zip(DECODED_NAMES, DECODED_FIELDS)]
-        + [T.StructField("body_ok", T.BooleanType(), False)]
+        + [T.StructField("undecoded_value", T.BinaryType(), True),
+           T.StructField("body_ok", T.BooleanType(), False)]
     )
     return staged.mapInArrow(lambda it: _decode_batches(it, keep), out_schema)
 
 
+MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
+
+
+def _message_columns(messages: DataFrame) -> list[str]:
+    return [c for c in MESSAGE_COLUMNS if c in messages.columns]
+
+
 def decode_topic(messages: DataFrame, accepted_id: int) -> DataFrame:
     """Check frames against one accepted schema id and decode the valid ones.
 
@@ -219,13 +235,8 @@ def decode_topic(messages: DataFrame, accepted_id: int) -> DataFrame:
     Bodies that do not decode exactly get reason ``bad_body``.
     """
     value = F.col("value")
-    reason = frame_reject_reason(value, accepted_id)
-    staged = messages.withColumn("reject_reason", reason)
-    decoded = decode_bodies(
-        staged,
-        F.when(F.col("reject_reason").isNull(), body(value)),
-        F.when(F.col("reject_reason").isNull(), F.lit(accepted_id)),
-    )
+    staged = messages.select(*_message_columns(messages)).withColumn("reject_reason", frame_reject_reason(value, accepted_id))
+    decoded = decode_bodies(staged, F.when(F.col("reject_reason").isNull(), F.lit(accepted_id)))
     return decoded.withColumn(
         "reject_reason", F.coalesce(F.col("reject_reason"), F.when(~F.col("body_ok"), F.lit("bad_body")))
     ).drop("body_ok")
@@ -233,13 +244,9 @@ def decode_topic(messages: DataFrame, accepted_id: int) -> DataFrame:
 
 def decode_by_header(messages: DataFrame, ids: Mapping[str, int] = TOPIC_SCHEMA_IDS) -> DataFrame:
     """Decode every frame-valid message by the schema id in its own header."""
-    audited = frame_audit(messages, ids)
-    decoded = decode_bodies(
-        audited,
-        F.when(F.col("frame_ok"), body(F.col("value"))),
-        F.when(F.col("frame_ok"), F.col("schema_id")),
-    )
-    return decoded.where(F.col("body_ok")).drop("body_ok")
+    audited = frame_audit(messages.select(*_message_columns(messages)), ids)
+    decoded = decode_bodies(audited, F.when(F.col("frame_ok"), F.col("schema_id")))
+    return decoded.where(F.col("body_ok")).drop("body_ok", "undecoded_value")
 
 
 # ---------------------------------------------------------------- encoding

@@ -32,7 +32,7 @@ def reject_decoded(decoded: DataFrame) -> DataFrame:
     """Quarantine rows for raw-topic messages that failed the frame or body checks."""
     return decoded.where(F.col("reject_reason").isNotNull()).select(
         *MESSAGE_KEY, F.lit("clean").alias("stage"), F.col("reject_reason").alias("reason"),
-        lower_hex(F.col("value")).alias("payload"))
+        lower_hex(F.col("undecoded_value")).alias("payload"))
 
 
 def clean_raw_topic(spark: SparkSession, folder: str) -> DataFrame:
