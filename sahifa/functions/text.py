@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from sahifa.schemas import TOKEN_PATTERN
 
 
 def trim_spaces(value: Column) -> Column:
@@ -26,9 +25,17 @@ def prefix_chars(content: Column, max_chars: int) -> Column:
     return F.substring(content, 1, max_chars)
 
 
+# Runs of characters that are not letters, marks or digits: the gaps between tokens.
+TOKEN_GAP_PATTERN = r"[^\p{L}\p{M}\p{N}]+"
+
+
 def tokens(text: Column) -> Column:
-    """Maximal runs of Unicode letters, marks and digits, in order."""
-    return F.regexp_extract_all(text, F.lit(f"({TOKEN_PATTERN})"), 1)
+    """Maximal runs of Unicode letters, marks and digits, in order.
+
+    Splitting on the gaps gives the same tokens as extracting the runs, and is
+    cheaper; a gap at either end leaves an empty piece, which is dropped.
+    """
+    return F.filter(F.split(text, TOKEN_GAP_PATTERN), lambda t: t != "")
 
 
 # Arabic spelling normalization for headline grouping: hamza-carrying alefs map

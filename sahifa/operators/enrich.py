@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from sahifa.functions.text import prefix_chars, tokens, trim_spaces
 from sahifa.schemas import ARABIC_PREFIXES, PROMPT_MAX_CHARS, TOOL_NAME
-from sahifa.sources.workspace import shared_root
+from sahifa.sources.workspace import materialize as materialize_table
 
 STAGE = "enrich"
 
@@ -187,13 +187,11 @@ def attach_dictionary_tags(articles: DataFrame, key: Sequence[str], lexicon: Dat
     """Left-join dictionary tags onto every article; no hit gives ``""``, 0 and ``[]``.
 
     The articles feed both the tagging branch and the join, so an expensively
-    derived input should be materialized once (``materialize=True`` writes a
-    reliable checkpoint under the shared checkpoint folder) instead of being
-    computed twice.
+    derived input should be materialized once (``materialize=True`` writes it
+    as a table under the shared folder) instead of being computed twice.
     """
     if materialize:
-        shared_root(articles.sparkSession)
-        articles = articles.checkpoint()
+        articles = materialize_table(articles, "tagging_input")
     tags = dictionary_tags(articles, key, lexicon, text_col, max_chars)
     empty = F.array().cast("array<string>")
     return articles.join(tags, list(key), "left").withColumns({

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sahifa.sources.workspace import shared_root
+from sahifa.sources.workspace import materialize
 
 # Unicode white space, as a character class: ASCII white space, no-break space,
 # the Unicode space separators, line and paragraph separators, and the
@@ -48,9 +48,8 @@ def near_duplicate_pairs(docs: DataFrame, key: list[str], text_col: str, thresho
     shingles = shingle_rows(docs, key, text_col)
     sets = shingles.groupBy(*key).agg(F.array_sort(F.collect_list("shingle")).alias("shingles"))
     # The sets feed the signatures, the exact check and the member expansion:
-    # materialize them once under the shared checkpoint folder.
-    shared_root(docs.sparkSession)
-    sets = sets.withColumn("set_id", F.xxhash64("shingles")).checkpoint()
+    # write them once under the shared folder.
+    sets = materialize(sets.withColumn("set_id", F.xxhash64("shingles")), "shingle_sets")
     members = sets.select("set_id", *key)
     distinct_sets = sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 

@@ -13,7 +13,7 @@ from sahifa.plans.common import decoded_raw
 from sahifa.schemas import DEFAULT_ITEM_CAP, PROCESSED_FIELDS, RAW_FIELDS
 from sahifa.sources import warehouse as WH
 from sahifa.sources.tables import read_table
-from sahifa.sources.workspace import join
+from sahifa.sources.workspace import join, materialize
 
 ROW_KEY = ["fetch_id", "pos"]
 OUTPUT_COLUMNS = [*ROW_KEY, *PROCESSED_FIELDS, "topic", "geolocations", "entities"]
@@ -22,7 +22,7 @@ OUTPUT_COLUMNS = [*ROW_KEY, *PROCESSED_FIELDS, "topic", "geolocations", "entitie
 def enrich_rows(raw: DataFrame, lexicon: DataFrame, materialize: bool = True) -> DataFrame:
     """Clean raw rows and tag them with the dictionary backend.
 
-    The cleaned rows are checkpointed once by default, so ingest is not
+    The cleaned rows are written once by default, so ingest is not
     recomputed for the tagging branch and the join back.
     """
     cleaned = clean_articles(raw.select(*ROW_KEY, *RAW_FIELDS))
@@ -48,33 +48,47 @@ def run_end_to_end_batch(spark: SparkSession, folder: str, out: str, batch_id: i
 
 
 def stage_counts(spark: SparkSession, folder: str, cap: int = DEFAULT_ITEM_CAP) -> DataFrame:
-    """Rows in, out, rejected and capped at each stage of one end-to-end batch run."""
+    """Rows in, out, rejected and capped at each stage of one end-to-end batch run.
+
+    Bodies are parsed once: every poll keeps at least one row in the outer
+    explode of its items, so poll and item outcomes are counted from one
+    written table, and the clean and enrich outputs are counted from the rows
+    that table yields.
+    """
     polls = I.parse_envelope(I.distinct_polls(read_table(spark, folder, "feed_responses")))
-    fetch = polls.agg(
-        F.count_if(F.col("body").isNotNull()).alias("fetch_ok"),
-        F.count_if(F.col("body").isNull()).alias("fetch_failed"),
-        F.count_if(F.col("envelope_reason").isNotNull()).alias("rejected_response"))
-    items = I.item_reason_and_fields(I.explode_items(polls))
-    item_counts = items.agg(
-        F.count_if(F.col("item_reason").isNotNull()).alias("rejected_item"),
-        F.count_if(F.col("item_reason").isNull() & (F.col("pos") >= cap)).alias("capped"),
-        F.count_if(F.col("item_reason").isNull() & (F.col("pos") < cap)).alias("ingest_out"))
-    raw = I.raw_articles(items, cap)
-    cleaned = clean_articles(raw.select(*ROW_KEY, *RAW_FIELDS))
+    rows = (polls.select("fetch_id", "source", "requested_at", "body", "envelope_reason", "items",
+                         F.posexplode_outer("items").alias("pos", "item"))
+            .drop("items").withColumn("n_items", F.lit(None).cast("int")))
+    first_of_poll = F.col("pos").isNull() | (F.col("pos") == 0)
+    has_body = F.col("body").isNotNull().alias("has_body")
+    items = materialize(I.item_reason_and_fields(rows.select("*", has_body).drop("body")).drop("item"),
+                        "stage_items")
+    is_item = F.col("pos").isNotNull()
+    counts = items.agg(
+        F.count_if(first_of_poll & F.col("has_body")).alias("fetch_ok"),
+        F.count_if(first_of_poll & ~F.col("has_body")).alias("fetch_failed"),
+        F.count_if(first_of_poll & F.col("envelope_reason").isNotNull()).alias("rejected_response"),
+        F.count_if(is_item & F.col("item_reason").isNotNull()).alias("rejected_item"),
+        F.count_if(is_item & F.col("item_reason").isNull() & (F.col("pos") >= cap)).alias("capped"),
+        F.count_if(is_item & F.col("item_reason").isNull() & (F.col("pos") < cap)).alias("ingest_out"))
+    raw = I.raw_articles(items.where(is_item), cap)
+    cleaned = materialize(clean_articles(raw.select(*ROW_KEY, *RAW_FIELDS)), "stage_cleaned")
     clean_out = cleaned.agg(F.count(F.lit(1)).alias("clean_out"))
-    enrich_out = enrich_rows(raw, read_table(spark, folder, "lexicon")).agg(F.count(F.lit(1)).alias("enrich_out"))
+    tagged = E.attach_dictionary_tags(cleaned, ROW_KEY, read_table(spark, folder, "lexicon"))
+    enrich_out = tagged.agg(F.count(F.lit(1)).alias("enrich_out"))
+
     def outcomes(df: DataFrame, stage: str, pairs: list[tuple[str, str]]) -> DataFrame:
         return df.select(F.inline(F.array(*[
             F.struct(F.lit(stage).alias("stage"), F.lit(outcome).alias("outcome"), F.col(c).alias("rows"))
             for outcome, c in pairs])))
 
-    rows = (outcomes(fetch, "fetch", [("ok", "fetch_ok"), ("failed", "fetch_failed")])
-            .unionByName(outcomes(fetch, "ingest", [("rejected_response", "rejected_response")]))
-            .unionByName(outcomes(item_counts, "ingest", [("rejected_item", "rejected_item"), ("capped", "capped"),
-                                                          ("out", "ingest_out")]))
-            .unionByName(outcomes(clean_out, "clean", [("out", "clean_out")]))
-            .unionByName(outcomes(enrich_out, "enrich", [("out", "enrich_out")])))
-    return rows.where(F.col("rows") > 0)
+    out = (outcomes(counts, "fetch", [("ok", "fetch_ok"), ("failed", "fetch_failed")])
+           .unionByName(outcomes(counts, "ingest", [("rejected_response", "rejected_response"),
+                                                    ("rejected_item", "rejected_item"), ("capped", "capped"),
+                                                    ("out", "ingest_out")]))
+           .unionByName(outcomes(clean_out, "clean", [("out", "clean_out")]))
+           .unionByName(outcomes(enrich_out, "enrich", [("out", "enrich_out")])))
+    return out.where(F.col("rows") > 0)
 
 
 def reject_summary_daily(spark: SparkSession, folder: str) -> DataFrame:

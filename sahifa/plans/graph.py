@@ -1,9 +1,9 @@
 """Centrality and grouping over the entity co-mention graph.
 
 Both algorithms iterate joins and grouped aggregations over edge and vertex
-DataFrames.  Edges are partitioned once by source vertex and checkpointed, and
-each block of iterations is checkpointed to the shared checkpoint folder, so
-lineage stays short and a lost executor recomputes at most one block.
+DataFrames.  Edges are written once, and each block of iterations is written
+as a table under the shared folder, so lineage stays short and a lost
+executor recomputes at most one block.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sahifa.plans.warehouse import cooccurrence_edges
-from sahifa.sources.workspace import shared_root
+from sahifa.sources.workspace import materialize
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
@@ -32,18 +32,16 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
              block: int = BLOCK, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Weighted PageRank with uniform teleport; iterate until the total absolute change
     of one step is below ``tolerance``.  Every vertex has an edge, so none dangles."""
-    spark = edges.sparkSession
-    shared_root(spark)
     directed = _directed(edges)
     out_w = directed.groupBy("src").agg(F.sum("w").alias("out_w"))
-    transitions = (directed.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-                   .repartition("src").checkpoint())
+    transitions = materialize(
+        directed.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "pagerank_edges")
     vertices = transitions.select(F.col("src").alias("node")).distinct()
     n = vertices.count()
     if n == 0:
         return vertices.withColumn("rank", F.lit(0.0)).select(F.col("node").alias("entity"), "rank")
     teleport = (1.0 - damping) / n
-    rank = vertices.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    rank = vertices.withColumn("rank", F.lit(1.0 / n))
 
     def step(r: DataFrame) -> DataFrame:
         contrib = transitions.join(r.withColumnRenamed("node", "src"), "src") \
@@ -56,7 +54,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
         for _ in range(block - 1):
             current = step(current)
         last = step(current)
-        paired = last.join(current.withColumnRenamed("rank", "prev"), "node").checkpoint()
+        paired = materialize(last.join(current.withColumnRenamed("rank", "prev"), "node"), "pagerank_block")
         done += block
         rank = paired.select("node", "rank")
         delta = paired.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
@@ -72,11 +70,9 @@ def entity_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 def connected_components(edges: DataFrame, block: int = 5, max_iterations: int = 10_000) -> DataFrame:
     """Label every vertex with the smallest vertex of its component by min-label propagation."""
-    spark = edges.sparkSession
-    shared_root(spark)
-    directed = _directed(edges).select("src", "dst").repartition("src").checkpoint()
-    labels = directed.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("component")).checkpoint()
+    directed = materialize(_directed(edges).select("src", "dst"), "component_edges")
+    labels = materialize(directed.groupBy(F.col("src").alias("node")).agg(
+        F.least(F.col("src"), F.min("dst")).alias("component")), "component_labels")
     done = 0
     while done < max_iterations:
         current = labels
@@ -85,7 +81,7 @@ def connected_components(edges: DataFrame, block: int = 5, max_iterations: int =
                 .select(F.col("dst").alias("node"), F.col("component").alias("incoming"))
             current = (current.join(spread.groupBy("node").agg(F.min("incoming").alias("incoming")), "node", "left")
                        .select("node", F.least("component", F.coalesce("incoming", "component")).alias("component")))
-        current = current.checkpoint()
+        current = materialize(current, "component_labels")
         done += block
         changed = current.join(labels.withColumnRenamed("component", "before"), "node") \
             .where(F.col("component") != F.col("before")).limit(1).count()

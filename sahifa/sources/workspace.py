@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,6 +38,20 @@ def join(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared folder and read it back.
+
+    Used where a result feeds several branches or must not be recomputed (for
+    example replies of paid calls).  One job computes and writes it, later
+    reads are columnar and pruned, and a lost executor rereads the files
+    instead of recomputing the lineage.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system."""
     jvm = spark.sparkContext._jvm

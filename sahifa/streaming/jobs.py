@@ -122,15 +122,20 @@ def start_enrich(spark: SparkSession, log: str, out: str, trigger: Trigger = Tri
 
 def start_end_to_end(spark: SparkSession, landing: str, out: str, trigger: Trigger = Trigger(),
                      cap: int = S.DEFAULT_ITEM_CAP, bounded_state: bool = False) -> StreamingQuery:
-    """Landed responses through ingest, clean and dictionary enrichment into the warehouse."""
+    """Landed responses through ingest, clean and dictionary enrichment into the warehouse.
+
+    Each micro-batch publishes its raw rows and rejects, then enriches the
+    published raw rows and loads them as warehouse batch ``batch_id``.
+    """
     lexicon = read_table(spark, landing, "lexicon")
 
     def produce(batch: DataFrame, batch_id: int):
         raw, rejects = I.ingest(batch, cap)
-        return {"rejects": rejects.select("fetch_id", "pos", "stage", "reason", "payload")}
+        return {"raw_articles": raw.select(*RAW_COLUMNS),
+                "rejects": rejects.select("fetch_id", "pos", "stage", "reason", "payload")}
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        raw, _ = I.ingest(batch, cap)
+        raw = spark.read.parquet(join(out, "raw_articles", f"batch_id={batch_id}"))
         WH.load_batch(spark, join(out, "warehouse"), enrich_rows(raw, lexicon, materialize=False), batch_id=batch_id)
 
     stream = distinct_landings(read_table_stream(spark, landing, "feed_responses"), bounded_state)
