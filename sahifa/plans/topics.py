@@ -11,6 +11,7 @@ from sahifa.operators import wire as W
 from sahifa.operators.clean import clean_articles
 from sahifa.plans.common import MESSAGE_KEY, decoded_raw, topic_messages
 from sahifa.schemas import PROCESSED_FIELDS, RAW_TOPIC
+from sahifa.sources.workspace import join
 
 CLEAN_COLUMNS = [*MESSAGE_KEY, *PROCESSED_FIELDS]
 
@@ -84,3 +85,32 @@ def topic_resends(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
                  F.max("offset").alias("last_offset"))
             .where(F.col("copies") >= 2))
+
+
+# ------------------------------------------------------------------ backfills
+#
+# A backfill replaces one producer-time window of the cleaned output.  Each run
+# writes its rows as a new version of that window
+# (``<out>/window=<start>_<end>/version=<stamp>``); readers take, for every
+# window, the newest committed version, so a later backfill supersedes only its
+# own window and earlier files are never rewritten or removed.
+
+
+def _stamp(t: dt.datetime) -> str:
+    return t.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+
+
+def run_clean_backfill(spark: SparkSession, folder: str, out: str, start: dt.datetime = BACKFILL_START,
+                       end: dt.datetime = BACKFILL_END) -> str:
+    """Re-clean one window and publish it as the window's newest version; returns its path."""
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    path = join(out, f"window={_stamp(start)}_{_stamp(end)}", f"version={version}")
+    clean_backfill_window(spark, folder, start, end).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_backfilled(spark: SparkSession, out: str) -> DataFrame:
+    """The cleaned rows of every backfilled window, each window from its newest version."""
+    rows = spark.read.parquet(out)
+    newest = rows.groupBy("window").agg(F.max("version").alias("version"))
+    return rows.join(F.broadcast(newest), ["window", "version"]).drop("window", "version")

@@ -68,3 +68,48 @@ def test_end_to_end_stream_equals_batch_with_late_duplicate(spark, sf0001, scrat
     want = end_to_end.end_to_end_batch(spark, sf0001)
     cols = ["fetch_id", "pos", "title", "topic", "word_count"]
     assert _key_rows(got, cols) == _key_rows(want, cols)
+
+
+def test_backfill_supersedes_only_its_window(spark, sf001, scratch):
+    import datetime as dt
+    out = os.path.join(scratch, "backfill")
+    utc = dt.timezone.utc
+    w1 = (dt.datetime(2026, 3, 10, tzinfo=utc), dt.datetime(2026, 3, 17, tzinfo=utc))
+    w2 = (dt.datetime(2026, 3, 17, tzinfo=utc), dt.datetime(2026, 3, 24, tzinfo=utc))
+    topics.run_clean_backfill(spark, sf001, out, *w1)
+    topics.run_clean_backfill(spark, sf001, out, *w2)
+    topics.run_clean_backfill(spark, sf001, out, *w1)
+    got = topics.read_backfilled(spark, out)
+    want = topics.clean_backfill_window(spark, sf001, *w1).unionByName(topics.clean_backfill_window(spark, sf001, *w2))
+    cols = ["partition", "offset", "title", "word_count"]
+    assert _key_rows(got, cols) == _key_rows(want, cols)
+
+
+def test_ingest_stream_with_repeated_landing_equals_batch(spark, sf0001, scratch):
+    from sahifa.plans import feeds
+    landing = os.path.join(scratch, "landing")
+    out = os.path.join(scratch, "out")
+    _land(sf0001, landing, "feed_responses", 0, "fetch_id % 2 = 0", spark)
+    J.start_ingest(spark, landing, out).awaitTermination()
+    _land(sf0001, landing, "feed_responses", 1, "true", spark)
+    J.start_ingest(spark, landing, out).awaitTermination()
+    J.start_ingest(spark, landing, out).awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "raw_articles"))
+    want = feeds.ingest_raw_articles(spark, sf0001)
+    cols = ["fetch_id", "pos", "title", "content", "url"]
+    assert _key_rows(got, cols) == _key_rows(want, cols)
+    framed = spark.read.parquet(os.path.join(out, "topics", "news.articles.raw"))
+    assert framed.count() == want.count()
+
+
+def test_windowed_stream_equals_batch_aggregation(spark, sf001):
+    from pyspark.sql import functions as F
+    from sahifa.streaming import queries
+    from sahifa.operators.clean import clean_articles
+    from sahifa.plans.common import decoded_raw
+    got = queries.source_hourly_volume_stream(spark, sf001)
+    dec = decoded_raw(spark, sf001).where(F.col("reject_reason").isNull())
+    want = (clean_articles(dec).groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "source")
+            .agg(F.count(F.lit(1)).alias("articles"), F.sum("word_count").alias("words")))
+    cols = ["window_start", "source", "articles", "words"]
+    assert _key_rows(got, cols) == _key_rows(want, cols)
