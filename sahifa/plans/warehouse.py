@@ -302,7 +302,7 @@ def title_normalized_groups(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("sources") >= 2))
 
 
-def contract_reason() -> Column:
+def schema_break_reason() -> Column:
     """Name of the first analyzed field that is null or holds a null list element."""
     reason = None
     for field in ANALYZED_FIELDS:
@@ -315,13 +315,13 @@ def contract_reason() -> Column:
 
 def store_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse rows that break the analyzed record schema, with the first bad field."""
-    checked = store(spark, folder).withColumn("reason", contract_reason())
+    checked = store(spark, folder).withColumn("reason", schema_break_reason())
     return checked.where(F.col("reason").isNotNull()).select("batch_id", "url", "reason")
 
 
 def republish_store_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse rows encoded as framed analyzed records (id 13); rows breaking the schema are skipped."""
-    rows = store(spark, folder).where(contract_reason().isNull())
+    rows = store(spark, folder).where(schema_break_reason().isNull())
     return rows.select("batch_id", "url", frame(ANALYZED_SCHEMA_ID, avro_record(AVRO_FIELD_TYPES[ANALYZED_SCHEMA_ID])).alias("value"))
 
 

@@ -1,4 +1,4 @@
-"""Plain-Python versions of the pipeline rules, used as independent references in tests."""
+"""Plain-Python versions of the pipeline rules, used as independent brute-force checks in tests."""
 
 import datetime as dt
 import json

@@ -18,6 +18,7 @@ def _reply(*calls):
 
 
 def test_reply_checks(spark):
+    # Model replies made up for the test, well-formed and broken.
     good = json.dumps({"topic": "رياضة", "geolocations": ["الرباط"], "entities": ["x", "x"], "extra": 1})
     cases = {
         1: (_reply(_call(good)), None),

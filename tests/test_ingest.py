@@ -24,6 +24,7 @@ def _run(spark, bodies, cap=30):
 
 
 def test_item_shapes(spark):
+    # Feed bodies made up for the test, including a quota message, an HTML page and truncated JSON.
     bodies = [
         '[{"title":"a","date":"d","image":"i","content":"c","url":"u"}]',
         '{"results":[{"headline":"h","pubDate":"p","imageUrl":"i"}]}',

@@ -1,4 +1,4 @@
-"""Feed, enrichment and prompt reports against plain-Python references."""
+"""Feed, enrichment and prompt reports against plain-Python brute-force versions."""
 
 import datetime as dt
 import hashlib
@@ -118,7 +118,7 @@ def test_feed_freshness_lower_median(spark, folder):
     assert got == want
 
 
-def test_dictionary_backend_matches_reference(spark, folder):
+def test_dictionary_backend_matches_brute_force(spark, folder):
     msgs = brute.processed_messages(folder)
     places, ents, topics = (brute.dictionary(folder, k) for k in ("place", "entity", "topic"))
     topic_rows = {(r["partition"], r["offset"]): (r["label_no"], r["topic"], r["hits"])
