@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from sahifa.functions.binary import avro_record, frame
 from sahifa.functions.dates import parse_feed_date, utc_date
+from sahifa.functions.records import record_break_reason
 from sahifa.functions.text import normalize_arabic_title
 from sahifa.operators.similarity import near_duplicate_pairs
 from sahifa.schemas import (
@@ -304,13 +305,7 @@ def title_normalized_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_break_reason() -> Column:
     """Name of the first analyzed field that is null or holds a null list element."""
-    reason = None
-    for field in ANALYZED_FIELDS:
-        bad = F.col(field).isNull()
-        if field in ("geolocations", "entities"):
-            bad = bad | F.exists(F.col(field), lambda x: x.isNull())
-        reason = F.when(bad, F.lit(field)) if reason is None else reason.when(bad, F.lit(field))
-    return reason
+    return record_break_reason(ANALYZED_FIELDS)
 
 
 def store_contract_check(spark: SparkSession, folder: str) -> DataFrame:
