@@ -36,10 +36,15 @@ LANDING_LATENESS = "48 hours"
 
 @dataclass
 class Trigger:
-    """``once=True`` drains everything available and stops; otherwise run every ``every``."""
+    """``once=True`` drains everything available and stops; otherwise run every ``every``.
+
+    ``max_files`` bounds each micro-batch to that many newly landed files, so a
+    backlog is drained in batches that fit executor memory.
+    """
 
     once: bool = True
     every: str = SCHEDULE
+    max_files: int | None = None
 
     def apply(self, writer):
         return writer.trigger(availableNow=True) if self.once else writer.trigger(processingTime=self.every)
@@ -79,7 +84,7 @@ def start_ingest(spark: SparkSession, landing: str, out: str, trigger: Trigger =
         framed = W.encode_records(raw, S.RAW_SCHEMA_ID)
         TP.append_topic(spark, join(out, "topics"), S.RAW_TOPIC, framed, batch_id)
 
-    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses"), bounded_state)
+    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses", trigger.max_files), bounded_state)
     return _start(stream, BatchWriter(out, produce, publish), join(out, "_checkpoint"), trigger, "ingest")
 
 
@@ -95,7 +100,7 @@ def start_clean(spark: SparkSession, log: str, out: str, trigger: Trigger = Trig
         TP.append_topic(spark, join(out, "topics"), S.PROCESSED_TOPIC,
                         W.encode_records(rows, S.PROCESSED_SCHEMA_ID), batch_id)
 
-    stream = read_table_stream(spark, log, "topic_messages").where(F.col("topic") == S.RAW_TOPIC)
+    stream = read_table_stream(spark, log, "topic_messages", trigger.max_files).where(F.col("topic") == S.RAW_TOPIC)
     return _start(stream, BatchWriter(out, produce, publish), join(out, "_checkpoint"), trigger, "clean")
 
 
@@ -116,7 +121,7 @@ def start_enrich(spark: SparkSession, log: str, out: str, trigger: Trigger = Tri
         TP.append_topic(spark, join(out, "topics"), S.ANALYZED_TOPIC,
                         W.encode_records(rows, S.ANALYZED_SCHEMA_ID), batch_id)
 
-    stream = read_table_stream(spark, log, "topic_messages").where(F.col("topic") == S.PROCESSED_TOPIC)
+    stream = read_table_stream(spark, log, "topic_messages", trigger.max_files).where(F.col("topic") == S.PROCESSED_TOPIC)
     return _start(stream, BatchWriter(out, produce, publish), join(out, "_checkpoint"), trigger, "enrich")
 
 
@@ -138,7 +143,7 @@ def start_end_to_end(spark: SparkSession, landing: str, out: str, trigger: Trigg
         raw = spark.read.parquet(join(out, "raw_articles", f"batch_id={batch_id}"))
         WH.load_batch(spark, join(out, "warehouse"), enrich_rows(raw, lexicon, materialize=False), batch_id=batch_id)
 
-    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses"), bounded_state)
+    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses", trigger.max_files), bounded_state)
     return _start(stream, BatchWriter(out, produce, load), join(out, "_checkpoint"), trigger, "end_to_end")
 
 
@@ -173,12 +178,12 @@ def daily_entity_mentions(messages: DataFrame) -> DataFrame:
 
 
 def start_hourly_source_volume(spark: SparkSession, log: str, out: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    stream = read_table_stream(spark, log, "topic_messages").where(F.col("topic") == S.RAW_TOPIC)
+    stream = read_table_stream(spark, log, "topic_messages", trigger.max_files).where(F.col("topic") == S.RAW_TOPIC)
     return start_windowed(hourly_source_volume(stream), out, trigger, "hourly_source_volume")
 
 
 def start_daily_entity_mentions(spark: SparkSession, log: str, out: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    stream = read_table_stream(spark, log, "topic_messages").where(F.col("topic") == S.ANALYZED_TOPIC)
+    stream = read_table_stream(spark, log, "topic_messages", trigger.max_files).where(F.col("topic") == S.ANALYZED_TOPIC)
     return start_windowed(daily_entity_mentions(stream), out, trigger, "daily_entity_mentions")
 
 
