@@ -113,3 +113,19 @@ def test_windowed_stream_equals_batch_aggregation(spark, sf001):
             .agg(F.count(F.lit(1)).alias("articles"), F.sum("word_count").alias("words")))
     cols = ["window_start", "source", "articles", "words"]
     assert _key_rows(got, cols) == _key_rows(want, cols)
+
+
+def test_backlog_in_bounded_micro_batches(spark, sf0001, scratch):
+    landing = os.path.join(scratch, "landing")
+    out = os.path.join(scratch, "out")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(sf0001, "lexicon.parquet"), landing)
+    for part, cond in enumerate(["fetch_id % 3 = 0", "fetch_id % 3 = 1", "fetch_id % 3 = 2 OR fetch_id % 5 = 0"]):
+        _land(sf0001, landing, "feed_responses", part, cond, spark)
+    q = J.start_end_to_end(spark, landing, out, J.Trigger(once=True, max_files=1))
+    q.awaitTermination()
+    assert len(os.listdir(os.path.join(out, "warehouse"))) >= 3
+    got = WH.read_warehouse(spark, os.path.join(out, "warehouse"))
+    want = end_to_end.end_to_end_batch(spark, sf0001)
+    cols = ["fetch_id", "pos", "title", "topic", "word_count"]
+    assert _key_rows(got, cols) == _key_rows(want, cols)
