@@ -18,7 +18,7 @@ from sahifa.plans.common import MESSAGE_KEY, decoded_raw, processed_articles, ra
 from sahifa.plans.enrichment import prompt_text
 from sahifa.plans.topics import clean_decoded
 from sahifa.schemas import (
-    AVRO_FIELD_TYPES, PROCESSED_FIELDS, PROCESSED_SCHEMA_ID, PROCESSED_TOPIC, RAW_FIELDS, RAW_SCHEMA_ID, RAW_TOPIC,
+    AVRO_FIELD_TYPES, PROCESSED_FIELDS, PROCESSED_SCHEMA_ID, RAW_FIELDS, RAW_SCHEMA_ID, RAW_TOPIC,
     WAREHOUSE_COLUMNS,
 )
 from sahifa.sources import topics as TP

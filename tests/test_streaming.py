@@ -129,3 +129,17 @@ def test_backlog_in_bounded_micro_batches(spark, sf0001, scratch):
     want = end_to_end.end_to_end_batch(spark, sf0001)
     cols = ["fetch_id", "pos", "title", "topic", "word_count"]
     assert _key_rows(got, cols) == _key_rows(want, cols)
+
+
+def test_batch_stage_jobs_publish_once(spark, sf0001, scratch):
+    from sahifa.plans import feeds, jobs
+    out = os.path.join(scratch, "jobs")
+    first = jobs.run_clean(spark, sf0001, os.path.join(out, "clean"))
+    again = jobs.run_clean(spark, sf0001, os.path.join(out, "clean"))
+    assert first["clean.out"] == topics.clean_raw_topic(spark, sf0001).count() and again["clean.out"] == 0
+    framed = spark.read.parquet(os.path.join(out, "clean", "topics", "news.articles.processed"))
+    assert framed.count() == first["clean.out"]
+    counts = jobs.run_end_to_end(spark, sf0001, os.path.join(out, "e2e"))
+    assert counts["ingest.out"] == feeds.ingest_raw_articles(spark, sf0001).count() == counts["enrich.out"]
+    enrich = jobs.run_enrich(spark, sf0001, os.path.join(out, "enrich"))
+    assert enrich["enrich.out"] + enrich["enrich.rejected"] > 0
