@@ -69,9 +69,14 @@ def avro_boolean(value: Column) -> Column:
     return F.when(value, F.expr("X'01'")).otherwise(F.expr("X'00'"))
 
 
+def utf8_bytes(value: Column) -> Column:
+    """The UTF-8 bytes of a string; Spark strings are stored as UTF-8, so this is a plain cast."""
+    return value.cast("binary")
+
+
 def avro_string(value: Column) -> Column:
     """UTF-8 byte length as a zig-zag varint, then the bytes."""
-    utf8 = F.encode(value, "UTF-8")
+    utf8 = utf8_bytes(value)
     return F.concat(varint(F.octet_length(utf8).cast("long") * 2), utf8)
 
 

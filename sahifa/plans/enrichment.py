@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sahifa.functions.binary import utf8_bytes
 from sahifa.functions.dates import utc_date
 from sahifa.functions.text import prefix_chars
 from sahifa.operators import enrich as E
@@ -77,7 +78,7 @@ def prompt_text(content: F.Column, max_chars: int = PROMPT_MAX_CHARS) -> F.Colum
 def prompt_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct model input, so each is sent once and its answer reused."""
     articles = processed_articles(spark, folder).withColumn("prompt", prompt_text(F.col("content")))
-    return articles.groupBy(F.sha2(F.encode("prompt", "UTF-8"), 256).alias("prompt_sha256")).agg(
+    return articles.groupBy(F.sha2(utf8_bytes(F.col("prompt")), 256).alias("prompt_sha256")).agg(
         F.first(F.char_length("prompt")).cast("int").alias("chars"),
         F.count(F.lit(1)).alias("articles"),
         F.min("offset").alias("first_offset"))
