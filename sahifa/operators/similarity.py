@@ -47,9 +47,12 @@ def near_duplicate_pairs(docs: DataFrame, key: list[str], text_col: str, thresho
     """
     shingles = shingle_rows(docs, key, text_col)
     sets = shingles.groupBy(*key).agg(F.array_sort(F.collect_list("shingle")).alias("shingles"))
-    # The sets feed the signatures, the exact check and the member expansion:
-    # write them once under the shared folder.
-    sets = materialize(sets.withColumn("set_id", F.xxhash64("shingles")), "shingle_sets")
+    # Identical sets are grouped by the exact shingle array and named by their
+    # smallest member, so no two different sets can ever share an id.  The sets
+    # feed the signatures, the exact check and the member expansion, so they
+    # are written once under the shared folder.
+    named = sets.groupBy("shingles").agg(F.min(F.struct(*key)).alias("set_id"))
+    sets = materialize(sets.join(named, "shingles"), "shingle_sets")
     members = sets.select("set_id", *key)
     distinct_sets = sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 

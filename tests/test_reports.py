@@ -160,3 +160,33 @@ def test_day_is_utc(spark):
         assert df.select(utc_date(F.col("t")).alias("d")).first()["d"] == dt.date(2026, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_near_duplicates_are_exact_and_complete(spark, data_root):
+    import itertools
+    import os
+    from sahifa.plans import warehouse
+    folder = os.path.join(data_root, "sf0.1")
+    best = {}
+    for r in brute.rows(folder, "article_store"):
+        if r["url"] == "":
+            continue
+        k = (r["source"], r["url"])
+        order = (r["loaded_at"], -r["batch_id"], -len(r["content"]))
+        if k not in best or order < best[k][0]:
+            best[k] = (order, r["content"])
+    shingles = {}
+    for k, (_, content) in best.items():
+        toks = content.split()
+        shingles[k] = {" ".join(toks[i:i + 5]) for i in range(len(toks) - 4)}
+    want = {}
+    for a, b in itertools.combinations(sorted(shingles), 2):
+        if a[1] != b[1] and shingles[a] and shingles[b]:
+            j = len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b])
+            if j >= 0.8:
+                want[a + b] = j
+    got = {(r["source_a"], r["url_a"], r["source_b"], r["url_b"]): r["similarity"]
+           for r in warehouse.near_duplicate_articles(spark, folder).collect()}
+    assert want
+    assert all(k in want and abs(want[k] - v) < 1e-9 for k, v in got.items())
+    assert sum(k in got for k in want) >= 0.95 * len(want)
