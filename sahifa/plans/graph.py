@@ -17,6 +17,14 @@ DAMPING = 0.85
 TOLERANCE = 1e-10
 BLOCK = 10
 MAX_ITERATIONS = 1000
+# Vertex tables up to this many rows (about 16 bytes each) are broadcast to the
+# edge scan, so a vertex with a huge share of the edges never meets them in one
+# task; larger graphs use a shuffle join, where adaptive execution splits skew.
+MAX_BROADCAST_VERTICES = 5_000_000
+
+
+def _vertex_side(vertices: DataFrame, n: int) -> DataFrame:
+    return F.broadcast(vertices) if n <= MAX_BROADCAST_VERTICES else vertices
 
 
 def _directed(edges: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     rank = vertices.withColumn("rank", F.lit(1.0 / n))
 
     def step(r: DataFrame) -> DataFrame:
-        contrib = transitions.join(r.withColumnRenamed("node", "src"), "src") \
+        contrib = transitions.join(_vertex_side(r.withColumnRenamed("node", "src"), n), "src") \
             .select(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("c"))
         return contrib.groupBy("node").agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("rank"))
 
@@ -73,11 +81,12 @@ def connected_components(edges: DataFrame, block: int = 5, max_iterations: int =
     directed = materialize(_directed(edges).select("src", "dst"), "component_edges")
     labels = materialize(directed.groupBy(F.col("src").alias("node")).agg(
         F.least(F.col("src"), F.min("dst")).alias("component")), "component_labels")
+    n = labels.count()
     done = 0
     while done < max_iterations:
         current = labels
         for _ in range(block):
-            spread = directed.join(current.withColumnRenamed("node", "src"), "src") \
+            spread = directed.join(_vertex_side(current.withColumnRenamed("node", "src"), n), "src") \
                 .select(F.col("dst").alias("node"), F.col("component").alias("incoming"))
             current = (current.join(spread.groupBy("node").agg(F.min("incoming").alias("incoming")), "node", "left")
                        .select("node", F.least("component", F.coalesce("incoming", "component")).alias("component")))
