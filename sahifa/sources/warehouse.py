@@ -19,7 +19,9 @@ BATCH_COLUMN = "batch_id"
 
 
 def read_warehouse(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.option("mergeSchema", "true").parquet(table)
+    """The whole table; schemas of all batches are merged and the batch id is a long."""
+    df = spark.read.option("mergeSchema", "true").parquet(table)
+    return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
