@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sahifa.operators.quarantine import QUARANTINE, check_rejects
 from sahifa.schemas import DEFAULT_ITEM_CAP
 
 # Key aliases per article field, in order of preference; None means no default.
@@ -137,9 +138,14 @@ def item_rejects(items: DataFrame) -> DataFrame:
         "source", "requested_at")
 
 
-def ingest(responses: DataFrame, cap: int = DEFAULT_ITEM_CAP) -> tuple[DataFrame, DataFrame]:
-    """Return ``(raw_rows, rejects)`` for a table of landed responses."""
+def ingest(responses: DataFrame, cap: int = DEFAULT_ITEM_CAP,
+           on_error: str = QUARANTINE) -> tuple[DataFrame, DataFrame]:
+    """Return ``(raw_rows, rejects)`` for a table of landed responses.
+
+    With ``on_error="fail"`` any rejected response or item raises instead.
+    """
     parsed = distinct_polls(responses).transform(parse_envelope)
     items = parsed.transform(explode_items).transform(item_reason_and_fields)
     rejects = response_rejects(parsed).unionByName(item_rejects(items))
+    check_rejects(rejects, on_error)
     return raw_articles(items, cap), rejects

@@ -8,6 +8,7 @@ from sahifa.functions.binary import utf8_bytes
 from sahifa.functions.dates import utc_date
 from sahifa.functions.text import prefix_chars
 from sahifa.operators import enrich as E
+from sahifa.operators.quarantine import QUARANTINE, check_rejects
 from sahifa.plans.common import MESSAGE_KEY, analyzed_records, processed_articles
 from sahifa.schemas import PROCESSED_FIELDS, PROMPT_MAX_CHARS
 from sahifa.sources.tables import read_table
@@ -33,9 +34,14 @@ def _with_replies(spark: SparkSession, folder: str) -> DataFrame:
     return E.attach_replies(articles, read_table(spark, folder, "model_replies"))
 
 
-def enrich_from_replies(spark: SparkSession, folder: str) -> DataFrame:
-    """Processed articles with topic, places and entities from the model's tool call."""
-    return _with_replies(spark, folder).where(F.col("enrich_reason").isNull()).select(*ANALYZED_COLUMNS)
+def enrich_from_replies(spark: SparkSession, folder: str, on_error: str = QUARANTINE) -> DataFrame:
+    """Processed articles with topic, places and entities from the model's tool call.
+
+    With ``on_error="fail"`` a message without a usable reply raises instead.
+    """
+    attached = _with_replies(spark, folder)
+    check_rejects(attached.where(F.col("enrich_reason").isNotNull()).select(*MESSAGE_KEY, "enrich_reason"), on_error)
+    return attached.where(F.col("enrich_reason").isNull()).select(*ANALYZED_COLUMNS)
 
 
 def enrich_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sahifa.functions.binary import lower_hex
 from sahifa.operators import wire as W
 from sahifa.operators.clean import clean_articles
+from sahifa.operators.quarantine import QUARANTINE, check_rejects
 from sahifa.plans.common import MESSAGE_KEY, decoded_raw, topic_messages
 from sahifa.schemas import PROCESSED_FIELDS, RAW_TOPIC
 from sahifa.sources.workspace import join
@@ -36,9 +37,14 @@ def reject_decoded(decoded: DataFrame) -> DataFrame:
         lower_hex(F.col("undecoded_value")).alias("payload"))
 
 
-def clean_raw_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode raw-topic messages, refuse bad frames, then clean each article."""
-    return clean_decoded(decoded_raw(spark, folder))
+def clean_raw_topic(spark: SparkSession, folder: str, on_error: str = QUARANTINE) -> DataFrame:
+    """Decode raw-topic messages, refuse bad frames, then clean each article.
+
+    With ``on_error="fail"`` an undecodable message raises instead of being quarantined.
+    """
+    decoded = decoded_raw(spark, folder)
+    check_rejects(reject_decoded(decoded), on_error)
+    return clean_decoded(decoded)
 
 
 def clean_rejects(spark: SparkSession, folder: str) -> DataFrame:

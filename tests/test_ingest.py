@@ -127,3 +127,27 @@ def test_item_json_text_parses_back(spark, sf0001):
     from sahifa.plans.feeds import feed_item_explode
     rows = feed_item_explode(spark, sf0001).where(F.col("is_object")).limit(50).collect()
     assert rows and all(isinstance(json.loads(r["item"]), dict) for r in rows)
+
+
+def test_fail_mode_raises_where_quarantine_isolates(spark):
+    import pytest
+    from sahifa.operators.quarantine import RejectedRowError
+    items = [{"title": f"t{i}"} for i in range(35)]
+    items[32] = {"content": "no title"}
+    df = _responses(spark, [json.dumps(items)])
+    raw, rejects = I.ingest(df)
+    assert raw.count() == 30 and rejects.count() == 1
+    with pytest.raises(RejectedRowError):
+        I.ingest(df, on_error="fail")
+    good = _responses(spark, [json.dumps(items[:30])])
+    assert I.ingest(good, on_error="fail")[0].count() == 30
+
+
+def test_fail_mode_on_topic_and_replies(spark, sf0001):
+    import pytest
+    from sahifa.operators.quarantine import RejectedRowError
+    from sahifa.plans import enrichment, topics
+    with pytest.raises(RejectedRowError):
+        topics.clean_raw_topic(spark, sf0001, on_error="fail")
+    with pytest.raises(RejectedRowError):
+        enrichment.enrich_from_replies(spark, sf0001, on_error="fail")
