@@ -99,3 +99,69 @@ def test_frame_audit_columns(spark):
          ("news.articles.analyzed", bytes.fromhex("0000000063"))], "topic string, value binary")
     got = [tuple(r) for r in W.frame_audit(df).select("magic", "schema_id", "body_bytes", "frame_ok").collect()]
     assert got == [(None, None, None, False), (None, None, None, False), (0, 12, 1, True), (0, 99, 0, False)]
+
+
+ANALYZED_AVRO_SCHEMA = """{"type": "record", "name": "analyzed", "fields": [
+  {"name": "title", "type": "string"}, {"name": "date", "type": "string"},
+  {"name": "image", "type": "string"}, {"name": "content", "type": "string"},
+  {"name": "url", "type": "string"}, {"name": "source", "type": "string"},
+  {"name": "word_count", "type": "int"}, {"name": "processed", "type": "boolean"},
+  {"name": "topic", "type": "string"},
+  {"name": "geolocations", "type": {"type": "array", "items": "string"}},
+  {"name": "entities", "type": {"type": "array", "items": "string"}}]}"""
+
+
+def test_encoder_agrees_with_the_java_avro_library(spark, sf001):
+    import os
+    jvm = spark.sparkContext._jvm
+    try:
+        schema = jvm.org.apache.avro.Schema.Parser().parse(ANALYZED_AVRO_SCHEMA)
+    except Exception:
+        import pytest
+        pytest.skip("Avro Java library not on the classpath")
+    reader = jvm.org.apache.avro.generic.GenericDatumReader(schema)
+    factory = jvm.org.apache.avro.io.DecoderFactory.get()
+    rows = spark.read.parquet(os.path.join(sf001, "article_store.parquet"))
+    rows = rows.where(F.col("topic").isNotNull() & F.col("geolocations").isNotNull() & F.col("entities").isNotNull()
+                      & ~F.exists("geolocations", lambda x: x.isNull()) & ~F.exists("entities", lambda x: x.isNull()))
+    encoded = rows.select(*[n for n, _ in AVRO_FIELD_TYPES[ANALYZED_SCHEMA_ID]],
+                          B.avro_record(AVRO_FIELD_TYPES[ANALYZED_SCHEMA_ID]).alias("body")).collect()
+    assert encoded
+    for r in encoded:
+        rec = reader.read(None, factory.binaryDecoder(bytearray(r["body"]), None))
+        assert rec.get("title").toString() == r["title"]
+        assert rec.get("content").toString() == r["content"]
+        assert rec.get("word_count") == r["word_count"] and rec.get("processed") == r["processed"]
+        assert [x.toString() for x in rec.get("entities")] == r["entities"]
+        assert [x.toString() for x in rec.get("geolocations")] == r["geolocations"]
+        assert W.decode_record(bytes(r["body"]), ANALYZED_SCHEMA_ID)[3] == r["content"]
+
+
+def test_decoder_agrees_with_the_java_avro_library_on_landed_messages(spark, sf001):
+    import os
+    jvm = spark.sparkContext._jvm
+    fields = ",".join(f'{{"name": "{n}", "type": "{"string" if k == "string" else k}"}}'
+                      for n, k in AVRO_FIELD_TYPES[PROCESSED_SCHEMA_ID])
+    try:
+        schema = jvm.org.apache.avro.Schema.Parser().parse(
+            f'{{"type": "record", "name": "processed", "fields": [{fields}]}}')
+    except Exception:
+        import pytest
+        pytest.skip("Avro Java library not on the classpath")
+    reader = jvm.org.apache.avro.generic.GenericDatumReader(schema)
+    factory = jvm.org.apache.avro.io.DecoderFactory.get()
+    msgs = spark.read.parquet(os.path.join(sf001, "topic_messages.parquet")) \
+        .where((F.col("topic") == "news.articles.processed") & F.col("value").isNotNull()).collect()
+    checked = 0
+    for m in msgs:
+        v = bytes(m["value"])
+        if len(v) < 5 or v[0] != 0 or int.from_bytes(v[1:5], "big") != PROCESSED_SCHEMA_ID:
+            continue
+        ours = W.decode_record(v[5:], PROCESSED_SCHEMA_ID)
+        if ours is None:
+            continue
+        rec = reader.read(None, factory.binaryDecoder(bytearray(v[5:]), None))
+        assert ours == tuple(rec.get(n).toString() if k == "string" else rec.get(n)
+                             for n, k in AVRO_FIELD_TYPES[PROCESSED_SCHEMA_ID])
+        checked += 1
+    assert checked > 0
