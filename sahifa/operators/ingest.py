@@ -117,6 +117,20 @@ def ingest_items(responses: DataFrame) -> DataFrame:
     return distinct_polls(responses).transform(parse_envelope).transform(explode_items).transform(item_reason_and_fields)
 
 
+def ingest_rows(responses: DataFrame) -> DataFrame:
+    """One table from which both ingest outputs are read, so each body is parsed once.
+
+    Every item of a usable body is a row (``pos`` set); a poll whose body gave
+    no items keeps one row with ``pos`` null, carrying ``envelope_reason`` and,
+    for refused bodies only, the body itself as ``rejected_body``.
+    """
+    parsed = distinct_polls(responses).transform(parse_envelope)
+    rows = parsed.select("fetch_id", "source", "requested_at", "envelope_reason",
+                         F.when(F.col("envelope_reason").isNotNull(), F.col("body")).alias("rejected_body"),
+                         F.posexplode_outer("items").alias("pos", "item"))
+    return item_reason_and_fields(rows)
+
+
 def raw_articles(items: DataFrame, cap: int = DEFAULT_ITEM_CAP) -> DataFrame:
     """Valid items below the cap, as raw article rows tagged with the feed's name."""
     return (items.where(F.col("item_reason").isNull() & (F.col("pos") < cap))
@@ -124,17 +138,14 @@ def raw_articles(items: DataFrame, cap: int = DEFAULT_ITEM_CAP) -> DataFrame:
                     "requested_at"))
 
 
-def response_rejects(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("envelope_reason").isNotNull()).select(
-        "fetch_id", F.lit(None).cast("int").alias("pos"), F.lit(STAGE).alias("stage"),
-        F.col("envelope_reason").alias("reason"), F.col("body").alias("payload"),
-        "source", "requested_at")
-
-
-def item_rejects(items: DataFrame) -> DataFrame:
-    return items.where(F.col("item_reason").isNotNull()).select(
+def rejects_from_rows(rows: DataFrame) -> DataFrame:
+    """Quarantine rows from an ``ingest_rows`` table: refused bodies (``pos`` null) and items."""
+    response = F.col("pos").isNull() & F.col("envelope_reason").isNotNull()
+    item = F.col("pos").isNotNull() & F.col("item_reason").isNotNull()
+    return rows.where(response | item).select(
         "fetch_id", F.col("pos").cast("int").alias("pos"), F.lit(STAGE).alias("stage"),
-        F.col("item_reason").alias("reason"), F.to_json(F.col("item")).alias("payload"),
+        F.coalesce("envelope_reason", "item_reason").alias("reason"),
+        F.when(F.col("pos").isNull(), F.col("rejected_body")).otherwise(F.to_json(F.col("item"))).alias("payload"),
         "source", "requested_at")
 
 
@@ -144,8 +155,12 @@ def ingest(responses: DataFrame, cap: int = DEFAULT_ITEM_CAP,
 
     With ``on_error="fail"`` any rejected response or item raises instead.
     """
-    parsed = distinct_polls(responses).transform(parse_envelope)
-    items = parsed.transform(explode_items).transform(item_reason_and_fields)
-    rejects = response_rejects(parsed).unionByName(item_rejects(items))
+    rows = ingest_rows(responses)
+    return split_rows(rows, cap, on_error)
+
+
+def split_rows(rows: DataFrame, cap: int = DEFAULT_ITEM_CAP, on_error: str = QUARANTINE) -> tuple[DataFrame, DataFrame]:
+    """``(raw_rows, rejects)`` from an ``ingest_rows`` table (persist it to read it once)."""
+    rejects = rejects_from_rows(rows)
     check_rejects(rejects, on_error)
-    return raw_articles(items, cap), rejects
+    return raw_articles(rows.where(F.col("pos").isNotNull()), cap), rejects

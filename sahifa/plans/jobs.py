@@ -44,10 +44,14 @@ def _publish_topic(spark: SparkSession, out: str, topic: str, rows_name: str, sc
 
 def run_ingest(spark: SparkSession, folder: str, out: str, batch_id: int = 0) -> dict[str, int]:
     """Landed responses to raw rows, rejects and framed raw-topic records."""
-    raw, rejects = I.ingest(read_table(spark, folder, "feed_responses"))
-    counts = {"ingest.out": _publish(spark, out, "raw_articles", raw.select(*RAW_COLUMNS), batch_id),
-              "ingest.rejected": _publish(spark, out, "rejects", rejects.select(
-                  "fetch_id", "pos", "stage", "reason", "payload"), batch_id)}
+    rows = I.ingest_rows(read_table(spark, folder, "feed_responses")).persist()
+    try:
+        raw, rejects = I.split_rows(rows)
+        counts = {"ingest.out": _publish(spark, out, "raw_articles", raw.select(*RAW_COLUMNS), batch_id),
+                  "ingest.rejected": _publish(spark, out, "rejects", rejects.select(
+                      "fetch_id", "pos", "stage", "reason", "payload"), batch_id)}
+    finally:
+        rows.unpersist()
     _publish_topic(spark, out, S.RAW_TOPIC, "raw_articles", S.RAW_SCHEMA_ID, batch_id)
     return counts
 

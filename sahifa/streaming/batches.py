@@ -29,25 +29,31 @@ def published(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
 
 class BatchWriter:
     """``foreachBatch`` handler that derives named outputs from a micro-batch and
-    publishes each of them once per batch id."""
+    publishes each of them once per batch id.
+
+    ``prepare`` turns the micro-batch into the table the outputs share; it is
+    persisted once per batch, so every output reads it without recomputation.
+    """
 
     def __init__(self, root: str, produce: Callable[[DataFrame, int], Outputs],
-                 after: Callable[[DataFrame, int], None] | None = None):
+                 after: Callable[[DataFrame, int], None] | None = None,
+                 prepare: Callable[[DataFrame, int], DataFrame] | None = None):
         self.root = root
         self.produce = produce
         self.after = after
+        self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        staged = (self.prepare(batch, batch_id) if self.prepare is not None else batch).persist()
         try:
-            for name, df in self.produce(batch, batch_id).items():
+            for name, df in self.produce(staged, batch_id).items():
                 if not published(spark, self.root, name, batch_id):
                     df.write.mode("errorifexists").parquet(output_path(self.root, name, batch_id))
             if self.after is not None:
-                self.after(batch, batch_id)
+                self.after(staged, batch_id)
         finally:
-            batch.unpersist()
+            staged.unpersist()
 
 
 def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:

@@ -74,18 +74,19 @@ def distinct_landings(responses: DataFrame, bounded_state: bool = False) -> Data
 def start_ingest(spark: SparkSession, landing: str, out: str, trigger: Trigger = Trigger(),
                  cap: int = S.DEFAULT_ITEM_CAP, bounded_state: bool = False) -> StreamingQuery:
     """Landed responses to raw article rows, quarantined rejects and framed raw-topic records."""
-    def produce(batch: DataFrame, batch_id: int):
-        raw, rejects = I.ingest(batch, cap)
+    def produce(rows: DataFrame, batch_id: int):
+        raw, rejects = I.split_rows(rows, cap)
         return {"raw_articles": raw.select(*RAW_COLUMNS),
                 "rejects": rejects.select("fetch_id", "pos", "stage", "reason", "payload")}
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(rows: DataFrame, batch_id: int) -> None:
         raw = spark.read.parquet(join(out, "raw_articles", f"batch_id={batch_id}"))
         framed = W.encode_records(raw, S.RAW_SCHEMA_ID)
         TP.append_topic(spark, join(out, "topics"), S.RAW_TOPIC, framed, batch_id)
 
     stream = distinct_landings(read_table_stream(spark, landing, "feed_responses", trigger.max_files), bounded_state)
-    return _start(stream, BatchWriter(out, produce, publish), join(out, "_checkpoint"), trigger, "ingest")
+    writer = BatchWriter(out, produce, publish, prepare=lambda batch, _: I.ingest_rows(batch))
+    return _start(stream, writer, join(out, "_checkpoint"), trigger, "ingest")
 
 
 def start_clean(spark: SparkSession, log: str, out: str, trigger: Trigger = Trigger()) -> StreamingQuery:
@@ -134,17 +135,18 @@ def start_end_to_end(spark: SparkSession, landing: str, out: str, trigger: Trigg
     """
     lexicon = read_table(spark, landing, "lexicon")
 
-    def produce(batch: DataFrame, batch_id: int):
-        raw, rejects = I.ingest(batch, cap)
+    def produce(rows: DataFrame, batch_id: int):
+        raw, rejects = I.split_rows(rows, cap)
         return {"raw_articles": raw.select(*RAW_COLUMNS),
                 "rejects": rejects.select("fetch_id", "pos", "stage", "reason", "payload")}
 
-    def load(batch: DataFrame, batch_id: int) -> None:
+    def load(rows: DataFrame, batch_id: int) -> None:
         raw = spark.read.parquet(join(out, "raw_articles", f"batch_id={batch_id}"))
         WH.load_batch(spark, join(out, "warehouse"), enrich_rows(raw, lexicon, materialize=False), batch_id=batch_id)
 
     stream = distinct_landings(read_table_stream(spark, landing, "feed_responses", trigger.max_files), bounded_state)
-    return _start(stream, BatchWriter(out, produce, load), join(out, "_checkpoint"), trigger, "end_to_end")
+    writer = BatchWriter(out, produce, load, prepare=lambda batch, _: I.ingest_rows(batch))
+    return _start(stream, writer, join(out, "_checkpoint"), trigger, "end_to_end")
 
 
 # ------------------------------------------------------------ windowed counts
