@@ -32,7 +32,7 @@ def _publish(spark: SparkSession, out: str, name: str, df: DataFrame, batch_id:
     if published(spark, out, name, batch_id):
         return 0
     obs = Observation(f"{name}_{batch_id}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
         output_path(out, name, batch_id))
     return int(obs.get["rows"])
 

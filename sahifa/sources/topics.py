@@ -40,7 +40,7 @@ def append_topic(spark: SparkSession, root: str, topic: str, framed: DataFrame,
     path = join(topic_path(root, topic), f"batch_id={batch_id}")
     if path_exists(spark, join(path, "_SUCCESS")):
         return
-    as_messages(framed, topic, batch_id).drop("topic").write.mode("errorifexists").parquet(path)
+    as_messages(framed, topic, batch_id).drop("topic").write.mode("append").parquet(path)
 
 
 def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:

@@ -11,6 +11,7 @@ before anything is written.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from sahifa.sources.workspace import join, path_exists
@@ -37,8 +38,18 @@ def check_compatible(existing: T.StructType, incoming: T.StructType) -> None:
                              f"but {f.dataType.simpleString()} in the load")
 
 
-def next_batch_id(spark: SparkSession, table: str) -> int:
+def committed_schema(spark: SparkSession, table: str) -> T.StructType | None:
+    """Merged schema of the committed batches, or None when nothing is committed yet."""
     if not table_exists(spark, table):
+        return None
+    try:
+        return read_warehouse(spark, table).schema
+    except AnalysisException:
+        return None
+
+
+def next_batch_id(spark: SparkSession, table: str) -> int:
+    if committed_schema(spark, table) is None:
         return 0
     top = read_warehouse(spark, table).agg(F.max(BATCH_COLUMN)).first()[0]
     return 0 if top is None else int(top) + 1
@@ -60,20 +71,22 @@ def load_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int |
     refuses a changed column type.  With an explicit ``batch_id`` the call is
     idempotent: a batch already committed is not written again.
     """
-    if table_exists(spark, table):
-        check_compatible(read_warehouse(spark, table).schema, rows.schema)
+    existing = committed_schema(spark, table)
+    if existing is not None:
+        check_compatible(existing, rows.schema)
     if batch_id is None:
         batch_id = next_batch_id(spark, table)
     if batch_committed(spark, table, batch_id):
         return batch_id
     stamped = rows.drop(BATCH_COLUMN).withColumn(
         "loaded_at", loaded_at if loaded_at is not None else F.current_timestamp())
-    stamped.write.mode("errorifexists").parquet(batch_path(table, batch_id))
+    stamped.write.mode("append").parquet(batch_path(table, batch_id))
     return batch_id
 
 
 def load_existing(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Load rows that already carry their own ``batch_id`` and ``loaded_at``, batch by batch."""
-    if table_exists(spark, table):
-        check_compatible(read_warehouse(spark, table).schema, rows.schema)
+    existing = committed_schema(spark, table)
+    if existing is not None:
+        check_compatible(existing, rows.schema)
     (rows.write.mode("append").partitionBy(BATCH_COLUMN).parquet(table))

@@ -6,6 +6,8 @@ a folder already published is never written again.  A batch that fails after
 writing but before the stream records progress is replayed with the same
 id and the same input, finds its outputs published and adds nothing, so the
 outputs hold each row once however often the job is stopped and restarted.
+A write that died before its commit leaves only Spark's hidden temporary files,
+which readers skip, so the retry appends into the same folder and publishes it.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ class BatchWriter:
         try:
             for name, df in self.produce(staged, batch_id).items():
                 if not published(spark, self.root, name, batch_id):
-                    df.write.mode("errorifexists").parquet(output_path(self.root, name, batch_id))
+                    df.write.mode("append").parquet(output_path(self.root, name, batch_id))
             if self.after is not None:
                 self.after(staged, batch_id)
         finally:

@@ -32,3 +32,13 @@ def test_replayed_batch_is_written_once(spark, scratch):
     WH.load_batch(spark, table, rows, batch_id=7)
     got = WH.read_warehouse(spark, table)
     assert got.count() == 2 and got.select(F.max("batch_id")).first()[0] == 7
+
+
+def test_load_after_an_uncommitted_attempt(spark, scratch):
+    table = os.path.join(scratch, "store")
+    # Leftovers of a write that died before its commit: only hidden temporary files.
+    os.makedirs(os.path.join(table, "batch_id=3", "_temporary", "0"))
+    rows = spark.createDataFrame([("a",), ("b",)], "title string")
+    WH.load_batch(spark, table, rows, batch_id=3)
+    WH.load_batch(spark, table, rows, batch_id=3)
+    assert WH.read_warehouse(spark, table).count() == 2
