@@ -334,3 +334,21 @@ def near_duplicate_articles(spark: SparkSession, folder: str, threshold: float =
     return pairs.where(F.col("a_url") != F.col("b_url")).select(
         F.col("a_source").alias("source_a"), F.col("a_url").alias("url_a"),
         F.col("b_source").alias("source_b"), F.col("b_url").alias("url_b"), "similarity")
+
+
+def feed_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC load day and pair of feeds: the normalized headlines both carried that day.
+
+    Feeds that often share headlines syndicate each other or the same wire.  Pairs
+    come from each headline's own sorted set of feeds, which the number of feeds bounds.
+    """
+    rows = with_url(store(spark, folder)).withColumn("norm_title", normalize_arabic_title(F.col("title")))
+    titles = (rows.where(F.col("norm_title") != "")
+              .groupBy(utc_date(F.col("loaded_at")).alias("day"), "norm_title")
+              .agg(F.array_sort(F.collect_set("source")).alias("feeds")))
+    pairs = F.flatten(F.transform(
+        F.col("feeds"),
+        lambda a, i: F.transform(F.slice(F.col("feeds"), i + 2, F.size("feeds")),
+                                 lambda b: F.struct(a.alias("source_a"), b.alias("source_b")))))
+    return (titles.select("day", "norm_title", F.inline(pairs))
+            .groupBy("day", "source_a", "source_b").agg(F.count(F.lit(1)).alias("shared_titles")))

@@ -190,3 +190,32 @@ def test_near_duplicates_are_exact_and_complete(spark, data_root):
     assert want
     assert all(k in want and abs(want[k] - v) < 1e-9 for k, v in got.items())
     assert sum(k in got for k in want) >= 0.95 * len(want)
+
+
+def _normalize_title(title):
+    import regex
+    t = regex.sub("[\u064B-\u065F\u0670\u0640]", "", title)
+    t = t.translate(str.maketrans("\u0623\u0625\u0622\u0649\u0629", "\u0627\u0627\u0627\u064A\u0647")).lower()
+    spaces = "[\t\n\x0b\f\r \x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+    t = regex.sub(spaces, " ", t).strip(" ")
+    return regex.sub("^\u0639\u0627\u062C\u0644: ?", "", t)
+
+
+def test_feed_source_overlap(spark, data_root):
+    import os
+    from itertools import combinations
+    from sahifa.plans import warehouse
+    folder = os.path.join(data_root, "sf0.1")
+    feeds_by_title = defaultdict(set)
+    for r in brute.rows(folder, "article_store"):
+        if r["url"] != "":
+            t = _normalize_title(r["title"])
+            if t:
+                feeds_by_title[(brute.utc(r["loaded_at"]).date(), t)].add(r["source"])
+    want = defaultdict(int)
+    for (day, _), feeds in feeds_by_title.items():
+        for a, b in combinations(sorted(feeds), 2):
+            want[(day, a, b)] += 1
+    got = {(r["day"], r["source_a"], r["source_b"]): r["shared_titles"]
+           for r in warehouse.feed_source_overlap(spark, folder).collect()}
+    assert got == dict(want)
