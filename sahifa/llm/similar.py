@@ -100,12 +100,12 @@ def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     prefixes[i] = [x.view(np.int64).tolist() for x in found]
                     shared[i] = pack_sorted(mine[counts > 1])
         names = [x.tobytes() if size else None for x, size in zip(sets.names, sets.sizes)]
-        return pa.table({"doc_id": table["doc_id"], "n_shingles": sets.sizes, "name": pa.array(names, pa.binary()),
+        return pa.table({"doc_id": table["doc_id"], "row": table["row"], "n_shingles": sets.sizes, "name": pa.array(names, pa.binary()),
                          "prefixes": pa.array(prefixes, pa.list_(pa.list_(pa.int64()))), "shared": pa.array(shared, pa.binary())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     answers = blocks.totals(ask_frequency, blocks.totals(ask_first, combine=np.minimum))
-    return blocks.apply(describe, answers, f"doc_id {kind}, n_shingles long, name binary, prefixes array<array<long>>, shared binary")
+    return blocks.apply(describe, answers, f"doc_id {kind}, row long, n_shingles long, name binary, prefixes array<array<long>>, shared binary")
 
 
 def _links(table: pa.Table, percent: int) -> pa.Table:
@@ -145,6 +145,8 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
 def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row: the smallest id that links can reach.
 
+    ``row`` (a hash of id and text) and ``component`` (a name of the group, null without words) follow.
+
     A text's set holds its distinct shingles of ``n`` words (runs without ASCII white space, A-Z
     as a-z); a shorter text has its whole sequence as its only shingle.  Two texts link if 100
     times their common shingles reach ``percent`` times those of both.  Texts without words
@@ -169,11 +171,25 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", n:
     ids = (found.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("first"))
            .join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name")))
     lowest_ids = ids.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = ids.select("name", "component").join(lowest_ids, "component").select("name", "component_id")
-    return (found.select("doc_id", "n_shingles", "name").join(named, "name", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    named = ids.select("name", "component").join(lowest_ids, "component")
+    return (found.select("doc_id", "n_shingles", "name", "row").join(named, "name", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row", "component"))
+
+
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one text of each group of linked ones: the one with the smallest id.
+
+    Texts without words all stay, but for repeated rows; of those, one stays.
+    """
+    groups = materialize(link_similar(docs, doc_id, text), "similar_texts")
+    counted = groups.groupBy("component", "doc_id", "row").agg(F.count("n_shingles").alias("copies"))
+    chosen = counted.where("component is not null").groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "copies")).alias("first"))
+    kept = materialize(chosen.select("first.row", "first.copies").unionByName(counted.where("component is null").select("row", "copies")), "kept_texts")
+    row = F.xxhash64(F.col(doc_id), F.col(text))
+    left = docs.join(kept, row == kept["row"], "left_semi")
+    return left if kept.where("copies > 1").isEmpty() else left.dropDuplicates([doc_id, text])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near-duplicates, named by its smallest id."""
-    return link_similar(read_table(spark, folder, "documents"))
+    return link_similar(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -6,6 +6,7 @@ byte buffer of a whole Arrow array, so a task spends no Python step on a single
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +32,7 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 
 
 _FOLDED, _EXACT = _byte_values(True), _byte_values(False)
-_IS_SPACE = _EXACT == 0
+_BARE = np.where([b > 127 or chr(b).isalnum() for b in range(256)], _EXACT, np.uint64(0))
 _POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -79,14 +80,29 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = True) -> Words:
-    """All words of ``texts``; with ``fold_case``, A-Z hash like a-z."""
+def by_size(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller batches, each with about ``limit`` bytes of text, or one longer text."""
+    for batch in batches:
+        _, offsets = text_bytes(batch[column])
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
+def find_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = True, bare: bool = False) -> Words:
+    """All words of ``texts``; with ``fold_case``, A-Z hash like a-z.
+
+    With ``bare``, ASCII punctuation separates words too, and case counts.
+    """
+    values = _BARE if bare else _FOLDED if fold_case else _EXACT
     data, offsets = text_bytes(texts)
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    inside = ~_IS_SPACE[data]
+    inside = (values != 0)[data]
     fresh = np.ones(n + 1, bool)  # no word reaches over the edge of a text
     fresh[1:n] = ~inside[:-1]
     fresh[offsets] = True
@@ -97,7 +113,7 @@ def find_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = True) -> Wor
     ends = np.flatnonzero(inside & stops[1:]) + 1
     up, down = _powers(n)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _EXACT)[data] * up[:n], out=sums[1:])
+    np.cumsum(values[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
