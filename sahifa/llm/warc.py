@@ -43,7 +43,7 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _member(content: bytes) -> bytes:
-    squeeze = zlib.compressobj(6, zlib.DEFLATED, -15)
+    squeeze = zlib.compressobj(4, zlib.DEFLATED, -15)
     body = squeeze.compress(content) + squeeze.flush()
     length = _MEMBER.size + len(body) + 8
     head = _MEMBER.pack(_START, 0, 0, 255, 12, b"sl", 8, length, len(content) & 0xFFFFFFFF)
@@ -80,8 +80,8 @@ class WarcWriter(DataSourceArrowWriter):
         name, at, starts = f"{uuid.uuid4().hex}.warc.gz", 0, [0]
         with system.open_output_stream(f"{folder}/{name}", compression=None) as out:
             for batch in iterator:
-                for k in range(len(batch)):
-                    member = _member(_record({c: batch[c][k].as_py() for c in batch.schema.names}))
+                for row in batch.to_pylist():
+                    member = _member(_record(row))
                     if at - starts[-1] >= STRETCH:
                         starts.append(at)
                     out.write(member)
