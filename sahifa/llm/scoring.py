@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sahifa.llm.blocks import Blocks, count_keys, pack, unpack
-from sahifa.llm.words import find_words, mix
+from sahifa.llm.words import by_size, find_words, mix
 from sahifa.sources.tables import read_table
 from sahifa.sources.workspace import materialize
 
 ORDER = 2
 STEP = 0.25  # width of a histogram cell, as a power of two of an estimate's ratio to the uniform one
+RANGE = 256  # cells on either side of the uniform estimate
 ITERATIONS = 200
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
@@ -46,11 +47,20 @@ def _tokens(table: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, list[n
     return owner, place, keys
 
 
+def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, its place among the distinct keys in order; and how often each of those occurs."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    fresh = np.concatenate([[True], ranked[1:] != ranked[:-1]])
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(fresh) - 1
+    return places, np.diff(np.flatnonzero(fresh), append=len(keys))
+
+
 def _own(owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """How often each token's key occurs in its own text."""
-    mine = mix(keys + owner.astype(np.uint64) * np.uint64(0xDA942042E4DD58B5))
-    found, counts = count_keys(mine)
-    return counts[np.searchsorted(found, mine)]
+    places, counts = _places(mix(keys + owner.astype(np.uint64) * np.uint64(0xDA942042E4DD58B5)))
+    return counts[places]
 
 
 def ngram_counts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
@@ -69,9 +79,8 @@ def ngram_counts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text
 
     def look_up(table: pa.Table, totals: np.ndarray) -> pa.Table:
         owner, place, keys = _tokens(table, order)
-        asked = np.unique(np.concatenate(keys))
         cuts = np.flatnonzero(place == 0)[1:]
-        counts = [totals[np.searchsorted(asked, k)] for k in keys]
+        counts = totals[_places(np.concatenate(keys))[0]].reshape(order, -1)
         learns = np.array(table["training"].to_pylist(), bool)
         part = np.where(learns[owner], 1.0 / np.maximum(counts[0], 1), 0.0)
         split = lambda arrays: [pack(np.concatenate(x)) for x in zip(*(np.split(a, cuts) for a in arrays))]
@@ -84,24 +93,27 @@ def ngram_counts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text
     return blocks.apply(look_up, blocks.totals(ask), f"doc_id {kind}, training boolean, n_tokens long, known double, counts binary, own binary")
 
 
-def _estimates(counts: np.ndarray, n_tokens: int, texts: int, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood estimates (order x token) and context counts (order above 1 x token) of one text.
+def _columns(packed: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of many texts side by side (order x token), and where each text starts."""
+    parts = [unpack(x).reshape(order, -1) for x in packed.to_pylist()]
+    return np.concatenate(parts, 1).astype(np.int64), np.cumsum([0, *(p.shape[1] for p in parts)])[:-1]
 
-    With ``own``, the text's part is taken out of all counts first.
-    """
-    if own is not None:
-        counts, n_tokens, texts = counts - own, n_tokens - own.shape[1], texts - 1
+
+def _estimates(counts: np.ndarray, starts: np.ndarray, n_tokens: np.ndarray | int, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood estimates (order x token) and context counts (order above 1 x token)."""
     contexts = np.empty_like(counts)
     contexts[0] = n_tokens
     contexts[1:, 1:] = counts[:-1, :-1]
-    contexts[1:, 0] = texts
+    contexts[1:, starts] = texts
     return counts / np.maximum(contexts, 1), contexts[1:]
 
 
 def _bucket(contexts: np.ndarray) -> np.ndarray:
     """Contexts share weights if their counts have as many binary digits, order by order."""
-    digits = np.frexp(contexts.astype(np.float64))[1]
-    return (digits * (64 ** np.arange(len(digits)))[:, None]).sum(0) if len(digits) else np.zeros(contexts.shape[1], int)
+    out = np.zeros(contexts.shape[1], np.int64)
+    for row in contexts:
+        out = out * 64 + np.frexp(row.astype(np.float64))[1]
+    return out
 
 
 def _learn_weights(cells: list, order: int) -> dict[int, np.ndarray]:
@@ -112,7 +124,7 @@ def _learn_weights(cells: list, order: int) -> dict[int, np.ndarray]:
     weights = {}
     for bucket, rows in groups.items():
         rows = np.array(rows, float)
-        seen = rows[:, :order] > -1000
+        seen = rows[:, :order] > -RANGE
         p = np.column_stack([np.ones(len(rows)), np.where(seen, np.exp2(np.where(seen, rows[:, :order], 0) * STEP), 0)])
         w = np.full(order + 1, 1 / (order + 1))
         for _ in range(ITERATIONS):
@@ -131,7 +143,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     Returns ``doc_id, training, n_tokens, n_known, train_tokens, base_score, score``;
     ``base_score`` is that of single tokens with half an occurrence added to each count.  A null
     or empty text is its end alone.  A null ``training`` counts as false.  Without any training
-    text, every token has the probability 1.  The weights come from a histogram of all training
+    text, every token has the probability 1.  ``order`` is 1 to 4.  The weights come from a histogram of all training
     tokens, whose size depends on the range of the estimates alone.
     """
     counts = materialize(ngram_counts(docs, training, doc_id, text, order), "ngram_counts")
@@ -140,39 +152,49 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     uniform = 1 / (vocabulary + 1)
 
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for mine, own in zip(batch["counts"].to_pylist(), batch["own"].to_pylist()):
-                mle, contexts = _estimates(unpack(mine).reshape(order, -1).astype(np.int64), total, texts, unpack(own).reshape(order, -1).astype(np.int64))
-                ratios = np.where(mle > 0, np.round(np.log2(np.maximum(mle, 1e-300) / uniform) / STEP), -9999)
-                rows.append(np.vstack([_bucket(contexts), ratios]).astype(np.int64))
-            if rows:
-                cells, n = np.unique(np.concatenate(rows, 1), axis=1, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"bucket": cells[0], "ratios": pa.array(cells[1:].T.tolist(), pa.list_(pa.int64())), "n": n})
-
-    cells = counts.where("training").select("counts", "own").mapInArrow(histogram, "bucket long, ratios array<long>, n long")
-    weights = _learn_weights(cells.groupBy("bucket", "ratios").agg(F.sum("n")).collect(), order)
-    common = np.full(order + 1, 1 / (order + 1)) if not weights else sum(weights.values()) / len(weights)
+        for batch in by_size(batches, "counts", 1 << 20):
+            if not len(batch):
+                continue
+            (mine, starts), (own, _) = _columns(batch["counts"], order), _columns(batch["own"], order)
+            sizes = np.diff(starts, append=mine.shape[1])
+            mle, contexts = _estimates(mine - own, starts, total - np.repeat(sizes, sizes), texts - 1)
+            code = _bucket(contexts)
+            for row in mle:  # the cell of an estimate of zero is -RANGE
+                ratio = np.log2(np.maximum(row, 1e-300) / uniform) / STEP
+                code = code * 2 * RANGE + np.clip(np.round(ratio), -RANGE, RANGE - 1).astype(np.int64) + RANGE
+            code, n = np.unique(code, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"cell": code, "n": n})
+
+    def split(cell: int, n: int) -> tuple[int, list[int], int]:
+        ratios = []
+        for _ in range(order):
+            cell, ratio = divmod(cell, 2 * RANGE)
+            ratios.insert(0, ratio - RANGE)
+        return cell, ratios, n
+
+    cells = counts.where("training").select("counts", "own").mapInArrow(histogram, "cell long, n long")
+    weights = _learn_weights([split(*row) for row in cells.groupBy("cell").agg(F.sum("n")).collect()], order)
+    table = np.full((64 ** (order - 1), order + 1), 1 / (order + 1))
+    if weights:
+        table[:] = sum(weights.values()) / len(weights)
+        table[list(weights)] = list(weights.values())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for packed in batch["counts"].to_pylist():
-                mine = unpack(packed).reshape(order, -1).astype(np.int64)
-                mle, contexts = _estimates(mine, total, texts)
-                buckets, at = np.unique(_bucket(contexts), return_inverse=True)
-                w = np.array([weights.get(int(b), common) for b in buckets])[at].T
-                for k in range(1, order):  # what an unseen context can't say, the others do
-                    w[k + 1] = np.where(contexts[k - 1] > 0, w[k + 1], 0)
-                w[1] *= total > 0
-                w = w / w.sum(0)
-                p = w[0] * uniform + (w[1:] * mle).sum(0)
-                base = np.log10((mine[0] + 0.5) / (total + 0.5 * (vocabulary + 1)))
-                out.append((int((mine[0] > 0).sum()), float(base.sum()), float(np.log10(p).sum())))
-            known, base, full = (list(x) for x in zip(*out)) if out else ([], [], [])
+        for batch in by_size(batches, "counts", 1 << 20):
+            if not len(batch):
+                continue
+            mine, starts = _columns(batch["counts"], order)
+            mle, contexts = _estimates(mine, starts, total, texts)
+            w = table[_bucket(contexts)].T
+            w[1] *= total > 0
+            for k in range(1, order):  # what an unseen context can't say, the others do
+                w[k + 1] *= contexts[k - 1] > 0
+            p = (w[0] * uniform + (w[1:] * mle).sum(0)) / w.sum(0)
+            base = np.log10((mine[0] + 0.5) / (total + 0.5 * (vocabulary + 1)))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "training": batch["training"], "n_tokens": batch["n_tokens"], "n_known": pa.array(known, pa.int64()),
-                "train_tokens": pa.array([total] * len(out), pa.int64()), "base_score": pa.array(base, pa.float64()), "score": pa.array(full, pa.float64())})
+                "doc_id": batch["doc_id"], "training": batch["training"], "n_tokens": batch["n_tokens"],
+                "n_known": np.add.reduceat((mine[0] > 0).astype(np.int64), starts), "train_tokens": np.full(len(batch), total, np.int64),
+                "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(p), starts)})
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return counts.select("doc_id", "training", "n_tokens", "counts").mapInArrow(

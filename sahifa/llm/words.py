@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -81,9 +82,9 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in smaller batches, each with about ``limit`` bytes of text, or one longer text."""
+    """The rows of ``batches`` in smaller batches, each with about ``limit`` bytes in ``column``, or one longer row."""
     for batch in batches:
-        _, offsets = text_bytes(batch[column])
+        offsets = np.concatenate([[0], np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))])
         at = 0
         while at < len(batch):
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
