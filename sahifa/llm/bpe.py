@@ -71,9 +71,10 @@ class Tokenizer:
         self.pairs = codes[self.order]
         self.single = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
         self.bytes = {i: x for x, i in self.ids.items()} | {i: x.encode() for x, i in self.special.items()}
-        self.reach = {}  # the longest token for each beginning of up to four bytes
+        self.reach = {}  # the longest token of up to six bytes for each beginning of four, of any length for each of seven
         for token in self.ids:
-            self.reach[token[:4]] = max(len(token), self.reach.get(token[:4], 0))
+            start = token[:4] if len(token) < 7 else token[:7]
+            self.reach[start] = max(len(token), self.reach.get(start, 0))
         self.pieces = regex.compile(PIECES)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.spaced = Recent()  # words that follow a space
@@ -125,7 +126,7 @@ class Tokenizer:
         """The longest known token again and again."""
         at, size, out, ids, reach = 0, len(word), [], self.ids, self.reach
         while at < size:
-            end = at + reach.get(word[at:at + 4], 3)
+            end = at + (reach.get(word[at:at + 7]) or reach.get(word[at:at + 4], 3))
             while (token := ids.get(word[at:end])) is None:
                 end -= 1
             out.append(token)
@@ -240,7 +241,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
-        for batch in by_size(batches, text, 1 << 20):
+        for batch in by_size(batches, text, 4 << 20):
             found = tokenizer.encode([x or "" for x in batch[text].to_pylist()])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             arrays = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
