@@ -21,11 +21,11 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
 # Arabic-Indic digits U+0660 to U+0669, in order zero to nine.
 ARABIC_INDIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
 
-_DMY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_DMY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 _RFC822 = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun), ([0-9]{2} "
            r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4} "
-           r"[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})$")
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
+           r"[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\z")
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_feed_date(text: Column) -> tuple[Column, Column]:

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sahifa.functions.json import whole_json
 from sahifa.functions.text import prefix_chars, tokens, trim_spaces
 from sahifa.schemas import ARABIC_PREFIXES, PROMPT_MAX_CHARS, TOOL_NAME
 from sahifa.sources.workspace import materialize as materialize_table
@@ -48,11 +49,11 @@ def _string_list_ok(arr: Column) -> Column:
 
 def reply_fields(reply: Column, tool_name: str = TOOL_NAME) -> dict[str, Column]:
     """Reason (null when usable) and the three enrichment values of one reply."""
-    v = F.try_parse_json(reply)
+    v = whole_json(reply)
     calls = F.try_variant_get(v, "$.tool_calls", "array<variant>")
     matching = F.filter(calls, lambda c: F.try_variant_get(c, "$.tool_name", "string") == tool_name)
     params = F.try_variant_get(F.get(matching, 0), "$.tool_parameters", "variant")
-    p = F.try_parse_json(F.when(_is_string(params), F.try_variant_get(params, "$", "string")))
+    p = whole_json(F.when(_is_string(params), F.try_variant_get(params, "$", "string")))
     topic = F.try_variant_get(p, "$.topic", "variant")
     geo = F.try_variant_get(p, "$.geolocations", "array<variant>")
     ent = F.try_variant_get(p, "$.entities", "array<variant>")

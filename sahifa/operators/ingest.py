@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sahifa.functions.json import whole_json
 from sahifa.operators.quarantine import QUARANTINE, check_rejects
 from sahifa.schemas import DEFAULT_ITEM_CAP
 
@@ -48,7 +49,7 @@ def parse_envelope(polls: DataFrame) -> DataFrame:
 
     The body is parsed once into a column; every later test reads that column.
     """
-    parsed = polls.withColumn("_doc", F.try_parse_json(F.col("body")))
+    parsed = polls.withColumn("_doc", whole_json(F.col("body")))
     doc = F.col("_doc")
     is_object = F.coalesce(F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), F.lit(False))
     as_array = F.try_variant_get(doc, "$", "array<variant>")

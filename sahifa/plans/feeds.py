@@ -83,9 +83,9 @@ LATE_AFTER_SECONDS = 3600
 
 def late_landings(spark: SparkSession, folder: str, after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Polls that reached the landing table more than ``after_seconds`` after the request."""
-    polls = _polls(spark, folder)
+    polls = read_table(spark, folder, "feed_responses")
     late = F.unix_micros("landed_at") - F.unix_micros("requested_at") > after_seconds * 1_000_000
-    return polls.where(late).select(
+    return I.distinct_polls(polls.where(late)).select(
         "fetch_id", "source", "run_id", "requested_at", "landed_at",
         whole_seconds_between(F.col("requested_at"), F.col("landed_at")).alias("lag_seconds"))
 

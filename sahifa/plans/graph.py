@@ -10,21 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sahifa.operators import components
 from sahifa.plans.warehouse import cooccurrence_edges
 from sahifa.sources.workspace import materialize
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
 BLOCK = 10
-MAX_ITERATIONS = 1000
-# Vertex tables up to this many rows (about 16 bytes each) are broadcast to the
-# edge scan, so a vertex with a huge share of the edges never meets them in one
-# task; larger graphs use a shuffle join, where adaptive execution splits skew.
-MAX_BROADCAST_VERTICES = 5_000_000
-
-
-def _vertex_side(vertices: DataFrame, n: int) -> DataFrame:
-    return F.broadcast(vertices) if n <= MAX_BROADCAST_VERTICES else vertices
 
 
 def _directed(edges: DataFrame) -> DataFrame:
@@ -37,7 +29,7 @@ def _directed(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE,
-             block: int = BLOCK, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+             block: int = BLOCK) -> DataFrame:
     """Weighted PageRank with uniform teleport; iterate until the total absolute change
     of one step is below ``tolerance``.  Every vertex has an edge, so none dangles."""
     directed = _directed(edges)
@@ -52,18 +44,16 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     rank = vertices.withColumn("rank", F.lit(1.0 / n))
 
     def step(r: DataFrame) -> DataFrame:
-        contrib = transitions.join(_vertex_side(r.withColumnRenamed("node", "src"), n), "src") \
+        contrib = transitions.join(r.withColumnRenamed("node", "src"), "src") \
             .select(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("c"))
         return contrib.groupBy("node").agg((F.lit(teleport) + F.lit(damping) * F.sum("c")).alias("rank"))
 
-    done = 0
-    while done < max_iterations:
+    while True:
         current = rank
         for _ in range(block - 1):
             current = step(current)
         last = step(current)
         paired = materialize(last.join(current.withColumnRenamed("rank", "prev"), "node"), "pagerank_block")
-        done += block
         rank = paired.select("node", "rank")
         delta = paired.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0]
         if delta is None or delta < tolerance:
@@ -76,27 +66,9 @@ def entity_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank(cooccurrence_edges(spark, folder))
 
 
-def connected_components(edges: DataFrame, block: int = 5, max_iterations: int = 10_000) -> DataFrame:
-    """Label every vertex with the smallest vertex of its component by min-label propagation."""
-    directed = materialize(_directed(edges).select("src", "dst"), "component_edges")
-    labels = materialize(directed.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("component")), "component_labels")
-    n = labels.count()
-    done = 0
-    while done < max_iterations:
-        current = labels
-        for _ in range(block):
-            spread = directed.join(_vertex_side(current.withColumnRenamed("node", "src"), n), "src") \
-                .select(F.col("dst").alias("node"), F.col("component").alias("incoming"))
-            current = (current.join(spread.groupBy("node").agg(F.min("incoming").alias("incoming")), "node", "left")
-                       .select("node", F.least("component", F.coalesce("incoming", "component")).alias("component")))
-        current = materialize(current, "component_labels")
-        done += block
-        changed = current.join(labels.withColumnRenamed("component", "before"), "node") \
-            .where(F.col("component") != F.col("before")).limit(1).count()
-        labels = current
-        if changed == 0:
-            break
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every entity with the smallest one of its component, and with the component's size."""
+    labels = materialize(components.connected_components(edges, "entity_a", "entity_b"), "component_labels")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("node").alias("entity"), "component", "size")
 

@@ -23,18 +23,16 @@ from sahifa.plans.topics import CLEAN_COLUMNS, clean_decoded, reject_decoded
 from sahifa.sources import topics as TP
 from sahifa.sources import warehouse as WH
 from sahifa.sources.tables import read_table
-from sahifa.sources.workspace import join
-from sahifa.streaming.batches import output_path, published
+from sahifa.sources.workspace import join, write_once
+from sahifa.streaming.batches import output_path
 
 
 def _publish(spark: SparkSession, out: str, name: str, df: DataFrame, batch_id: int) -> int:
-    """Write one output of a batch unless already published; return the rows written (0 if skipped)."""
-    if published(spark, out, name, batch_id):
-        return 0
-    obs = Observation(f"{name}_{batch_id}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-        output_path(out, name, batch_id))
-    return int(obs.get["rows"])
+    """Write one output of a batch unless already published; return the rows it holds."""
+    path, obs = output_path(out, name, batch_id), Observation(f"{name}_{batch_id}")
+    if write_once(df.observe(obs, F.count(F.lit(1)).alias("rows")), path):
+        return int(obs.get["rows"])
+    return spark.read.parquet(path).count()
 
 
 def _publish_topic(spark: SparkSession, out: str, topic: str, rows_name: str, schema_id: int, batch_id: int) -> None:
@@ -48,7 +46,7 @@ def run_ingest(spark: SparkSession, folder: str, out: str, batch_id: int = 0) ->
     try:
         raw, rejects = I.split_rows(rows)
         counts = {"ingest.out": _publish(spark, out, "raw_articles", raw.select(*RAW_COLUMNS), batch_id),
-                  "ingest.rejected": _publish(spark, out, "rejects", rejects.select(
+                  "ingest.rejected": _publish(spark, out, "ingest_rejects", rejects.select(
                       "fetch_id", "pos", "stage", "reason", "payload"), batch_id)}
     finally:
         rows.unpersist()
@@ -64,7 +62,7 @@ def run_clean(spark: SparkSession, folder: str, out: str, batch_id: int = 0) ->
     try:
         counts = {"clean.out": _publish(spark, out, "processed", clean_decoded(staged).select(*CLEAN_COLUMNS),
                                         batch_id),
-                  "clean.rejected": _publish(spark, out, "rejects", reject_decoded(staged), batch_id)}
+                  "clean.rejected": _publish(spark, out, "clean_rejects", reject_decoded(staged), batch_id)}
     finally:
         staged.unpersist()
     _publish_topic(spark, out, S.PROCESSED_TOPIC, "processed", S.PROCESSED_SCHEMA_ID, batch_id)
@@ -79,7 +77,7 @@ def run_enrich(spark: SparkSession, folder: str, out: str, batch_id: int = 0) ->
     try:
         ok = F.col("enrich_reason").isNull()
         counts = {"enrich.out": _publish(spark, out, "analyzed", staged.where(ok).select(*ANALYZED_COLUMNS), batch_id),
-                  "enrich.rejected": _publish(spark, out, "rejects", staged.where(~ok).select(
+                  "enrich.rejected": _publish(spark, out, "enrich_rejects", staged.where(~ok).select(
                       *MESSAGE_KEY, F.lit(E.STAGE).alias("stage"), F.col("enrich_reason").alias("reason")), batch_id)}
     finally:
         staged.unpersist()

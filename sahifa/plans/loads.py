@@ -23,15 +23,14 @@ def records_for_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Append the topic records to a copy of the warehouse table as one new batch.
+    """Load the topic records as the batch after those of the landed warehouse table.
 
-    The existing rows are loaded first, keeping their own batch ids; the new
-    batch gets an id above every existing one.  Returns the table as read back.
+    Only the new batch is written, to ``table``; the landed rows are read where they are.  The
+    batch id follows from the landed table, so a replayed load adds nothing.  Returns both.
     """
     if table is None:
         table = join(new_workspace(spark, "warehouse_load"), "article_store")
     existing = read_table(spark, folder, "article_store")
-    if not WH.table_exists(spark, table):
-        WH.load_existing(spark, table, existing)
-    WH.load_batch(spark, table, records_for_load(spark, folder))
-    return WH.read_warehouse(spark, table).select(*WAREHOUSE_COLUMNS)
+    last = existing.agg(F.max("batch_id")).first()[0]
+    WH.load_batch(spark, table, records_for_load(spark, folder), batch_id=0 if last is None else last + 1)
+    return existing.select(*WAREHOUSE_COLUMNS).unionByName(WH.read_warehouse(spark, table).select(*WAREHOUSE_COLUMNS))

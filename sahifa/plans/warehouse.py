@@ -115,7 +115,7 @@ WHERE title IS NULL OR date IS NULL OR image IS NULL OR content IS NULL OR url I
 SAME_HEADLINE_ACROSS_FEEDS_SQL = r"""
 WITH n AS (
   SELECT source, url, regexp_replace(trim(regexp_replace(lower(translate(
-           regexp_replace(title, '[\x{064B}-\x{065F}\x{0670}\x{0640}]', '', 'g'), 'أإآىة', 'اااية')),
+           regexp_replace(title, '[\x{064B}-\x{065F}\x{0670}\x{0640}]', '', 'g'), 'أإآىة', 'ااايه')),
            '[\t\n\x{0B}\f\r \x{001C}-\x{001F}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g'), ' '),
            '^عاجل: ?', '') AS norm_title
   FROM article_store WHERE url <> '')

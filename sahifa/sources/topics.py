@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sahifa.schemas import TOPIC_MESSAGE_STRUCT
-from sahifa.sources.workspace import join, path_exists
+from sahifa.sources.workspace import join, path_exists, write_once
 
 OFFSET_BITS = 33
 
@@ -37,10 +37,7 @@ def topic_path(root: str, topic: str) -> str:
 
 def append_topic(spark: SparkSession, root: str, topic: str, framed: DataFrame, batch_id: int) -> None:
     """Append one batch of framed records; a batch already committed is not written twice."""
-    path = join(topic_path(root, topic), f"batch_id={batch_id}")
-    if path_exists(spark, join(path, "_SUCCESS")):
-        return
-    as_messages(framed, topic, batch_id).drop("topic").write.mode("append").parquet(path)
+    write_once(as_messages(framed, topic, batch_id).drop("topic"), join(topic_path(root, topic), f"batch_id={batch_id}"))
 
 
 def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:

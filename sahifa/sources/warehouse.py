@@ -1,9 +1,8 @@
 """The warehouse article table: append-only loads with additive schema changes.
 
 The table is a folder of Parquet partitions, one per load batch
-(``<table>/batch_id=<n>/``).  A batch is written with Spark's file committer,
-which makes it visible only when the whole write has succeeded, so a load
-replayed after a failure sees the committed partition and adds nothing.
+(``<table>/batch_id=<n>/``).  A batch appears in one step when its whole write
+has succeeded, so a load replayed after a failure adds nothing.
 Columns a record gains are simply present in newer files; readers merge the
 schemas and older rows read null.  A column whose type changes is refused
 before anything is written.
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from sahifa.sources.workspace import join, path_exists
+from sahifa.sources.workspace import is_published, join, path_exists, write_once
 
 BATCH_COLUMN = "batch_id"
 
@@ -60,7 +59,7 @@ def batch_path(table: str, batch_id: int) -> str:
 
 
 def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return path_exists(spark, join(batch_path(table, batch_id), "_SUCCESS"))
+    return is_published(spark, batch_path(table, batch_id))
 
 
 def load_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int | None = None,
@@ -80,13 +79,5 @@ def load_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int |
         return batch_id
     stamped = rows.drop(BATCH_COLUMN).withColumn(
         "loaded_at", loaded_at if loaded_at is not None else F.current_timestamp())
-    stamped.write.mode("append").parquet(batch_path(table, batch_id))
+    write_once(stamped, batch_path(table, batch_id))
     return batch_id
-
-
-def load_existing(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Load rows that already carry their own ``batch_id`` and ``loaded_at``, batch by batch."""
-    existing = committed_schema(spark, table)
-    if existing is not None:
-        check_compatible(existing, rows.schema)
-    (rows.write.mode("append").partitionBy(BATCH_COLUMN).parquet(table))

@@ -52,9 +52,41 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _located(spark, path)
     return bool(fs.exists(jpath))
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds the result of a write, rather than hidden leftovers alone."""
+    fs, jpath = _located(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return any(n == "_SUCCESS" or n[0] not in "_." for n in names)
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Publish ``df`` as the Parquet folder ``path``, unless that is done already; True if written.
+
+    Every attempt writes to a hidden folder of its own, which takes its final name in one step.
+    So an attempt that dies at any point leaves nothing that readers see, and a retry neither
+    loses nor repeats rows.  The file system has to rename folders atomically.
+    """
+    spark = df.sparkSession
+    if is_published(spark, path):
+        return False
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = join(parent, f"_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(attempt)
+    fs, target = _located(spark, path)
+    if fs.exists(target):  # holds leftovers only; they stay, under a hidden name
+        fs.rename(target, _located(spark, attempt + "-before")[1])
+    if not fs.rename(_located(spark, attempt)[1], target):
+        raise RuntimeError(f"could not publish {path}")
+    return True

@@ -1,22 +1,21 @@
 """Exactly-once micro-batch outputs for ``foreachBatch``.
 
-Each micro-batch writes every output to ``<root>/<name>/batch_id=<n>``.  Spark's
-file committer publishes a folder only when its write has fully succeeded, and
+Each micro-batch writes every output to ``<root>/<name>/batch_id=<n>``.  The
+folder appears in one step when its write has fully succeeded, and
 a folder already published is never written again.  A batch that fails after
 writing but before the stream records progress is replayed with the same
 id and the same input, finds its outputs published and adds nothing, so the
 outputs hold each row once however often the job is stopped and restarted.
-A write that died before its commit leaves only Spark's hidden temporary files,
-which readers skip, so the retry appends into the same folder and publishes it.
+A write that died leaves only a hidden folder, which readers skip.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame
 
-from sahifa.sources.workspace import join, path_exists
+from sahifa.sources.workspace import join, write_once
 
 Outputs = dict[str, DataFrame]
 
@@ -25,10 +24,6 @@ def output_path(root: str, name: str, batch_id: int) -> str:
     return join(root, name, f"batch_id={batch_id}")
 
 
-def published(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
-    return path_exists(spark, join(output_path(root, name, batch_id), "_SUCCESS"))
-
-
 class BatchWriter:
     """``foreachBatch`` handler that derives named outputs from a micro-batch and
     publishes each of them once per batch id.
@@ -46,21 +41,11 @@ class BatchWriter:
         self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         staged = (self.prepare(batch, batch_id) if self.prepare is not None else batch).persist()
         try:
             for name, df in self.produce(staged, batch_id).items():
-                if not published(spark, self.root, name, batch_id):
-                    df.write.mode("append").parquet(output_path(self.root, name, batch_id))
+                write_once(df, output_path(self.root, name, batch_id))
             if self.after is not None:
                 self.after(staged, batch_id)
         finally:
             staged.unpersist()
-
-
-def read_output(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """All published batches of one output (empty with ``schema`` before the first)."""
-    path = join(root, name)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

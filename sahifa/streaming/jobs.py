@@ -31,7 +31,6 @@ from sahifa.sources.workspace import join, path_exists
 from sahifa.streaming.batches import BatchWriter
 
 SCHEDULE = "30 minutes"
-LANDING_LATENESS = "48 hours"
 
 
 @dataclass
@@ -55,24 +54,17 @@ def _start(stream: DataFrame, handler: BatchWriter, checkpoint: str, trigger: Tr
     return trigger.apply(writer).start()
 
 
-def distinct_landings(responses: DataFrame, bounded_state: bool = False) -> DataFrame:
+def distinct_landings(responses: DataFrame) -> DataFrame:
     """Drop polls landed twice, whichever micro-batches the copies arrive in.
 
-    By default the stream keeps one state entry per poll id, so no row is ever
-    dropped however the landing files are split or ordered.  When landings are
-    known to arrive in request order, ``bounded_state=True`` keeps state only
-    for the landing lateness allowance: a watermark on ``requested_at`` trails
-    the newest request by 48 hours, so a poll landing within 48 hours of its
-    request is never late.
+    The stream keeps one state entry per poll id, so no row is ever dropped
+    however the landing files are split or ordered.
     """
-    if bounded_state:
-        return (responses.withWatermark("requested_at", LANDING_LATENESS)
-                .dropDuplicatesWithinWatermark(["fetch_id"]))
     return responses.dropDuplicates(["fetch_id"])
 
 
 def start_ingest(spark: SparkSession, landing: str, out: str, trigger: Trigger = Trigger(),
-                 cap: int = S.DEFAULT_ITEM_CAP, bounded_state: bool = False) -> StreamingQuery:
+                 cap: int = S.DEFAULT_ITEM_CAP) -> StreamingQuery:
     """Landed responses to raw article rows, quarantined rejects and framed raw-topic records."""
     def produce(rows: DataFrame, batch_id: int):
         raw, rejects = I.split_rows(rows, cap)
@@ -84,7 +76,7 @@ def start_ingest(spark: SparkSession, landing: str, out: str, trigger: Trigger =
         framed = W.encode_records(raw, S.RAW_SCHEMA_ID)
         TP.append_topic(spark, join(out, "topics"), S.RAW_TOPIC, framed, batch_id)
 
-    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses", trigger.max_files), bounded_state)
+    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses", trigger.max_files))
     writer = BatchWriter(out, produce, publish, prepare=lambda batch, _: I.ingest_rows(batch))
     return _start(stream, writer, join(out, "_checkpoint"), trigger, "ingest")
 
@@ -127,7 +119,7 @@ def start_enrich(spark: SparkSession, log: str, out: str, trigger: Trigger = Tri
 
 
 def start_end_to_end(spark: SparkSession, landing: str, out: str, trigger: Trigger = Trigger(),
-                     cap: int = S.DEFAULT_ITEM_CAP, bounded_state: bool = False) -> StreamingQuery:
+                     cap: int = S.DEFAULT_ITEM_CAP) -> StreamingQuery:
     """Landed responses through ingest, clean and dictionary enrichment into the warehouse.
 
     Each micro-batch publishes its raw rows and rejects, then enriches the
@@ -144,7 +136,7 @@ def start_end_to_end(spark: SparkSession, landing: str, out: str, trigger: Trigg
         raw = spark.read.parquet(join(out, "raw_articles", f"batch_id={batch_id}"))
         WH.load_batch(spark, join(out, "warehouse"), enrich_rows(raw, lexicon, materialize=False), batch_id=batch_id)
 
-    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses", trigger.max_files), bounded_state)
+    stream = distinct_landings(read_table_stream(spark, landing, "feed_responses", trigger.max_files))
     writer = BatchWriter(out, produce, load, prepare=lambda batch, _: I.ingest_rows(batch))
     return _start(stream, writer, join(out, "_checkpoint"), trigger, "end_to_end")
 
