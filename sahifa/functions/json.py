@@ -14,5 +14,9 @@ def whole_json(text: Column) -> Column:
     known last element, characters after the value break the array.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    alone = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(_END)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+    def first(pair: Column) -> Column:
+        whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(_END)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(pair), first), 0)  # the array binds the parsed text, so it is parsed once
