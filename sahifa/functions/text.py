@@ -51,11 +51,18 @@ ARABIC_DIACRITICS_CLASS = "[\\x{064B}-\\x{065F}\\x{0670}\\x{0640}]"
 BREAKING_PREFIX = "عاجل:"
 
 
+def fold_arabic_letters(text: Column) -> Column:
+    """Text in lower case without diacritics and tatweel, its letter variants mapped to one letter."""
+    t = F.regexp_replace(text, ARABIC_DIACRITICS_CLASS, "")
+    return F.lower(F.translate(t, ARABIC_FOLD_FROM, ARABIC_FOLD_TO))
+
+
+def normalize_arabic_name(name: Column) -> Column:
+    """Folded letters with single spaces, so that spellings of one name compare equal."""
+    t = F.regexp_replace(fold_arabic_letters(name), "[\\s\\x{00A0}\\x{2000}-\\x{200A}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}\\x{2028}\\x{2029}]+", " ")
+    return F.trim(t)
+
+
 def normalize_arabic_title(title: Column) -> Column:
     """Fold spelling variants so the same headline from different feeds compares equal."""
-    t = F.regexp_replace(title, ARABIC_DIACRITICS_CLASS, "")
-    t = F.translate(t, ARABIC_FOLD_FROM, ARABIC_FOLD_TO)
-    t = F.lower(t)
-    t = F.regexp_replace(t, "[\\s\\x{00A0}\\x{2000}-\\x{200A}\\x{202F}\\x{205F}\\x{3000}\\x{1680}\\x{0085}\\x{2028}\\x{2029}]+", " ")
-    t = F.trim(t)
-    return F.regexp_replace(t, "^" + BREAKING_PREFIX + " ?", "")
+    return F.regexp_replace(normalize_arabic_name(title), "^" + BREAKING_PREFIX + " ?", "")

@@ -30,66 +30,62 @@ def whitespace_tokens(text: Column) -> Column:
     return F.filter(F.split(text, WHITESPACE_CLASS), lambda t: t != "")
 
 
-def shingle_rows(docs: DataFrame, key: list[str], text_col: str, k: int = SHINGLE_TOKENS) -> DataFrame:
-    """One row per (document, distinct shingle hash); documents under ``k`` tokens give none."""
-    toks = docs.select(*key, whitespace_tokens(F.col(text_col)).alias("_toks"))
-    starts = toks.select(*key, "_toks", F.posexplode("_toks").alias("_i", "_t"))
-    shingles = starts.where(F.col("_i") + k <= F.size("_toks")).select(
-        *key, F.xxhash64(F.array_join(F.slice("_toks", F.col("_i") + 1, k), " ")).alias("shingle"))
-    return shingles.distinct()
+def shingle_set(text: Column, k: int = SHINGLE_TOKENS) -> Column:
+    """The distinct hashes of ``k`` consecutive words, sorted; null for a text with fewer words."""
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - k + 1, F.lit(1)))
+        found = F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, k), " ")))
+        return F.when(F.size(words) >= k, F.array_sort(F.array_distinct(found)))
 
+    return F.get(F.transform(F.array(whitespace_tokens(text)), hashes), 0)  # the array binds the words, so the text is split once
 
-def near_duplicate_pairs(docs: DataFrame, key: list[str], text_col: str, threshold: float = 0.8,
-                         bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
-    """Pairs of documents (``a_*`` before ``b_*`` by key) with shingle Jaccard >= threshold.
 
-    Returns the key columns prefixed ``a_`` and ``b_`` and ``similarity``.
+def shingle_sets(docs: DataFrame, key: list[str], text_col: str) -> DataFrame:
+    """``set_id``, ``key`` and ``shingles`` of each document that has shingles.
+
+    Documents with the same set share a ``set_id``: the key of the smallest of them.  Sets are
+    compared in full, so no two different ones share an id.  The result is written once.
     """
-    shingles = shingle_rows(docs, key, text_col)
-    sets = shingles.groupBy(*key).agg(F.array_sort(F.collect_list("shingle")).alias("shingles"))
-    # Identical sets are grouped by the exact shingle array and named by their
-    # smallest member, so no two different sets can ever share an id.  The sets
-    # feed the signatures, the exact check and the member expansion, so they
-    # are written once under the shared folder.
+    sets = docs.select(*key, shingle_set(F.col(text_col)).alias("shingles")).where("shingles is not null")
+    sets = materialize(sets, "shingles")
     named = sets.groupBy("shingles").agg(F.min(F.struct(*key)).alias("set_id"))
-    sets = materialize(sets.join(named, "shingles"), "shingle_sets")
-    members = sets.select("set_id", *key)
-    distinct_sets = sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"))
+    return materialize(sets.join(named, "shingles"), "shingle_sets")
+
 
-    n_hashes = bands * rows_per_band
+def similar_sets(sets: DataFrame, threshold: float, bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
+    """``set_a``, ``set_b`` and ``similarity`` of different sets with a Jaccard index of at least ``threshold``."""
+    distinct_sets = sets.where(F.col("set_id") == F.struct(*[F.col(c) for c in sets.schema["set_id"].dataType.names])).select("set_id", "shingles")
     exploded = distinct_sets.select("set_id", F.explode("shingles").alias("shingle"))
     signature = exploded.groupBy("set_id").agg(
-        *[F.min(F.xxhash64("shingle", F.lit(seed))).alias(f"h{seed}") for seed in range(n_hashes)])
+        *[F.min(F.xxhash64("shingle", F.lit(seed))).alias(f"h{seed}") for seed in range(bands * rows_per_band)])
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col(f"h{b * rows_per_band + r}") for r in range(rows_per_band)]).alias("bucket"))
         for b in range(bands)])
-    buckets = signature.select("set_id", F.inline(band_keys))
-    left = buckets.withColumnRenamed("set_id", "set_a")
-    right = buckets.withColumnRenamed("set_id", "set_b")
-    candidates = (left.join(right, ["band", "bucket"]).where(F.col("set_a") < F.col("set_b"))
-                  .select("set_a", "set_b").distinct())
-
+    buckets = materialize(signature.select("set_id", F.inline(band_keys)), "band_buckets")
+    candidates = (buckets.withColumnRenamed("set_id", "set_a")
+                  .join(buckets.withColumnRenamed("set_id", "set_b"), ["band", "bucket"])
+                  .where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct())
     with_sets = (candidates
                  .join(distinct_sets.select(F.col("set_id").alias("set_a"), F.col("shingles").alias("sa")), "set_a")
                  .join(distinct_sets.select(F.col("set_id").alias("set_b"), F.col("shingles").alias("sb")), "set_b"))
     inter = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - inter
-    similar_sets = with_sets.select("set_a", "set_b", (inter / union).alias("similarity")) \
-        .where(F.col("similarity") >= threshold)
-    same_set = members.select(F.col("set_id").alias("set_a")).distinct() \
-        .select("set_a", F.col("set_a").alias("set_b"), F.lit(1.0).alias("similarity"))
-    set_pairs = similar_sets.unionByName(same_set)
-
-    a_cols = [F.col(c).alias(f"a_{c}") for c in key]
-    b_cols = [F.col(c).alias(f"b_{c}") for c in key]
-    a = members.select(F.col("set_id").alias("set_a"), *a_cols)
-    b = members.select(F.col("set_id").alias("set_b"), *b_cols)
-    pairs = set_pairs.join(a, "set_a").join(b, "set_b")
-    a_key = F.struct(*[F.col(f"a_{c}") for c in key])
-    b_key = F.struct(*[F.col(f"b_{c}") for c in key])
-    ordered = pairs.select(
-        *[F.when(a_key < b_key, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(f"a_{c}") for c in key],
-        *[F.when(a_key < b_key, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")).alias(f"b_{c}") for c in key],
-        "similarity", (a_key != b_key).alias("_distinct"))
-    return ordered.where("_distinct").drop("_distinct").distinct()
+    return with_sets.select("set_a", "set_b", (inter / union).alias("similarity")).where(F.col("similarity") >= threshold)
+
+
+def near_duplicate_pairs(docs: DataFrame, key: list[str], text_col: str, threshold: float = 0.8,
+                         bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
+    """Pairs of documents (``a_*`` before ``b_*`` by key) with shingle Jaccard >= threshold.
+
+    Returns the key columns prefixed ``a_`` and ``b_`` and ``similarity``.
+    """
+    sets = shingle_sets(docs, key, text_col)
+    members = sets.select("set_id", F.struct(*key).alias("doc"))
+    a = members.select(F.col("set_id").alias("set_a"), F.col("doc").alias("x"))
+    b = members.select(F.col("set_id").alias("set_b"), F.col("doc").alias("y"))
+    across = similar_sets(sets, threshold, bands, rows_per_band).join(a, "set_a").join(b, "set_b")
+    within = a.join(b, (F.col("set_a") == F.col("set_b")) & (F.col("x") < F.col("y"))).withColumn("similarity", F.lit(1.0))
+    pairs = across.select("x", "y", "similarity").unionByName(within.select("x", "y", "similarity"))
+    first, last = F.least("x", "y"), F.greatest("x", "y")
+    return pairs.select(*[first[c].alias(f"a_{c}") for c in key], *[last[c].alias(f"b_{c}") for c in key], "similarity")

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from sahifa.plans import enrichment, feeds, topics, warehouse
+from sahifa.plans import enrichment, feeds, stories, topics, upkeep, warehouse
 
 CASES = [
     (warehouse.topic_by_source, warehouse.TOPIC_MIX_PER_FEED_SQL),
@@ -22,6 +22,8 @@ CASES = [
     (warehouse.title_normalized_groups, warehouse.SAME_HEADLINE_ACROSS_FEEDS_SQL),
     (feeds.late_landings, feeds.LATE_POLLS_SQL),
     (topics.topic_resends, topics.REPEATED_MESSAGE_VALUES_SQL),
+    (stories.entity_first_mentions, stories.FIRST_MENTIONS_SQL),
+    (upkeep.poll_interval_drift, upkeep.POLL_SPACING_SQL),
     (enrichment.reply_latency_quantiles, enrichment.LATENCY_QUANTILES_SQL),
 ]
 
@@ -30,7 +32,7 @@ TABLES = ["article_store", "feed_responses", "topic_messages", "model_replies",
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
