@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 _END = "end of text 7c1f"  # follows the text in one array; whatever else ends up there means trailing characters
 
@@ -11,8 +11,10 @@ def whole_json(text: Column) -> Column:
     """The text's value as a variant; null if it isn't valid JSON from start to end.
 
     Spark's parser stops after the first value and ignores the rest.  Inside an array with a
-    known last element, characters after the value break the array.
+    known last element, characters after the value break the array.  A repeated key is valid and
+    its last value counts, for which this turns on the session's setting for variants.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
     def first(pair: Column) -> Column:

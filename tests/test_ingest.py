@@ -151,3 +151,9 @@ def test_fail_mode_on_topic_and_replies(spark, sf0001):
         topics.clean_raw_topic(spark, sf0001, on_error="fail")
     with pytest.raises(RejectedRowError):
         enrichment.enrich_from_replies(spark, sf0001, on_error="fail")
+
+
+def test_repeated_keys_are_valid_json(spark):
+    raw, rejects = _run(spark, ['[{"title":"a","title":"b"}]', '[{"title":"a"}]<html>'])
+    assert [v[0] for v in raw.values()] == ["b"]
+    assert rejects == {(1, None): "bad_json"}
