@@ -102,7 +102,7 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, int]:
     """``docs`` (``doc_id, text``) in sorted stretches of ids, each ending with the first row of the next one.
 
     ``lent`` marks those extra rows.  After the last stretch comes the first row of all.  Ids are
-    cut at quantiles, so a task sorts one stretch.
+    cut at quantiles, so a task sorts one stretch.  Also returns how many stretches there can be.
     """
     parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = sorted(set(docs.approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.2 / parts))) if parts > 1 else []
@@ -113,12 +113,12 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, int]:
     placed = docs.withColumn("stretch", stretch)
     heads = placed.groupBy("stretch").agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id", F.xxhash64("text").alias("row"))).alias("head")).orderBy("stretch").collect()
     if not heads:
-        return placed.withColumn("lent", F.lit(False)), 0
+        return placed.withColumn("lent", F.lit(False)), len(cuts) + 1
     known = {(h["head"]["doc_id"], h["head"]["row"]): heads[k - 1]["stretch"] for k, h in enumerate(heads)}
     targets = F.create_map(*[F.lit(x) for (i, row), to in known.items() for x in (f"{i},{row}", to)])
     key = F.concat_ws(",", F.coalesce(F.col("doc_id").cast("string"), F.lit("None")), F.xxhash64("text").cast("string"))
     firsts = docs.where(key.isin([f"{i},{row}" for i, row in known])).withColumn("stretch", targets[key]).dropDuplicates(["stretch"])
-    return placed.withColumn("lent", F.lit(False)).unionByName(firsts.withColumn("lent", F.lit(True))), len(heads)
+    return placed.withColumn("lent", F.lit(False)).unionByName(firsts.withColumn("lent", F.lit(True))), len(cuts) + 1
 
 
 def compare_edited(docs: DataFrame) -> DataFrame:
@@ -129,8 +129,8 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_chars, edited_text, fingerprint, edited_fingerprint, near_edited,
     near_next``.  A null text counts as empty; rows with one id go by a hash of their text.
     """
-    rows, _ = with_next(docs.select("doc_id", "text"))
-    ordered = rows.repartition("stretch").sortWithinPartitions("stretch", "lent", F.col("doc_id"), F.xxhash64("text"))
+    rows, stretches = with_next(docs.select("doc_id", "text"))
+    ordered = rows.repartitionById(stretches, F.col("stretch")).sortWithinPartitions("stretch", "lent", F.col("doc_id"), F.xxhash64("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
