@@ -21,8 +21,22 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _one_site_each(lines: DataFrame) -> DataFrame:
+    """``line, site`` with one site for each distinct text, however many sites carry copies of it.
+
+    The text's hash decides among the sites, so that one that copies many others doesn't stand
+    for all of their texts.
+    """
+    mixed = F.min(F.xxhash64("site").bitwiseXOR(F.col("body"))).alias("mixed")
+    return lines.where("site is not null").groupBy("body", "line").agg(mixed).select("line", F.col("mixed").bitwiseXOR(F.col("body")).alias("site"))
+
+
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines in ``lines`` (``line, site``) that at least ``min_sites`` distinct sites have."""
+    """Hashes of the lines in ``lines`` that at least ``min_sites`` distinct sites have in texts of their own.
+
+    ``lines`` has ``body`` (a hash of the whole text), ``line`` (a hash) and ``site``.
+    """
+    lines = materialize(_one_site_each(lines), "lines_of_texts")
     sketches = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
     likely = materialize(sketches.where(F.col("sites") >= min_sites * (1 - BAND)), "line_spread")
     sure = likely.where(F.col("sites") > min_sites * (1 + BAND)).select("line")
@@ -34,26 +48,24 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 def remove_widespread_lines(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with ``text`` freed of lines that at least ``min_sites`` distinct sites have.
 
-    Lines end at U+000A and are compared without spaces at their ends; blank lines stay.  A text
-    that would lose more than half of its characters is a copy that many sites carry rather than
-    a page with boilerplate: it stays whole, for a later step to choose among copies.  Null sites
-    don't count; null texts stay null.  ``n_lines`` and ``n_removed`` follow as new columns (or
-    replace old ones); no row is dropped.
+    Lines end at U+000A and are compared without spaces at their ends; blank lines stay.  Equal
+    texts count as one site, so that a copied page doesn't make its own lines look widespread.
+    Null sites don't count; null texts stay null.  ``n_lines`` and ``n_removed`` follow as new
+    columns (or replace old ones); no row is dropped.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     body = F.col(text).cast("string")
     rows = docs.select(F.struct(*columns).alias("doc"), F.xxhash64(*columns).alias("row"), body.alias("body"), F.col(site).cast("string").alias("site"))
-    lines = rows.select("row", "site", F.explode_outer(F.split("body", "\n")).alias("line")).where(F.trim("line") != "").select("row", "site", _line_hash(F.col("line")).alias("line"))
-    found = lines.join(widespread_lines(lines.select("line", "site"), min_sites), "line").groupBy("row").agg(F.collect_set("line").alias("found"))
+    lines = rows.select("row", "site", F.xxhash64("body").alias("body"), F.explode_outer(F.split("body", "\n")).alias("line")).where(F.trim("line") != "").select("row", "site", "body", _line_hash(F.col("line")).alias("line"))
+    found = lines.join(widespread_lines(lines.select("body", "line", "site"), min_sites), "line").groupBy("row").agg(F.collect_set("line").alias("found"))
     parts = F.split("body", "\n")
     kept = F.when(F.col("found").isNull(), parts).otherwise(
         F.filter(parts, lambda x: (F.trim(x) == "") | ~F.array_contains("found", _line_hash(x))))
-    cleaned = rows.join(found, "row", "left").withColumn("kept", kept).withColumn("rest", F.array_join("kept", "\n"))
-    whole = F.coalesce(2 * F.length("rest") < F.length("body"), F.lit(True))
+    cleaned = rows.join(found, "row", "left").withColumn("kept", kept)
     return cleaned.select(
-        *[F.when(whole, F.col("body")).otherwise(F.col("rest")).alias(c) if c == text else F.col("doc")[c].alias(c) for c in columns],
+        *[F.array_join("kept", "\n").alias(c) if c == text else F.col("doc")[c].alias(c) for c in columns],
         F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_lines"),
-        F.when(whole, F.lit(0)).otherwise(F.size(parts) - F.size("kept")).cast("long").alias("n_removed"))
+        F.coalesce(F.size(parts) - F.size("kept"), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

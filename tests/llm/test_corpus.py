@@ -93,7 +93,14 @@ def test_lines_of_many_sites_go(spark):
     rows = [(k, text.format(k, k), f"s{k}") for k in range(12)] + [(20, "Accept all cookies", "s1"), (21, None, None), (22, "", "s2")]
     found = {r.doc_id: r for r in lines.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert all(found[k].text == text.format(k, k).split("\n", 1)[1] and found[k].n_removed == 1 for k in range(12))
-    assert found[20].text == "Accept all cookies" and found[21].text is None and found[22].text == "" and len(found) == 15
+    assert (found[20].text, found[20].n_removed) == ("", 1) and found[21].text is None and found[22].text == "" and len(found) == 15
+
+
+def test_copies_keep_their_own_lines(spark):
+    page = "Accept all cookies\nwhat the copied page says"
+    rows = [(k, page, f"s{k}") for k in range(12)] + [(20 + k, f"Accept all cookies\npage {k}", f"s{k}") for k in range(12)]
+    found = lines.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id, r.text, r.n_removed) for r in found} == {(k, x.split("\n")[1], 1) for k, x, _ in rows}
 
 
 def test_encoding_matches_the_tokenizers_library(docs, rows):
