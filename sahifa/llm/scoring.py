@@ -19,7 +19,7 @@ from sahifa.llm.words import by_size, find_words, mix
 from sahifa.sources.tables import read_table
 from sahifa.sources.workspace import materialize
 
-ORDER = 2
+ORDER = 3
 STEP = 0.25  # width of a histogram cell, as a power of two of an estimate's ratio to the uniform one
 RANGE = 256  # cells on either side of the uniform estimate
 ITERATIONS = 200
@@ -116,20 +116,27 @@ def _bucket(contexts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _learn_weights(cells: list, order: int) -> dict[int, np.ndarray]:
-    """Weights of the uniform and the maximum-likelihood estimates, for each bucket."""
-    groups: dict[int, list] = {}
-    for bucket, ratios, n in cells:
-        groups.setdefault(bucket, []).append((*ratios, n))
+def _learn_weights(cells: np.ndarray, counts: np.ndarray, order: int) -> dict[int, np.ndarray]:
+    """Weights of the uniform and the maximum-likelihood estimates, for each bucket.
+
+    A cell's number holds its bucket, then the ratio of each order's estimate; ``counts`` says how many tokens it has.
+    """
+    ranked = np.argsort(cells)
+    buckets, counts = cells[ranked], counts[ranked]
+    ratios = np.empty((len(cells), order), np.int16)
+    for k in reversed(range(order)):
+        buckets, ratios[:, k] = np.divmod(buckets, 2 * RANGE)
+    ratios -= RANGE
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
     weights = {}
-    for bucket, rows in groups.items():
-        rows = np.array(rows, float)
-        seen = rows[:, :order] > -RANGE
-        p = np.column_stack([np.ones(len(rows)), np.where(seen, np.exp2(np.where(seen, rows[:, :order], 0) * STEP), 0)])
+    for bucket, start, end in zip(buckets[starts], starts, [*starts[1:], len(cells)]):
+        rows, n = ratios[start:end], counts[start:end, None]
+        seen = rows > -RANGE
+        p = np.column_stack([np.ones(len(rows)), np.where(seen, np.exp2(np.where(seen, rows, 0) * STEP), 0)])
         w = np.full(order + 1, 1 / (order + 1))
         for _ in range(ITERATIONS):
             share = p * w
-            w = (share / share.sum(1, keepdims=True) * rows[:, -1:]).sum(0) / rows[:, -1].sum()
+            w = (share / share.sum(1, keepdims=True) * n).sum(0) / n.sum()
             w[0] = max(w[0], 1e-9)  # an unknown token keeps some probability
             w /= w.sum()
         weights[int(bucket)] = w
@@ -165,15 +172,9 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             code, n = np.unique(code, return_counts=True)
             yield pa.RecordBatch.from_pydict({"cell": code, "n": n})
 
-    def split(cell: int, n: int) -> tuple[int, list[int], int]:
-        ratios = []
-        for _ in range(order):
-            cell, ratio = divmod(cell, 2 * RANGE)
-            ratios.insert(0, ratio - RANGE)
-        return cell, ratios, n
-
     cells = counts.where("training").select("counts", "own").mapInArrow(histogram, "cell long, n long")
-    weights = _learn_weights([split(*row) for row in cells.groupBy("cell").agg(F.sum("n")).collect()], order)
+    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    weights = _learn_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), order)
     table = np.full((64 ** (order - 1), order + 1), 1 / (order + 1))
     if weights:
         table[:] = sum(weights.values()) / len(weights)

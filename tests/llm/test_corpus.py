@@ -79,6 +79,13 @@ def test_base_scores_match_brute_force_and_the_model_beats_them(docs, rows):
     assert not found[4].training and 0 > found[4].score > found[4].base_score
 
 
+def test_scores_heed_the_two_words_before(spark):
+    texts = ["red box opens", "blue box closes"] * 20 + ["red box opens", "red box closes"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in scoring.score_texts(table, F.col("doc_id") < 40).collect()}
+    assert found[40] > found[41] + 0.5
+
+
 def test_leaks_match_brute_force(spark, docs, rows):
     items = [(1, " ".join(words(60, 1)[5:45])), (2, " ".join(words(30, 9))), (3, None), (4, ""), (5, "ONE"), (1, " ".join(words(60, 1)[5:45]))]
     runs = lambda x: (lambda w: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())((x or "").lower().encode().split())
