@@ -94,6 +94,14 @@ def attach_replies(articles: DataFrame, replies: DataFrame) -> DataFrame:
 DEFAULT_MAX_BROADCAST_TERMS = 2_000_000
 
 
+def _with_label_numbers(lexicon: DataFrame) -> DataFrame:
+    """``lexicon`` where a topic keyword without a number has the smallest that its label text has elsewhere."""
+    numbers = (lexicon.where((F.col("kind") == "topic") & F.col("label").isNotNull())
+               .groupBy("label").agg(F.min("label_no").alias("_known_no")))
+    number = F.when(F.col("kind") == "topic", F.coalesce("label_no", "_known_no")).otherwise(F.col("label_no"))
+    return lexicon.join(numbers, "label", "left").withColumn("label_no", number).drop("_known_no")
+
+
 def dictionary_keys(lexicon: DataFrame, kinds: Sequence[str] = ("topic", "place", "entity"),
                     prefixes: Sequence[str] = ARABIC_PREFIXES) -> DataFrame:
     """Expand lexicon terms into lookup rows keyed by the term's first token.
@@ -102,11 +110,12 @@ def dictionary_keys(lexicon: DataFrame, kinds: Sequence[str] = ("topic", "place"
     prefix attached to it (``first``), with the remaining tokens (``rest``)
     to be matched exactly.  Terms are trimmed of U+0020 and lower-cased; equal
     normalized entries of one kind (and label) are one term.  A topic keyword
-    without a label number names no label and is left out.
+    without a label number takes the smallest that its label text has in other
+    rows; without any it is left out.
     """
     norm = F.lower(trim_spaces(F.col("term")))
     usable = F.col("kind").isin(list(kinds)) & ((F.col("kind") != "topic") | F.col("label_no").isNotNull())
-    lex = (lexicon.where(usable)
+    lex = (_with_label_numbers(lexicon).where(usable)
            .select("kind", "label_no", "label", norm.alias("norm"))
            .withColumn("toks", tokens(F.col("norm")))
            .where(F.size("toks") > 0)

@@ -100,9 +100,13 @@ def processed_messages(folder):
 
 def dictionary(folder, kind):
     terms = {}
-    for r in rows(folder, "lexicon"):
-        if r["kind"] != kind or (kind == "topic" and r["label_no"] is None):
-            continue
+    lexicon = [r for r in rows(folder, "lexicon") if r["kind"] == kind]
+    for r in lexicon:
+        if kind == "topic" and r["label_no"] is None:
+            known = [x["label_no"] for x in lexicon if x["label"] == r["label"] is not None and x["label_no"] is not None]
+            if not known:
+                continue
+            r = {**r, "label_no": min(known)}
         norm = r["term"].strip(" ").lower()
         toks = TOKEN.findall(norm)
         if toks:

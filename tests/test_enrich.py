@@ -101,6 +101,17 @@ def test_prefixes_multi_word_terms_and_order(spark):
     assert got[6]["entities"] == []
 
 
+def test_keywords_without_a_number_take_that_of_their_label(spark):
+    # Made-up keywords: two rows give the label numbers 6 and 4, one label has no number at all.
+    lexicon = [(1, "topic", "goal", 6, "sport"), (2, "topic", "match", 4, "sport"), (3, "topic", "referee", None, "sport"),
+               (4, "topic", "storm", None, "weather"), (5, "topic", "thing", None, None), (6, "place", "oslo", None, None)]
+    lex = spark.createDataFrame(lexicon, "term_id long, kind string, term string, label_no int, label string")
+    articles = spark.createDataFrame([(1, "the referee in oslo"), (2, "a storm"), (3, "a thing")], "id int, content string")
+    got = {r["id"]: r for r in E.attach_dictionary_tags(articles, ["id"], lex).collect()}
+    assert (got[1]["label_no"], got[1]["topic"], got[1]["hits"], got[1]["geolocations"]) == (4, "sport", 1, ["oslo"])
+    assert all((got[k]["label_no"], got[k]["topic"], got[k]["hits"]) == (None, "", 0) for k in (2, 3))
+
+
 def test_only_first_characters_are_read(spark):
     text = "x " * 3000 + "الرباط"
     assert _tag(spark, [text])[0]["geolocations"] == []
