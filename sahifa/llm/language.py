@@ -96,15 +96,15 @@ def learn(docs: DataFrame, training: Column, text: str = "text", lang: str = "la
     """Fit on texts with a known language for which ``training`` holds.
 
     Of a language with more than ``sample`` such texts, a share chosen by a hash of the text is
-    used.  Null texts and languages are left out.
+    used.  Copies of a text count once.  Null texts and languages are left out.
     """
-    known = docs.where(training & F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = docs.where(training & F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("key"))
+    counts = {r["lang"]: r["count"] for r in known.select("lang", "key").distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0), 1.0)
     shares = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / counts[k]))])
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    chosen = known.where(F.pmod("key", F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000).dropDuplicates(["lang", "key"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

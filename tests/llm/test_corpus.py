@@ -168,6 +168,12 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred for r in found if r.doc_id >= 900] == ["und", "und"]
 
 
+def test_languages_are_learned_from_each_text_once(spark, monkeypatch):
+    rows = [(f"text {k}", "aa") for k in range(40)] + [("a copied text", "aa")] * 300
+    monkeypatch.setattr(language, "fit", lambda rows, languages: rows)
+    assert len(language.learn(spark.createDataFrame(rows, "text string, lang string"), F.lit(True))) == 41
+
+
 def test_empty_tables_give_empty_results(spark, nothing, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     items = spark.createDataFrame([], "item_id long, text string")
