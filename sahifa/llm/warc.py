@@ -3,7 +3,8 @@
 Each record is a gzip member of its own whose header notes the member's length.  A reader takes
 the record's headers first; if a pushed filter rejects them, or nobody asks for the payload, it
 moves on to the next member without decoding the rest.  Files and long stretches of them are read
-in parallel.
+in parallel.  Compressed archives of other origin may hold many records in a member, so they are
+decoded from start to end.
 """
 
 from __future__ import annotations
@@ -103,7 +104,8 @@ class _Bytes:
 
     def __init__(self, file: pa.NativeFile, at: int, end: int | None):
         self.file, self.at, self.end, self.held = file, at, end, b""
-        file.seek(at)
+        if at:
+            file.seek(at)
 
     def peek(self, n: int) -> bytes:
         while len(self.held) < n and (more := self.file.read(max(CHUNK, n - len(self.held)))):
@@ -111,8 +113,11 @@ class _Bytes:
         return self.held[:n]
 
     def skip(self, n: int) -> None:
-        if n > len(self.held):
+        left = n - len(self.held)
+        if left > 0 and self.file.seekable():
             self.file.seek(self.at + n)
+        while left > 0 and not self.file.seekable() and (more := self.file.read(min(left, CHUNK))):
+            left -= len(more)
         self.held, self.at = self.held[n:], self.at + n
 
 
@@ -144,9 +149,11 @@ class WarcReader(DataSourceReader):
         path, start, end = partition.value
         system, _ = _open(self.path)
         schema = pa.schema([*((c, pa.string()) for c in HEADERS), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
-        with system.open_input_file(path) as file:
+        packed = path.endswith(".gz")
+        foreign = packed and end is None
+        with system.open_input_stream(path, compression="gzip") if foreign else system.open_input_file(path) as file:
             rows, size = [], 0
-            for row in self._records(_Bytes(file, start, end), path.endswith(".gz")):
+            for row in self._records(_Bytes(file, start, end), packed and not foreign):
                 rows.append(row)
                 size += len(row["payload"] or b"") + 500
                 if size > BATCH:
@@ -197,15 +204,12 @@ class WarcReader(DataSourceReader):
                     while len(content) < body + length and grow():
                         pass
                     row["payload"] = content[begin:body + length]
-            lengths = data.peek(_MEMBER.size)
-            if not packed:
-                data.skip(body + length + 4)
-            elif lengths[:4] == _START and lengths[12:14] == b"sl":
-                data.skip(_MEMBER.unpack(lengths)[7])
+            if packed:
+                data.skip(_MEMBER.unpack(data.peek(_MEMBER.size))[7])
             else:
-                while grow():
-                    content = b""
-                data.skip(taken - len(unpack.unused_data))
+                data.skip(body + length)
+                while blank := len(rest := data.peek(64)) - len(rest.lstrip(b"\r\n")):
+                    data.skip(blank)
             if wanted:
                 yield row
 

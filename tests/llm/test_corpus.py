@@ -1,6 +1,7 @@
 """Corpus operators against plain-Python versions, on small made-up texts."""
 
 import base64
+import gzip
 import hashlib
 import math
 import os
@@ -133,6 +134,16 @@ def test_archives_return_what_was_written(spark, scratch):
     assert warc.read_archive(spark, scratch).where("record_type = 'revisit'").count() == 2
 
 
+def test_archives_may_hold_many_records_in_a_gzip_member(spark, scratch):
+    texts = [b"first", b"z" * 3_000_000, b"third", b"fourth"]
+    records = [warc._record({"record_type": "response", "record_id": str(k), "target_uri": None, "refers_to": None, "payload_digest": "",
+                             "payload_bytes": len(x), "payload": x}) for k, x in enumerate(texts)]
+    with open(os.path.join(scratch, "other.warc.gz"), "wb") as file:
+        file.write(gzip.compress(b"".join(records[:3])) + gzip.compress(records[3]))
+    assert [bytes(r.payload) for r in warc.read_archive(spark, scratch, payload=True).orderBy("record_id").collect()] == texts
+    assert [r.payload_bytes for r in warc.read_archive(spark, scratch).orderBy("record_id").collect()] == [len(x) for x in texts]
+
+
 def test_fingerprints_find_shared_text_at_any_offset(spark):
     text = " ".join(words(400, 6))
     rows = [(1, text), (2, "x" + text), (3, " ".join(words(400, 7))), (4, text), (5, None)]
