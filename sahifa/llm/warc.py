@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
@@ -231,6 +231,11 @@ class WarcSource(DataSource):
         return WarcWriter(self.options["path"])
 
 
+def _base32(digest: Column) -> Column:
+    """A hexadecimal digest as archives note it."""
+    return F.udf(lambda x: x and base64.b32encode(bytes.fromhex(x)).decode(), "string", useArrow=True)(digest)
+
+
 def write_archive(pages: DataFrame, path: str, record_id: str = "page_id", uri: str = "url", text: str = "html", least: int = 0) -> None:
     """Add a record for each row to the archive in folder ``path``.
 
@@ -243,10 +248,9 @@ def write_archive(pages: DataFrame, path: str, record_id: str = "page_id", uri:
     first = rows.groupBy("digest").agg(F.max("id").alias("first"))
     revisit = (F.octet_length("payload") >= least) & ~F.col("id").eqNullSafe(F.col("first"))
     name = lambda c: F.concat(F.lit("<urn:record:"), F.coalesce(F.col(c).cast("string"), F.lit("none")), F.lit(">"))
-    to_base32 = F.udf(lambda x: base64.b32encode(bytes.fromhex(x)).decode(), "string", useArrow=True)
     records = rows.join(first, "digest").select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), name("id").alias("record_id"), "target_uri",
-        F.when(revisit, name("first")).alias("refers_to"), to_base32("digest").alias("payload_digest"),
+        F.when(revisit, name("first")).alias("refers_to"), _base32(F.col("digest")).alias("payload_digest"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), F.when(~revisit, F.col("payload")).alias("payload"))
     pages.sparkSession.dataSource.register(WarcSource)
     records.write.format("warc").mode("append").save(path)
@@ -259,12 +263,17 @@ def read_archive(spark: SparkSession, path: str, payload: bool = False) -> DataF
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
 
 
+def describe_pages(found: DataFrame) -> DataFrame:
+    """Ids, sizes and digests of records read with their payloads; a revisit has the digest that its header notes."""
+    number = lambda c: F.regexp_extract(c, r"^<urn:record:(-?\d+)>$", 1).try_cast("long")
+    same = F.col("payload").isNull() | (F.octet_length("payload") == F.col("payload_bytes"))
+    digest = F.when(F.col("record_type") == "revisit", F.col("payload_digest")).otherwise(_base32(F.sha1("payload")))
+    return found.select(number("record_id").alias("page_id"), F.when(same, F.col("payload_bytes")).alias("payload_bytes"),
+                        digest.alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to an archive and read them back, with digests of what was read."""
     path = new_workspace(spark, "archive")
     write_archive(read_table(spark, folder, "pages"), path)
-    number = lambda c: F.regexp_extract(c, r"^<urn:record:(-?\d+)>$", 1).try_cast("long")
-    found = read_archive(spark, path, payload=True)
-    same = F.col("payload").isNull() | (F.octet_length("payload") == F.col("payload_bytes"))
-    return found.select(number("record_id").alias("page_id"), F.when(same, F.col("payload_bytes")).alias("payload_bytes"),
-                        "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+    return describe_pages(read_archive(spark, path, payload=True))

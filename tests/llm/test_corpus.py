@@ -134,6 +134,14 @@ def test_archives_return_what_was_written(spark, scratch):
     assert warc.read_archive(spark, scratch).where("record_type = 'revisit'").count() == 2
 
 
+def test_digests_are_those_of_the_payloads_read(spark):
+    # The changed payload is made up for the test: as long as the one that its header describes.
+    digest = lambda x: base64.b32encode(hashlib.sha1(x).digest()).decode()
+    rows = [("response", "<urn:record:1>", None, digest(b"page"), 4, b"pagX"), ("revisit", "<urn:record:2>", "<urn:record:1>", digest(b"page"), 4, None)]
+    table = spark.createDataFrame(rows, "record_type string, record_id string, refers_to string, payload_digest string, payload_bytes long, payload binary")
+    assert {r.page_id: r.payload_digest for r in warc.describe_pages(table).collect()} == {1: digest(b"pagX"), 2: digest(b"page")}
+
+
 def test_archives_may_hold_many_records_in_a_gzip_member(spark, scratch):
     texts = [b"first", b"z" * 3_000_000, b"third", b"fourth"]
     records = [warc._record({"record_type": "response", "record_id": str(k), "target_uri": None, "refers_to": None, "payload_digest": "",
