@@ -20,16 +20,21 @@ MOST_BROADCAST = 1_000_000  # shingles of all items, 8 bytes each; more are join
 SPACES = " \t\n\x0b\f\r"
 
 
-def _shingles(text: Column, n: int) -> Column:
-    """The hashes of all runs of ``n`` words in lower case; a shorter text is one run, one without words has none."""
-    words = F.split(F.btrim(F.lower(text), F.lit(SPACES)), r"[\x20\x09-\x0D]+")
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(F.lower(text), F.lit(SPACES)), r"[\x20\x09-\x0D]+")
 
-    def runs(words: Column) -> Column:
+
+def _shingles(text: Column, n: int, *others: int) -> Column:
+    """The hashes of all runs of ``n`` words in lower case, then of those of ``others`` words.
+
+    A shorter text is one run, one without words has none.
+    """
+    def runs(words: Column, n: int) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(0)))
         return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(n)]))
 
     # The split text is bound to a name by the outer function, or every run would split it again.
-    return F.flatten(F.transform(F.array(words), lambda w: F.when(w[0] != "", runs(w)).otherwise(F.array().cast("array<bigint>"))))
+    return F.flatten(F.transform(F.array(_words(text)), lambda w: F.when(w[0] != "", F.concat(*[runs(w, k) for k in (n, *others)])).otherwise(F.array().cast("array<bigint>"))))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
@@ -38,8 +43,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
 
     Returns ``doc_id, item_id, n_shared, n_item, row``; ``row`` is a hash of id and text that
     tells rows with one id apart.  Null and empty texts and items pair with nothing.  Repeated
-    rows give one pair.
+    rows give one pair.  An item of fewer than ``n`` words is one shingle, which a text has if
+    these words follow each other anywhere in it.
     """
+    sizes = items.select(F.size(F.filter(_words(F.col(text)), lambda w: w != "")).alias("words"))
+    short = [r[0] for r in sizes.where((F.col("words") > 0) & (F.col("words") < n)).distinct().collect()]
     known = items.select(F.col(item_id).alias("item_id"), F.array_sort(F.array_distinct(_shingles(F.col(text), n))).alias("hashes"))
     known = known.where("size(hashes) > 0").distinct().withColumn("n_item", F.size("hashes"))
     known = known.withColumn("size_class", F.floor(F.log2("n_item")).cast("int"))
@@ -50,7 +58,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     if known.count() <= MOST_BROADCAST:
         hashes = F.broadcast(hashes)
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(doc_id), F.col(text)).alias("row"),
-                        F.explode_outer(_shingles(F.col(text), n)).alias("hash"))
+                        F.explode_outer(_shingles(F.col(text), n, *sorted(short))).alias("hash"))
     shared = materialize(texts.join(hashes, "hash").distinct(), "shared_shingles")
     candidates = shared.join(known.where("place < sketch"), "hash").select("doc_id", "row", "item_id", "item", "n_item").distinct()
     verified = (candidates.join(known.select("item", "hash"), "item").join(shared.select("row", "hash"), ["row", "hash"])

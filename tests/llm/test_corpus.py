@@ -88,9 +88,14 @@ def test_scores_heed_the_two_words_before(spark):
 
 
 def test_leaks_match_brute_force(spark, docs, rows):
-    items = [(1, " ".join(words(60, 1)[5:45])), (2, " ".join(words(30, 9))), (3, None), (4, ""), (5, "ONE"), (1, " ".join(words(60, 1)[5:45]))]
-    runs = lambda x: (lambda w: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())((x or "").lower().encode().split())
-    want = {(i, k) for i, x, _, _ in rows for k, y in items if runs(y) and 100 * len(runs(x) & runs(y)) >= 80 * len(runs(y))}
+    items = [(1, " ".join(words(60, 1)[5:45])), (2, " ".join(words(30, 9))), (3, None), (4, ""), (5, "ONE"), (1, " ".join(words(60, 1)[5:45])), (6, " ".join(words(60, 1)[20:23]))]
+    split = lambda x: (x or "").lower().encode().split()
+    runs = lambda w, n: {tuple(w[k:k + n]) for k in range(max(1, len(w) - n + 1))} if w else set()
+    want = set()
+    for k, y in items:
+        n = min(5, len(split(y)))
+        want |= {(i, k) for i, x, _, _ in rows if n and 100 * len(runs(split(x), n) & runs(split(y), n)) >= 80 * len(runs(split(y), n))}
+    assert {(0, 6), (1, 6)} <= want
     table = spark.createDataFrame(items, "item_id long, text string")
     assert sorted(tuple(r)[:2] for r in leaks.find_leaks(docs, table).collect()) == sorted(want)
     assert {r.doc_id for r in leaks.without_leaks(docs, table).collect()} == {i for i, *_ in rows} - {i for i, _ in want}
