@@ -5,6 +5,10 @@ keys (64-bit hashes of words, n-grams or windows).  Each question goes to the pa
 range that holds the key, parts add up what all blocks have sent, and the answers return to the
 blocks in the order of the questions.  Spark moves packed arrays, a key counts once for each
 block however often it occurs there, and no task holds more than one block or one part.
+
+In a large corpus, questions travel in hops.  Each hop merges what many blocks ask of one wide
+range of keys and splits it into narrower ranges, so every block sends a bounded number of
+messages, and a key that all blocks hold reaches its part a bounded number of times.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from pyspark.sql import DataFrame, functions as F
 
 BLOCK_BYTES = 2 << 20
 PART_BYTES = 8 << 20  # of text for each part of the hash range: at most a few million keys
-ANSWER = "block int, part int, step int, totals binary"
+FAN = 1024  # ranges that a question is split into at most, and blocks whose questions merge, in each hop
+ANSWER = "block int, part int, totals binary"
 QUESTION = "part int, block int, keys binary, counts binary"
 
 
@@ -59,53 +64,77 @@ def count_keys(keys: np.ndarray, counts: np.ndarray | None = None, combine: np.u
 
 
 Ask = Callable[..., tuple[np.ndarray, np.ndarray]]
+Finish = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Blocks:
     """``docs`` dealt into blocks; every function given to it sees one block as an Arrow table."""
 
-    def __init__(self, docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES, part_bytes: int = PART_BYTES, fan: int = FAN):
         size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-        self.parts = 1 + size // PART_BYTES
-        block = F.pmod(F.xxhash64(*docs.columns), F.lit(1 + size // block_bytes)).cast("int")
+        blocks, parts = 1 + size // block_bytes, 1 + size // part_bytes
+        self.most, self.hops, self.steps = fan, 1, 0
+        while fan ** self.hops < max(blocks, parts):
+            self.hops += 1
+        self.fan = next(f for f in range(1, fan + 1) if f ** self.hops >= parts)
+        block = F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int")
         self.docs = docs.select(block.alias("block"), "*").repartition("block")
 
-    def totals(self, ask: Ask, answers: DataFrame | None = None, combine: np.ufunc = np.add) -> DataFrame:
+    def totals(self, ask: Ask, answers: DataFrame | None = None, combine: np.ufunc = np.add, finish: Finish | None = None, together: int = 64) -> DataFrame:
         """The corpus-wide totals of the keys for which ``ask(table, *earlier totals)`` asks.
 
         ``ask`` returns distinct keys in rising order and the block's own count of each.  The
         result holds the earlier answers too; ``apply`` hands all of them on.  With ``combine``,
-        the answer is for instance the smallest value that any block has sent.
+        the answer is for instance the smallest value that any block has sent.  ``finish(keys,
+        totals)`` may turn totals into other numbers; it sees all keys that agree in their first
+        ``together`` bits at once.
         """
-        parts, step = self.parts, 0 if answers is None else 1
-
-        def questions(block: int, table: pa.Table, *known: np.ndarray) -> pa.Table:
-            keys, counts = ask(table, *known)
-            cuts = np.searchsorted(keys, np.array([(p << 64) // parts for p in range(1, parts)], np.uint64))
-            cuts = [0, *cuts.tolist(), len(keys)]
-            spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        fan, hops, most, step = self.fan, self.hops, self.most, self.steps
+        self.steps += 1
+
+        def split(parent: int, depth: int, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+            """One question for each narrower range of ``parent`` that has any of the keys."""
+            edges = [((parent * fan + k) << together) // fan ** depth << (64 - together) for k in range(1, fan)]
+            cuts = [0, *np.searchsorted(keys, np.array(edges, np.uint64)).tolist(), len(keys)]
+            spans = [(parent * fan + k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
             return pa.table({
                 "part": pa.array([p for p, _, _ in spans], pa.int32()),
                 "block": pa.array([block] * len(spans), pa.int32()),
                 "keys": pa.array([pack_sorted(keys[a:b]) for _, a, b in spans], pa.binary()),
                 "counts": pa.array([pack(counts[a:b]) for _, a, b in spans], pa.binary())})
 
+        def questions(block: int, table: pa.Table, *known: np.ndarray) -> pa.Table:
+            return split(0, 1, block, *ask(table, *known))
+
+        def answer(table: pa.Table, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
+            """The totals that each question in ``table`` asks for, out of those of all ``keys``."""
+            found = [pack(totals[np.searchsorted(keys, unpack_sorted(x))]) for x in table["keys"].to_pylist()]
+            return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array(found, pa.binary())})
+
+        def merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            return count_keys(*(np.concatenate([read(x) for x in table[c].to_pylist()]) for c, read in (("keys", unpack_sorted), ("counts", unpack))), combine)
+
         def add_up(table: pa.Table) -> pa.Table:
-            asked = [unpack_sorted(x) for x in table["keys"].to_pylist()]
-            keys = np.concatenate(asked)
-            order = np.argsort(keys)
-            keys = keys[order]
-            fresh = np.concatenate([[True], keys[1:] != keys[:-1]])
-            counts = np.concatenate([unpack(x) for x in table["counts"].to_pylist()])[order]
-            totals = np.empty(len(keys), np.uint64)
-            totals[order] = combine.reduceat(counts, np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
-            cuts = np.cumsum([len(x) for x in asked])[:-1]
-            return pa.table({
-                "block": table["block"], "part": table["part"],
-                "step": pa.array([step] * len(asked), pa.int32()),
-                "totals": pa.array([pack(x) for x in np.split(totals, cuts)], pa.binary())})
+            keys, totals = merged(table)
+            return answer(table, keys, totals if finish is None else finish(keys, totals).astype(np.uint64))
+
+        def resolve(asked: DataFrame, depth: int) -> DataFrame:
+            if depth == hops:
+                return asked.groupBy("part").applyInArrow(add_up, ANSWER)
+
+            def narrow(key: tuple, table: pa.Table) -> pa.Table:
+                return split(key[0].as_py(), depth + 1, key[1].as_py(), *merged(table))
+
+            def hand_back(table: pa.Table, replies: pa.Table) -> pa.Table:
+                parts = sorted(zip(replies["narrow"].to_pylist(), replies["totals"].to_pylist()))
+                return answer(table, merged(table)[0], np.concatenate([unpack(x) for _, x in parts]))
+
+            bundles = asked.withColumn("bundle", F.floor(F.col("block") / most).cast("int")).groupBy("part", "bundle")
+            found = resolve(bundles.applyInArrow(narrow, QUESTION), depth + 1)
+            replies = found.select(F.floor(F.col("part") / fan).cast("int").alias("part"), F.col("block").alias("bundle"), F.col("part").alias("narrow"), "totals")
+            return bundles.cogroup(replies.groupBy("part", "bundle")).applyInArrow(hand_back, ANSWER)
 
-        found = self._map(questions, answers, QUESTION).groupBy("part").applyInArrow(add_up, ANSWER)
+        found = resolve(self._map(questions, answers, QUESTION), 1).withColumn("step", F.lit(step))
         return found if answers is None else answers.unionByName(found)
 
     def apply(self, function: Callable[..., pa.Table], answers: DataFrame | None, schema: str) -> DataFrame:
@@ -121,8 +150,8 @@ class Blocks:
 
         def both(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
             rows = sorted(zip(*(replies[c].to_pylist() for c in ("step", "part", "totals"))))
-            steps = {step for step, _, _ in rows}
-            known = [np.concatenate([unpack(x) for at, _, x in rows if at == step]) for step in sorted(steps)]
+            steps = range(1 + max((step for step, _, _ in rows), default=-1))
+            known = [np.concatenate([np.zeros(0, np.uint64), *(unpack(x) for at, _, x in rows if at == step)]) for step in steps]
             return function(key[0].as_py(), table, *known)
 
         return self.docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(both, schema)
