@@ -67,47 +67,35 @@ Ask = Callable[..., tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-class Blocks:
-    """``docs`` dealt into blocks; every function given to it sees one block as an Arrow table."""
+class Routes:
+    """How questions of many blocks reach the parts of the key range, and answers return."""
 
-    def __init__(self, docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES, part_bytes: int = PART_BYTES, fan: int = FAN):
-        size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-        blocks, parts = 1 + size // block_bytes, 1 + size // part_bytes
-        self.most, self.hops, self.steps = fan, 1, 0
+    def __init__(self, blocks: int, parts: int, fan: int = FAN, together: int = 64):
+        """Keys that agree in their first ``together`` bits go to the same part."""
+        self.most, self.hops, self.together = fan, 1, together
         while fan ** self.hops < max(blocks, parts):
             self.hops += 1
         self.fan = next(f for f in range(1, fan + 1) if f ** self.hops >= parts)
-        block = F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int")
-        self.docs = docs.select(block.alias("block"), "*").repartition("block")
-
-    def totals(self, ask: Ask, answers: DataFrame | None = None, combine: np.ufunc = np.add, finish: Finish | None = None, together: int = 64) -> DataFrame:
-        """The corpus-wide totals of the keys for which ``ask(table, *earlier totals)`` asks.
 
-        ``ask`` returns distinct keys in rising order and the block's own count of each.  The
-        result holds the earlier answers too; ``apply`` hands all of them on.  With ``combine``,
-        the answer is for instance the smallest value that any block has sent.  ``finish(keys,
-        totals)`` may turn totals into other numbers; it sees all keys that agree in their first
-        ``together`` bits at once.
+    def ask(self, block: int, keys: np.ndarray, counts: np.ndarray, parent: int = 0, depth: int = 1) -> pa.Table:
+        """One question for each narrower range of ``parent`` that has any of the (distinct, rising) keys."""
+        ranges, unit = self.fan ** depth, 64 - self.together
+        edges = [((parent * self.fan + k) << self.together) // ranges << unit for k in range(1, self.fan)]
+        cuts = [0, *np.searchsorted(keys, np.array(edges, np.uint64)).tolist(), len(keys)]
+        spans = [(parent * self.fan + k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        return pa.table({
+            "part": pa.array([p for p, _, _ in spans], pa.int32()),
+            "block": pa.array([block] * len(spans), pa.int32()),
+            "keys": pa.array([pack_sorted(keys[a:b]) for _, a, b in spans], pa.binary()),
+            "counts": pa.array([pack(counts[a:b]) for _, a, b in spans], pa.binary())})
+
+    def answer(self, asked: DataFrame, combine: np.ufunc = np.add, finish: Finish | None = None) -> DataFrame:
+        """What all blocks' counts of each key add up to, for every question, as ``block, part, totals``.
+
+        ``combine`` may take the place of adding.  ``finish(keys, totals)`` may turn the totals of
+        a part into other numbers.
         """
-        fan, hops, most, step = self.fan, self.hops, self.most, self.steps
-        self.steps += 1
-
-        def split(parent: int, depth: int, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-            """One question for each narrower range of ``parent`` that has any of the keys."""
-            edges = [((parent * fan + k) << together) // fan ** depth << (64 - together) for k in range(1, fan)]
-            cuts = [0, *np.searchsorted(keys, np.array(edges, np.uint64)).tolist(), len(keys)]
-            spans = [(parent * fan + k, a, b) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            return pa.table({
-                "part": pa.array([p for p, _, _ in spans], pa.int32()),
-                "block": pa.array([block] * len(spans), pa.int32()),
-                "keys": pa.array([pack_sorted(keys[a:b]) for _, a, b in spans], pa.binary()),
-                "counts": pa.array([pack(counts[a:b]) for _, a, b in spans], pa.binary())})
-
-        def questions(block: int, table: pa.Table, *known: np.ndarray) -> pa.Table:
-            return split(0, 1, block, *ask(table, *known))
-
-        def answer(table: pa.Table, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
-            """The totals that each question in ``table`` asks for, out of those of all ``keys``."""
+        def reply(table: pa.Table, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
             found = [pack(totals[np.searchsorted(keys, unpack_sorted(x))]) for x in table["keys"].to_pylist()]
             return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array(found, pa.binary())})
 
@@ -116,25 +104,48 @@ class Blocks:
 
         def add_up(table: pa.Table) -> pa.Table:
             keys, totals = merged(table)
-            return answer(table, keys, totals if finish is None else finish(keys, totals).astype(np.uint64))
+            return reply(table, keys, totals if finish is None else finish(keys, totals).astype(np.uint64))
 
         def resolve(asked: DataFrame, depth: int) -> DataFrame:
-            if depth == hops:
+            if depth == self.hops:
                 return asked.groupBy("part").applyInArrow(add_up, ANSWER)
 
             def narrow(key: tuple, table: pa.Table) -> pa.Table:
-                return split(key[0].as_py(), depth + 1, key[1].as_py(), *merged(table))
+                return self.ask(key[1].as_py(), *merged(table), key[0].as_py(), depth + 1)
 
             def hand_back(table: pa.Table, replies: pa.Table) -> pa.Table:
                 parts = sorted(zip(replies["narrow"].to_pylist(), replies["totals"].to_pylist()))
-                return answer(table, merged(table)[0], np.concatenate([unpack(x) for _, x in parts]))
+                return reply(table, merged(table)[0], np.concatenate([unpack(x) for _, x in parts]))
 
-            bundles = asked.withColumn("bundle", F.floor(F.col("block") / most).cast("int")).groupBy("part", "bundle")
+            bundles = asked.withColumn("bundle", F.floor(F.col("block") / self.most).cast("int")).groupBy("part", "bundle")
             found = resolve(bundles.applyInArrow(narrow, QUESTION), depth + 1)
-            replies = found.select(F.floor(F.col("part") / fan).cast("int").alias("part"), F.col("block").alias("bundle"), F.col("part").alias("narrow"), "totals")
+            replies = found.select(F.floor(F.col("part") / self.fan).cast("int").alias("part"), F.col("block").alias("bundle"), F.col("part").alias("narrow"), "totals")
             return bundles.cogroup(replies.groupBy("part", "bundle")).applyInArrow(hand_back, ANSWER)
 
-        found = resolve(self._map(questions, answers, QUESTION), 1).withColumn("step", F.lit(step))
+        return resolve(asked, 1)
+
+
+class Blocks:
+    """``docs`` dealt into blocks; every function given to it sees one block as an Arrow table."""
+
+    def __init__(self, docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES, part_bytes: int = PART_BYTES, fan: int = FAN):
+        size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+        blocks = 1 + size // block_bytes
+        self.routes, self.steps = Routes(blocks, 1 + size // part_bytes, fan), 0
+        block = F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int")
+        self.docs = docs.select(block.alias("block"), "*").repartition("block")
+
+    def totals(self, ask: Ask, answers: DataFrame | None = None, combine: np.ufunc = np.add) -> DataFrame:
+        """The corpus-wide totals of the keys for which ``ask(table, *earlier totals)`` asks.
+
+        ``ask`` returns distinct keys in rising order and the block's own count of each.  The
+        result holds the earlier answers too; ``apply`` hands all of them on.  With ``combine``,
+        the answer is for instance the smallest value that any block has sent.
+        """
+        routes, step = self.routes, self.steps
+        self.steps += 1
+        asked = self._map(lambda block, *args: routes.ask(block, *ask(*args)), answers, QUESTION)
+        found = routes.answer(asked, combine).withColumn("step", F.lit(step))
         return found if answers is None else answers.unionByName(found)
 
     def apply(self, function: Callable[..., pa.Table], answers: DataFrame | None, schema: str) -> DataFrame:

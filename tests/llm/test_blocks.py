@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sahifa.llm.blocks import Blocks, count_keys
+from sahifa.llm.blocks import QUESTION, Blocks, Routes, count_keys, unpack
 from sahifa.llm.words import find_words
 
 TEXTS = [" ".join(f"w{(k * j) % 97}" for j in range(30)) + " the" for k in range(200)]
@@ -16,7 +16,7 @@ TEXTS = [" ".join(f"w{(k * j) % 97}" for j in range(30)) + " the" for k in range
 def test_totals_match_plain_sums(spark, fan, hops):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     blocks = Blocks(docs, block_bytes=200, part_bytes=400, fan=fan)
-    assert blocks.hops == hops
+    assert blocks.routes.hops == hops
 
     def keys(table):
         return find_words(table["text"]).hashes
@@ -39,19 +39,20 @@ def test_totals_match_plain_sums(spark, fan, hops):
 
 @pytest.mark.parametrize("fan", [1024, 4])
 def test_keys_that_belong_together_are_finished_together(spark, fan):
-    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
-    blocks = Blocks(docs, block_bytes=200, part_bytes=100, fan=fan)
     cut = np.uint64(61)
+    keys = count_keys(find_words(pa.array(TEXTS)).hashes)[0]
+    routes = Routes(20, 30, fan, together=3)
 
     def largest(keys, totals):
         heads = keys >> cut
         return np.array([totals[heads == h].max() for h in heads])
 
-    def tell(table, found):
-        asked = count_keys(find_words(table["text"]).hashes)[0]
-        return pa.table({"head": (asked >> cut).astype(np.int64), "n": found.astype(np.int64)})
+    def ask(batches):
+        for batch in batches:
+            for block in batch["id"].to_pylist():
+                yield from routes.ask(block, keys, np.arange(len(keys), dtype=np.uint64)).to_batches()
 
-    answers = blocks.totals(lambda table: count_keys(find_words(table["text"]).hashes), finish=largest, together=3)
-    found = {tuple(r) for r in blocks.apply(tell, answers, "head long, n long").collect()}
-    keys, totals = count_keys(find_words(pa.array(TEXTS)).hashes)
-    assert found == set(zip((keys >> cut).tolist(), largest(keys, totals).tolist()))
+    answers = routes.answer(spark.range(20).mapInArrow(ask, QUESTION), finish=largest).toPandas().sort_values("part")
+    want = largest(keys, np.arange(len(keys)) * 20)
+    for block in range(20):
+        assert np.concatenate([unpack(x) for x in answers[answers.block == block].totals]).tolist() == want.tolist()
