@@ -26,7 +26,9 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 UNEVEN = regex.compile(r"\s\s")
 STRETCHES = regex.compile(r"\s*\S+|\s+")
 NONE = np.iinfo(np.int64).max
-MOST_WORDS = 400_000  # encoded words that a task remembers, and as many of the time before
+MOST_BYTES = 24 << 20  # of encoded words that a task remembers, and as many of the time before
+WORD_BYTES = 150  # that a word and its ids take besides their length, about
+MOST_PAIRS = 300_000  # of tokens that a task remembers
 
 
 def _letters() -> dict[str, int]:
@@ -42,15 +44,17 @@ class Recent:
     def __init__(self) -> None:
         self.now: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
+        self.size = 0
 
     def all(self, words: set[str], learn: Callable[[list[str]], list[bytes]]) -> dict[str, bytes]:
         """A table with at least ``words``."""
-        if len(self.now) > MOST_WORDS:
-            self.before, self.now = self.now, {}
+        if self.size > MOST_BYTES:
+            self.before, self.now, self.size = self.now, {}, 0
         missing = words - self.now.keys()
         self.now.update({w: self.before[w] for w in missing if w in self.before})
         fresh = [w for w in missing if w not in self.now]
         self.now.update(zip(fresh, learn(fresh)))
+        self.size += sum(WORD_BYTES + len(w) + len(self.now[w]) for w in missing)
         return self.now
 
 
@@ -77,6 +81,10 @@ class Tokenizer:
             self.reach[start] = max(len(token), self.reach.get(start, 0))
         self.pieces = regex.compile(PIECES)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop what earlier texts have taught, so that an idle worker keeps the vocabulary alone."""
         self.spaced = Recent()  # words that follow a space
         self.bare = Recent()  # words at the start of a line, and longer stretches
         self.fits: dict[int, bool] = {}
@@ -148,6 +156,8 @@ class Tokenizer:
         # A lone token has to encode to itself as well; it is checked as a pair with nothing.
         codes = np.concatenate([tokens << 32, (tokens[:-1][inner] << 32) + tokens[1:][inner] + 1])
         owners = np.concatenate([owner, owner[1:][inner]])
+        if len(self.fits) > MOST_PAIRS:
+            self.fits = {}
         distinct, at = np.unique(codes, return_inverse=True)
         self.check([c for c in distinct.tolist() if c not in self.fits])
         good = np.fromiter((self.fits[c] for c in distinct.tolist()), bool, len(distinct))
@@ -241,11 +251,12 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
-        for batch in by_size(batches, text, 4 << 20):
+        for batch in by_size(batches, text):
             found = tokenizer.encode([x or "" for x in batch[text].to_pylist()])
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             arrays = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), arrays], [*others, ids])
+        tokenizer.forget()
 
     rows = docs.select(*others, text)
     schema = rows.drop(text).schema.add(ids, ArrayType(IntegerType()))
