@@ -14,6 +14,7 @@ messages, and a key that all blocks hold reaches its part a bounded number of ti
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,14 @@ def count_keys(keys: np.ndarray, counts: np.ndarray | None = None, combine: np.u
     return keys[at], sums.astype(np.uint64)
 
 
+def shorten(keys: np.ndarray, unused: int) -> np.ndarray:
+    """``keys`` without their last bits, which take room in questions; for counts that may be too high now and then.
+
+    ``Blocks.short`` keeps as many as it takes for less than one in a hundred distinct keys to share its short form by accident.
+    """
+    return keys >> np.uint64(unused) << np.uint64(unused)
+
+
 Ask = Callable[..., tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -132,6 +141,7 @@ class Blocks:
         size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
         blocks = 1 + size // block_bytes
         self.routes, self.steps = Routes(blocks, 1 + size // part_bytes, fan), 0
+        self.short = partial(shorten, unused=max(0, 64 - (size.bit_length() + 13) // 8 * 8))
         block = F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int")
         self.docs = docs.select(block.alias("block"), "*").repartition("block")
 

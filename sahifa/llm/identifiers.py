@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from sahifa.llm.joins import join_frequent
 from sahifa.sources.tables import read_table
 from sahifa.sources.workspace import materialize
 
@@ -22,7 +23,6 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 TRUSTED = 0.8  # the least share of one kind in a pattern, with two more strings counted against it
 REACH = 60  # characters on either side that patterns heed
-SPLITS = 16  # parts of a frequent pattern or string in joins
 
 # Quantifiers are possessive and matches start where a run starts, so the time grows with the text alone.
 STRICT = {
@@ -95,18 +95,11 @@ def _context(words: Column, last: bool, n: int) -> Column:
     return F.nullif(F.array_join(chosen, " "), F.lit(""))
 
 
-def _join_frequent(rows: DataFrame, other: DataFrame, key: str, spread: str, how: str) -> DataFrame:
-    """Join on ``key``; rows of a frequent key are dealt to several tasks by ``spread``."""
-    left = rows.withColumn("part", F.pmod(F.xxhash64(spread), F.lit(SPLITS)).cast("int"))
-    right = other.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
-    return left.join(right, [key, "part"], how).drop("part")
-
-
 def _trusted(graph: DataFrame, scores: DataFrame | None) -> DataFrame:
     """``pattern`` and, for each kind that it is trusted to mark, its confidence in a column of that name."""
     known = [F.when(F.col("seed") == k, 1.0) for k in KINDS]
     if scores is not None:
-        graph = _join_frequent(graph, scores, "string", "pattern", "left")
+        graph = join_frequent(graph, scores, "string", "pattern", "left")
         known = [F.coalesce(x, F.when(F.col("seed").isNull(), F.col(f"score_{k}"))) for k, x in zip(KINDS, known)]
     counted = graph.groupBy("pattern").agg(F.count("string").alias("n"), *[F.sum(x).alias(k) for k, x in zip(KINDS, known)])
     sure = counted.select("pattern", *[F.when(F.col(k) / (F.col("n") + 2) >= TRUSTED, F.col(k) / (F.col("n") + 2)).alias(k) for k in KINDS])
@@ -127,7 +120,7 @@ def learn_patterns(graph: DataFrame) -> DataFrame | None:
             return None
         if turn < ROUNDS - 1:
             doubtful = graph.where("seed is null")
-            scores = materialize(_join_frequent(doubtful, patterns, "pattern", "string", "inner").groupBy("string").agg(*_believed(patterns)), "believed_strings")
+            scores = materialize(join_frequent(doubtful, patterns, "pattern", "string", "inner").groupBy("string").agg(*_believed(patterns)), "believed_strings")
     return patterns
 
 
@@ -164,7 +157,7 @@ def find_identifiers(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         return marks.select("doc_id", "sure", F.col("sure").alias("spans"))
     free = ~F.exists("sure", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     doubtful = edges.where(F.col("seed").isNull() & free & reduce(Column.__or__, [F.col(f"may_{k}") for k in KINDS])).drop("sure")
-    found = _join_frequent(doubtful, trusted, "pattern", "string", "inner").groupBy("row", "start", "end").agg(*_believed(trusted))
+    found = join_frequent(doubtful, trusted, "pattern", "string", "inner").groupBy("row", "start", "end").agg(*_believed(trusted))
     best = F.array_max(F.array(*[F.struct(F.col(f"score_{k}").alias("score"), F.lit(-p).alias("place")) for p, k in enumerate(KINDS)]))
     added = found.withColumn("best", best).where("best.score > 0").groupBy("row").agg(
         F.collect_list(F.struct("start", (-F.col("best.place")).alias("place"), "end")).alias("added"))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sahifa.llm.blocks import Blocks, count_keys, pack_sorted, unpack_sorted
+from sahifa.llm.joins import join_frequent, without_rows
 from sahifa.llm.words import find_words, mix, shingles
 from sahifa.operators.components import connected_components
 from sahifa.sources.tables import read_table
@@ -69,6 +70,7 @@ def _prefixes(found: np.ndarray, frequency: np.ndarray, percent: int) -> list[np
 def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Each text's set size and set name; for one text of each set, what it takes to find and verify partners."""
     blocks = Blocks(docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")))
+    short = blocks.short
 
     def rows(table: pa.Table) -> np.ndarray:
         return np.array(table["row"].to_pylist(), np.int64).view(np.uint64)
@@ -80,10 +82,10 @@ def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def ask_frequency(table: pa.Table, lowest: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         sets = Sets(table, n)
         if lowest is None:
-            return count_keys(sets.shingles)
+            return count_keys(short(sets.shingles))
         chosen = np.zeros(len(table), bool)
         chosen[_first_of_each_set(sets, rows(table), lowest)] = True
-        return count_keys(sets.shingles[chosen[sets.owner]])
+        return count_keys(short(sets.shingles[chosen[sets.owner]]))
 
     def describe(table: pa.Table, lowest: np.ndarray | None = None, frequency: np.ndarray | None = None) -> pa.Table:
         sets = Sets(table, n)
@@ -92,10 +94,10 @@ def shingle_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         if frequency is not None:
             chosen = np.zeros(len(table), bool)
             chosen[_first_of_each_set(sets, rows(table), lowest)] = True
-            asked = count_keys(sets.shingles[chosen[sets.owner]])[0]
+            asked = count_keys(short(sets.shingles[chosen[sets.owner]]))[0]
             for i in np.flatnonzero(chosen):
                 mine = sets.shingles[sets.first[i]:sets.first[i + 1]]
-                counts = frequency[np.searchsorted(asked, mine)]
+                counts = frequency[np.searchsorted(asked, short(mine))]  # too high a count costs a comparison, no more
                 if found := _prefixes(mine, counts, percent):
                     prefixes[i] = [x.view(np.int64).tolist() for x in found]
                     shared[i] = pack_sorted(mine[counts > 1])
@@ -182,12 +184,12 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Texts without words all stay, but for repeated rows; of those, one stays.
     """
     groups = materialize(link_similar(docs, doc_id, text), "similar_texts")
-    counted = groups.groupBy("component", "doc_id", "row").agg(F.count("n_shingles").alias("copies"))
-    chosen = counted.where("component is not null").groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "copies")).alias("first"))
-    kept = materialize(chosen.select("first.row", "first.copies").unionByName(counted.where("component is null").select("row", "copies")), "kept_texts")
-    row = F.xxhash64(F.col(doc_id), F.col(text))
-    left = docs.join(kept, row == kept["row"], "left_semi")
-    return left if kept.where("copies > 1").isEmpty() else left.dropDuplicates([doc_id, text])
+    counted = materialize(groups.groupBy("component", "doc_id", "row").agg(F.count("n_shingles").alias("copies")), "similar_rows")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    chosen = counted.where("component is not null").groupBy("component").agg(first, F.count("row").alias("n")).where("n > 1")
+    gone = join_frequent(counted, chosen.select("component", F.col("first.row").alias("kept")), "component", "row", "inner").where("row != kept").select("row")
+    left = without_rows(docs, F.xxhash64(F.col(doc_id), F.col(text)), materialize(gone, "similar_copies"))
+    return left if counted.where("copies > 1").isEmpty() else left.dropDuplicates([doc_id, text])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
