@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sahifa.functions.binary import avro_record, frame, lower_hex
+from sahifa.functions.json import whole_json
 from sahifa.functions.records import record_break_reason
 from sahifa.operators import clean as C
 from sahifa.operators import enrich as E
@@ -23,9 +24,9 @@ from sahifa.schemas import (
 )
 from sahifa.sources import topics as TP
 from sahifa.sources import warehouse as WH
-from sahifa.sources.tables import read_table, read_table_stream
-from sahifa.sources.workspace import join, new_workspace
-from sahifa.streaming.batches import BatchWriter
+from sahifa.sources.ledger import Ledger
+from sahifa.sources.tables import read_table
+from sahifa.sources.workspace import join, materialize, new_workspace
 
 # ------------------------------------------------------------------ topics
 
@@ -35,26 +36,34 @@ def topic_scan(spark: SparkSession, folder: str) -> DataFrame:
     return topic_messages(spark, folder, RAW_TOPIC)
 
 
-def topic_consume(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages of the raw topic not yet consumed, read by a checkpointed stream.
+def topic_consume(spark: SparkSession, folder: str, consumer: str = "all", positions: str | None = None) -> DataFrame:
+    """Messages of the raw topic that ``consumer`` has not had yet.
 
-    A fresh consumer starts at the earliest offset; its progress is recorded
-    only after each batch is written, so a rerun consumes nothing twice.
+    Positions of named consumers are kept in the folder ``positions``.  A new consumer starts at
+    the earliest offset, and without ``positions`` every call is by a new one.  The position moves
+    on only after the messages are written, so a run that fails takes them again.
     """
-    out = new_workspace(spark, "topic_consume")
-    stream = read_table_stream(spark, folder, "topic_messages").where(F.col("topic") == RAW_TOPIC)
-    query = (stream.writeStream.foreachBatch(BatchWriter(out, lambda b, _: {"consumed": b}))
-             .option("checkpointLocation", join(out, "_checkpoint")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(join(out, "consumed")).drop("batch_id")
+    ledger = Ledger(spark, join(positions or new_workspace(spark, "consumers"), consumer))
+    messages = topic_messages(spark, folder, RAW_TOPIC)
+    claim = ledger.claim(messages)
+    if claim is None:
+        return messages.limit(0)
+    taken = materialize(claim.messages, "consumed")
+    ledger.finish(claim)
+    return taken
 
 
-def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingested raw rows checked against the raw schema, encoded, framed and wrapped as
-    keyless messages for the raw topic."""
+def topic_publish(spark: SparkSession, folder: str, topics: str | None = None) -> DataFrame:
+    """Append the ingested raw rows to the raw topic under ``topics``, and return that topic.
+
+    Rows are checked against the raw schema, encoded, framed and sent without keys.  Publishing
+    the same rows again appends nothing.
+    """
+    topics = topics or new_workspace(spark, "topics")
     rows = raw_rows(spark, folder).withColumn("reject_reason", record_break_reason(RAW_FIELDS))
     framed = W.encode_records(rows.where(F.col("reject_reason").isNull()), RAW_SCHEMA_ID)
-    return TP.as_messages(framed, RAW_TOPIC, 0)
+    TP.publish_once(spark, topics, RAW_TOPIC, materialize(framed, "framed_records"))
+    return TP.read_topic(spark, topics, RAW_TOPIC)
 
 
 def topic_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +211,7 @@ def prompt_truncate(spark: SparkSession, folder: str) -> DataFrame:
 def tool_call_select(spark: SparkSession, folder: str) -> DataFrame:
     """Per processed message with a usable reply: the first call of the wanted tool."""
     replies = E.latest_usable_reply(read_table(spark, folder, "model_replies"))
-    calls = F.try_variant_get(F.try_parse_json("reply"), "$.tool_calls", "array<variant>")
+    calls = F.try_variant_get(whole_json(F.col("reply")), "$.tool_calls", "array<variant>")
     first = F.get(F.filter(calls, lambda c: F.try_variant_get(c, "$.tool_name", "string") == E.TOOL_NAME), 0)
     articles = processed_articles(spark, folder).select(*MESSAGE_KEY)
     return articles.join(replies, MESSAGE_KEY).select(

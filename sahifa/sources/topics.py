@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sahifa.schemas import TOPIC_MESSAGE_STRUCT
-from sahifa.sources.workspace import join, path_exists, write_once
+from sahifa.sources.workspace import is_published, join, last_number, path_exists, write_once
 
 OFFSET_BITS = 33
 
@@ -35,9 +35,29 @@ def topic_path(root: str, topic: str) -> str:
     return join(root, topic)
 
 
-def append_topic(spark: SparkSession, root: str, topic: str, framed: DataFrame, batch_id: int) -> None:
-    """Append one batch of framed records; a batch already committed is not written twice."""
-    write_once(as_messages(framed, topic, batch_id).drop("topic"), join(topic_path(root, topic), f"batch_id={batch_id}"))
+def append_topic(spark: SparkSession, root: str, topic: str, framed: DataFrame, batch_id: int) -> bool:
+    """Append one batch of framed records; a batch already committed is not written twice.  True if written."""
+    return write_once(as_messages(framed, topic, batch_id).drop("topic"), join(topic_path(root, topic), f"batch_id={batch_id}"))
+
+
+def publish_once(spark: SparkSession, root: str, topic: str, framed: DataFrame) -> bool:
+    """Append framed records (``value``) as one batch, unless this topic has a batch of the same records; True if appended.
+
+    The records themselves identify a batch: their number and two checksums that don't depend on
+    their order.  So a producer that repeats a run, after a failure or by mistake, appends nothing
+    twice.  A batch that differs in any record is another one.
+    """
+    mixed = F.xxhash64("value")
+    count, sums, bits = framed.agg(F.count(F.lit(1)), F.sum(F.shiftrightunsigned(mixed, 24)), F.bit_xor(mixed)).first()
+    claims = join(root, "_published", topic)
+    claim = join(claims, f"batch={count}-{sums or 0}-{(bits or 0) & 0xFFFFFFFFFFFFFFFF:x}")
+    if not is_published(spark, claim):
+        written = last_number(spark, topic_path(root, topic), "batch_id")
+        claimed = spark.read.schema("number int").parquet(claims).agg(F.max("number")).first()[0] if path_exists(spark, claims) else None
+        number = 1 + max(-1 if n is None else n for n in (written, claimed))  # a claimed batch may still be unwritten
+        write_once(spark.range(1).select(F.lit(number).alias("number")), claim)
+    batch_id = spark.read.schema("number int").parquet(claim).first()[0]
+    return append_topic(spark, root, topic, framed, batch_id)
 
 
 def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:

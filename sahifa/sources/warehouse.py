@@ -3,27 +3,51 @@
 The table is a folder of Parquet partitions, one per load batch
 (``<table>/batch_id=<n>/``).  A batch appears in one step when its whole write
 has succeeded, so a load replayed after a failure adds nothing.
-Columns a record gains are simply present in newer files; readers merge the
-schemas and older rows read null.  A column whose type changes is refused
-before anything is written.
+Columns a record gains are simply present in newer files, and older rows read
+null.  A log of schemas beside the batches (``<table>/_schemas/version=<n>/``)
+gains an entry when a load brings new columns, so neither loads nor readers
+open the files of earlier batches to learn the schema.  A column whose type
+changes is refused before anything is written.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from sahifa.sources.workspace import is_published, join, path_exists, write_once
+from sahifa.sources.workspace import is_published, join, last_number, path_exists, write_once
 
 BATCH_COLUMN = "batch_id"
+SCHEMA_LOG = "_schemas"  # readers skip folders whose names start with an underscore
 
 
 def read_warehouse(spark: SparkSession, table: str) -> DataFrame:
-    """The whole table; schemas of all batches are merged and the batch id is a long."""
-    df = spark.read.option("mergeSchema", "true").parquet(table)
+    """The whole table with the columns of all batches; the batch id is a long."""
+    schema = logged_schema(spark, table)
+    reader = spark.read.option("mergeSchema", "true") if schema is None else spark.read.schema(schema)
+    df = reader.parquet(table)
     return df.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
 
 
+def logged_schema(spark: SparkSession, table: str) -> T.StructType | None:
+    """The newest schema in the table's log; None for a table without one."""
+    log = join(table, SCHEMA_LOG)
+    version = last_number(spark, log, "version")
+    if version is None:
+        return None
+    return T.StructType.fromJson(json.loads(spark.read.schema("schema string").parquet(join(log, f"version={version}")).first()[0]))
+
+
+def _log_schema(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Add ``schema`` to the log unless it is the newest entry."""
+    if logged_schema(spark, table) != schema:
+        version = last_number(spark, join(table, SCHEMA_LOG), "version")
+        entry = spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1)
+        write_once(entry, join(table, SCHEMA_LOG, f"version={0 if version is None else version + 1}"))
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return path_exists(spark, table)
 
@@ -32,15 +56,17 @@ def check_compatible(existing: T.StructType, incoming: T.StructType) -> None:
     """Raise if a column present in both schemas has a different type."""
     have = {f.name: f.dataType for f in existing.fields}
     for f in incoming.fields:
-        if f.name in have and have[f.name] != f.dataType:
+        if f.name in have and have[f.name].simpleString() != f.dataType.simpleString():
             raise ValueError(f"column {f.name!r} is {have[f.name].simpleString()} in the table "
                              f"but {f.dataType.simpleString()} in the load")
 
 
 def committed_schema(spark: SparkSession, table: str) -> T.StructType | None:
-    """Merged schema of the committed batches, or None when nothing is committed yet."""
+    """Schema of the table, or None when nothing was loaded yet."""
     if not table_exists(spark, table):
         return None
+    if (logged := logged_schema(spark, table)) is not None:
+        return logged
     try:
         return read_warehouse(spark, table).schema
     except AnalysisException:
@@ -48,10 +74,8 @@ def committed_schema(spark: SparkSession, table: str) -> T.StructType | None:
 
 
 def next_batch_id(spark: SparkSession, table: str) -> int:
-    if committed_schema(spark, table) is None:
-        return 0
-    top = read_warehouse(spark, table).agg(F.max(BATCH_COLUMN)).first()[0]
-    return 0 if top is None else int(top) + 1
+    newest = last_number(spark, table, BATCH_COLUMN)
+    return 0 if newest is None else newest + 1
 
 
 def batch_path(table: str, batch_id: int) -> str:
@@ -79,5 +103,8 @@ def load_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int |
         return batch_id
     stamped = rows.drop(BATCH_COLUMN).withColumn(
         "loaded_at", loaded_at if loaded_at is not None else F.current_timestamp())
+    known = [] if existing is None else [f for f in existing.fields if f.name != BATCH_COLUMN]
+    gained = [T.StructField(f.name, f.dataType) for f in stamped.schema.fields if f.name not in {k.name for k in known}]
+    _log_schema(spark, table, T.StructType([*known, *gained, T.StructField(BATCH_COLUMN, T.LongType())]))
     write_once(stamped, batch_path(table, batch_id))
     return batch_id

@@ -27,8 +27,9 @@ def test_an_attempt_that_died_is_not_read(spark, scratch):
 def test_a_replayed_warehouse_load_adds_nothing(spark, sf0001, scratch):
     table = join(scratch, "store")
     landed = spark.read.parquet(os.path.join(sf0001, "article_store.parquet")).count()
+    messages = spark.read.parquet(os.path.join(sf0001, "topic_messages.parquet")).where(F.col("topic").isin(*loads.LOADED_TOPICS))
     first = loads.warehouse_load(spark, sf0001, table).count()
-    assert loads.warehouse_load(spark, sf0001, table).count() == first == landed + loads.records_for_load(spark, sf0001).count()
+    assert loads.warehouse_load(spark, sf0001, table).count() == first == landed + loads.as_records(messages).count()
 
 
 def test_stages_in_one_folder_keep_their_rejects(spark, sf0001, scratch):
