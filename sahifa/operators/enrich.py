@@ -8,8 +8,8 @@ Two backends fill the same three columns:
   field, so a bad reply quarantines only its own article.
 * **Dictionary.**  Article text is cut to the model's input size, lower-cased
   and tokenized; every token n-gram is looked up in the expanded lexicon with
-  a broadcast hash join (the lexicon's size is checked first), and hits are
-  folded per article with one grouped aggregation.
+  a hash join, broadcast if the lexicon is small enough, and hits are folded
+  per article with one grouped aggregation.
 """
 
 from __future__ import annotations
@@ -91,15 +91,19 @@ def attach_replies(articles: DataFrame, replies: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- dictionary
 
-DEFAULT_MAX_BROADCAST_TERMS = 2_000_000
-
-
 def _with_label_numbers(lexicon: DataFrame) -> DataFrame:
-    """``lexicon`` where a topic keyword without a number has the smallest that its label text has elsewhere."""
-    numbers = (lexicon.where((F.col("kind") == "topic") & F.col("label").isNotNull())
-               .groupBy("label").agg(F.min("label_no").alias("_known_no")))
-    number = F.when(F.col("kind") == "topic", F.coalesce("label_no", "_known_no")).otherwise(F.col("label_no"))
-    return lexicon.join(numbers, "label", "left").withColumn("label_no", number).drop("_known_no")
+    """``lexicon`` with one number and text for the label of every topic keyword, where other keywords tell them.
+
+    A keyword without a number takes the smallest that its label text has elsewhere; one without a
+    text takes that of its number.
+    """
+    topics = lexicon.where((F.col("kind") == "topic") & F.col("label").isNotNull())
+    numbers = topics.groupBy("label").agg(F.min("label_no").alias("_known_no"))
+    texts = topics.where("label_no is not null").groupBy(F.col("label_no").alias("_no")).agg(F.min("label").alias("_text"))
+    topic = F.col("kind") == "topic"
+    numbered = lexicon.join(numbers, "label", "left").withColumn("label_no", F.when(topic, F.coalesce("label_no", "_known_no")).otherwise(F.col("label_no")))
+    named = numbered.join(texts, F.col("label_no") == F.col("_no"), "left")
+    return named.withColumn("label", F.when(topic, F.coalesce("_text", "label")).otherwise(F.col("label"))).drop("_known_no", "_no", "_text")
 
 
 def dictionary_keys(lexicon: DataFrame, kinds: Sequence[str] = ("topic", "place", "entity"),
@@ -134,18 +138,15 @@ def model_input_text(content: Column, max_chars: int = PROMPT_MAX_CHARS) -> Colu
 
 
 def dictionary_hits(articles: DataFrame, key: Sequence[str], lexicon: DataFrame, text_col: str = "content",
-                    max_chars: int = PROMPT_MAX_CHARS,
-                    max_broadcast_terms: int = DEFAULT_MAX_BROADCAST_TERMS) -> DataFrame:
+                    max_chars: int = PROMPT_MAX_CHARS) -> DataFrame:
     """Every (article, token position, term) where the term matches the text.
 
     Tokens are exploded with their positions and joined to the terms' first
     tokens; the few candidates then compare their following tokens with the
-    rest of the term.  The lookup is broadcast when its row count is within
-    ``max_broadcast_terms`` and joined by shuffle otherwise.
+    rest of the term.  The expanded terms are written once, so Spark knows their size
+    and broadcasts them if they are small enough.
     """
-    keys = dictionary_keys(lexicon)
-    n_keys = keys.count()
-    lookup = F.broadcast(keys) if n_keys <= max_broadcast_terms else keys
+    lookup = materialize_table(dictionary_keys(lexicon), "lexicon_keys")
     toks = articles.select(*key, tokens(model_input_text(F.col(text_col), max_chars)).alias("_toks"))
     positions = toks.select(*key, "_toks", F.posexplode("_toks").alias("gram_pos", "first"))
     candidates = positions.join(lookup, "first")
@@ -155,15 +156,14 @@ def dictionary_hits(articles: DataFrame, key: Sequence[str], lexicon: DataFrame,
 
 
 def dictionary_tags(articles: DataFrame, key: Sequence[str], lexicon: DataFrame, text_col: str = "content",
-                    max_chars: int = PROMPT_MAX_CHARS,
-                    max_broadcast_terms: int = DEFAULT_MAX_BROADCAST_TERMS) -> DataFrame:
+                    max_chars: int = PROMPT_MAX_CHARS) -> DataFrame:
     """Per article key: ``label_no``, ``topic``, ``hits``, ``geolocations``, ``entities``.
 
     Only articles with at least one hit appear; callers left-join on ``key``.
     Hits are few per article (bounded by the 6,000-character input), so they are
     collected per article in one grouped aggregation.
     """
-    hits = dictionary_hits(articles, key, lexicon, text_col, max_chars, max_broadcast_terms)
+    hits = dictionary_hits(articles, key, lexicon, text_col, max_chars)
     per_article = hits.groupBy(*key).agg(
         F.collect_list(F.struct("gram_pos", "gram_len", "norm", "kind", "label_no", "label")).alias("hits"))
 

@@ -122,3 +122,11 @@ def test_dictionary_join_is_broadcast(spark):
     arts = spark.createDataFrame([(1, "الرباط")], "id int, content string")
     plan = E.dictionary_tags(arts, ["id"], lex)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_keywords_share_the_number_and_text_of_their_label(spark):
+    lexicon = spark.createDataFrame([(1, "topic", "ball", 7, "sport"), (2, "topic", "goal", 7, None), (3, "topic", "team", None, "sport"), (4, "topic", "lost", None, "unknown")],
+                                    "term_id long, kind string, term string, label_no int, label string")
+    articles = spark.createDataFrame([(k, x) for k, x in enumerate(["a ball", "a goal", "a team", "a lost one"])], "id long, content string")
+    found = {r.id: (r.label_no, r.topic) for r in E.attach_dictionary_tags(articles, ["id"], lexicon).collect()}
+    assert found == {0: (7, "sport"), 1: (7, "sport"), 2: (7, "sport"), 3: (None, "")}
