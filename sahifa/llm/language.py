@@ -7,12 +7,12 @@ fitted on texts that training doesn't see, turns scores into honest probabilitie
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sahifa.llm.words import by_size
@@ -23,7 +23,7 @@ BITS = 16
 LONGEST = 3
 PASSES = 3
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _features(text: str) -> np.ndarray:

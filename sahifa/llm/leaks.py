@@ -53,7 +53,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     known = known.withColumn("size_class", F.floor(F.log2("n_item")).cast("int"))
     largest = F.pow(F.lit(2), F.col("size_class") + 1) - 1
     sketch = (F.floor(largest * (100 - percent) / 100) + 1).cast("int")
-    known = materialize(known.select("item_id", F.hash("item_id", "hashes").alias("item"), "n_item", "size_class", sketch.alias("sketch"), F.posexplode("hashes").alias("place", "hash")), "item_shingles")
+    known = materialize(known.select("item_id", F.xxhash64("item_id", "hashes").alias("item"), "n_item", "size_class", sketch.alias("sketch"), F.posexplode("hashes").alias("place", "hash")), "item_shingles")
     hashes = known.select("hash").distinct()
     if known.count() <= MOST_BROADCAST:
         hashes = F.broadcast(hashes)
@@ -61,7 +61,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
                         F.explode_outer(_shingles(F.col(text), n, *sorted(short))).alias("hash"))
     shared = materialize(texts.join(hashes, "hash").distinct(), "shared_shingles")
     candidates = shared.join(known.where("place < sketch"), "hash").select("doc_id", "row", "item_id", "item", "n_item").distinct()
-    verified = (candidates.join(known.select("item", "hash"), "item").join(shared.select("row", "hash"), ["row", "hash"])
+    verified = (candidates.join(known.select("item", F.col("item_id").alias("same_id"), "hash"), "item").where(F.col("item_id").eqNullSafe(F.col("same_id"))).drop("same_id").join(shared.select("row", "hash"), ["row", "hash"])
                 .groupBy("doc_id", "row", "item_id", "item", "n_item").agg(F.countDistinct("hash").alias("n_shared")))
     return verified.where(F.col("n_shared") * 100 >= F.col("n_item") * percent).select("doc_id", "item_id", "n_shared", F.col("n_item").cast("long").alias("n_item"), "row")
 

@@ -1,14 +1,16 @@
 """Removal of boilerplate lines, which are those that many sites share.
 
 A HyperLogLog sketch for each line hash estimates its number of distinct sites; sketches merge
-while Spark aggregates, so a line of a third of all texts costs no more than another.  Only lines
-with an estimate near the threshold get an exact count.
+while Spark aggregates, so a line of a third of all texts costs no more than another.  A second
+sketch counts distinct texts, as a page that many sites copy isn't boilerplate.  Only lines with an
+estimate near the threshold get exact counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from sahifa.llm.joins import join_frequent
 from sahifa.sources.tables import read_table
 from sahifa.sources.workspace import materialize
 
@@ -21,35 +23,27 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _one_site_each(lines: DataFrame) -> DataFrame:
-    """``line, site`` with one site for each distinct text, however many sites carry copies of it.
-
-    The text's hash decides among the sites, so that one that copies many others doesn't stand
-    for all of their texts.
-    """
-    mixed = F.min(F.xxhash64("site").bitwiseXOR(F.col("body"))).alias("mixed")
-    return lines.where("site is not null").groupBy("body", "line").agg(mixed).select("line", F.col("mixed").bitwiseXOR(F.col("body")).alias("site"))
-
-
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines in ``lines`` that at least ``min_sites`` distinct sites have in texts of their own.
+    """Hashes of the lines in ``lines`` that at least ``min_sites`` distinct sites have, in as many distinct texts.
 
     ``lines`` has ``body`` (a hash of the whole text), ``line`` (a hash) and ``site``.
     """
-    lines = materialize(_one_site_each(lines), "lines_of_texts")
-    sketches = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-    likely = materialize(sketches.where(F.col("sites") >= min_sites * (1 - BAND)), "line_spread")
-    sure = likely.where(F.col("sites") > min_sites * (1 + BAND)).select("line")
-    near = likely.where(F.col("sites") <= min_sites * (1 + BAND)).select("line")
-    exact = lines.join(near, "line").groupBy("line").agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites)
+    lines = materialize(lines.where("site is not null").select("line", "site", "body"), "lines_of_texts")
+    estimate = lambda of: F.hll_sketch_estimate(F.hll_sketch_agg(of, F.lit(SKETCH_BITS)))
+    spread = lines.groupBy("line").agg(F.least(estimate("site"), estimate("body")).alias("spread"))
+    likely = materialize(spread.where(F.col("spread") >= min_sites * (1 - BAND)), "line_spread")
+    sure = likely.where(F.col("spread") > min_sites * (1 + BAND)).select("line")
+    near = likely.where(F.col("spread") <= min_sites * (1 + BAND)).select("line")
+    counted = join_frequent(lines, near, "line", "body", "inner").groupBy("line").agg(F.countDistinct("site").alias("sites"), F.countDistinct("body").alias("texts"))
+    exact = counted.where((F.col("sites") >= min_sites) & (F.col("texts") >= min_sites))
     return materialize(sure.unionByName(exact.select("line")), "widespread_lines")
 
 
 def remove_widespread_lines(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with ``text`` freed of lines that at least ``min_sites`` distinct sites have.
 
-    Lines end at U+000A and are compared without spaces at their ends; blank lines stay.  Equal
-    texts count as one site, so that a copied page doesn't make its own lines look widespread.
+    Lines end at U+000A and are compared without spaces at their ends; blank lines stay.  A line
+    must also occur in as many distinct texts, so a page that many sites copy keeps its own lines.
     Null sites don't count; null texts stay null.  ``n_lines`` and ``n_removed`` follow as new
     columns (or replace old ones); no row is dropped.
     """
@@ -57,7 +51,7 @@ def remove_widespread_lines(docs: DataFrame, text: str = "text", site: str = "so
     body = F.col(text).cast("string")
     rows = docs.select(F.struct(*columns).alias("doc"), F.xxhash64(*columns).alias("row"), body.alias("body"), F.col(site).cast("string").alias("site"))
     lines = rows.select("row", "site", F.xxhash64("body").alias("body"), F.explode_outer(F.split("body", "\n")).alias("line")).where(F.trim("line") != "").select("row", "site", "body", _line_hash(F.col("line")).alias("line"))
-    found = lines.join(widespread_lines(lines.select("body", "line", "site"), min_sites), "line").groupBy("row").agg(F.collect_set("line").alias("found"))
+    found = join_frequent(lines, widespread_lines(lines.select("body", "line", "site"), min_sites), "line", "row", "inner").groupBy("row").agg(F.collect_set("line").alias("found"))
     parts = F.split("body", "\n")
     kept = F.when(F.col("found").isNull(), parts).otherwise(
         F.filter(parts, lambda x: (F.trim(x) == "") | ~F.array_contains("found", _line_hash(x))))

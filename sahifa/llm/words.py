@@ -6,6 +6,7 @@ byte buffer of a whole Arrow array, so a task spends no Python step on a single
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
+LONG = 512  # bytes; of words from about 1,000 on, some pairs have equal sums of powers under any base
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -116,6 +118,8 @@ def find_words(texts: pa.Array | pa.ChunkedArray, fold_case: bool = True, bare:
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(values[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for k in np.flatnonzero(ends - starts >= LONG).tolist():
+        hashes[k] = int.from_bytes(hashlib.blake2b(values[data[starts[k]:ends[k]]].tobytes(), digest_size=8).digest())
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 

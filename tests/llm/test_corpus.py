@@ -116,6 +116,23 @@ def test_copies_keep_their_own_lines(spark):
     assert {(r.doc_id, r.text, r.n_removed) for r in found} == {(k, x.split("\n")[1], 1) for k, x, _ in rows}
 
 
+def test_lines_of_many_texts_on_the_same_sites_go(spark):
+    rows = [(12 * k + j, f"Accept all cookies\ntext {k}", f"s{j}") for k in range(12) for j in range(12)]
+    found = lines.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == 144 and all(r.text == f"text {r.doc_id // 12}" for r in found)
+
+
+def test_long_words_that_differ_are_told_apart(spark):
+    # Both words are made up so that any sum of powers modulo 2**64 makes them equal.
+    twin = "a"
+    for _ in range(11):
+        twin += twin.translate(str.maketrans("ab", "ba"))
+    other = twin.translate(str.maketrans("ab", "ba"))
+    rows = [(k, " ".join([*words(20, 11), long, *words(19, 12)])) for k, long in enumerate([twin, other])]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.n_words, r.n_removed) for r in found} == {(40, 0)}
+
+
 def test_encoding_matches_the_tokenizers_library(docs, rows):
     from tokenizers import Tokenizer
 
@@ -186,10 +203,10 @@ def test_languages_of_held_out_texts(spark):
     parts = {"aa": ["ka", "ki", "ku"], "bb": ["lö", "mo", "ne"]}
     rng = random.Random(4)
     rows = [(k, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(12)), lang) for k in range(200) for lang in parts]
-    table = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 ?", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 ?", None), (902, "½ ²", None)], "doc_id long, text string, lang string")
     found = language.identify(table, language.learn(table, F.col("doc_id") < 100)).collect()
     assert all(r.lang_pred == r.lang for r in found if r.doc_id < 900)
-    assert [r.lang_pred for r in found if r.doc_id >= 900] == ["und", "und"]
+    assert [r.lang_pred for r in found if r.doc_id >= 900] == ["und"] * 3
 
 
 def test_languages_are_learned_from_each_text_once(spark, monkeypatch):
