@@ -23,6 +23,11 @@ def as_records(messages: DataFrame) -> DataFrame:
         F.col("article_topic").alias("topic"), "geolocations", "entities")
 
 
+def records_for_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid records of all messages on the loaded topics, as warehouse columns."""
+    return as_records(topic_messages(spark, folder).where(F.col("topic").isin(*LOADED_TOPICS)))
+
+
 def load_new_messages(messages: DataFrame, table: str, landed: DataFrame | None = None) -> int | None:
     """Append the records of messages that ``table`` doesn't have yet, as one batch; its id, or None without new messages.
 
