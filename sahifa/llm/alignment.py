@@ -4,7 +4,7 @@ A byte-level BPE vocabulary (A) and a SentencePiece model (B) cut the same bytes
 both libraries report are coarse cuts: a token that holds part of a character reports the whole
 one.  The bytes of such tokens refine the cuts.  Where tokens of both end, a group ends.
 
-Neither tokenizer joins text across a single space between words, so every distinct word of a few
+Neither tokenizer joins text across a single space between words, so every distinct word of some
 megabytes is encoded once.  Corpus-wide counts of linked ids then travel as packed arrays.
 """
 
@@ -27,7 +27,7 @@ from sahifa.llm.words import by_size
 from sahifa.sources.tables import read_table
 from sahifa.sources.workspace import materialize
 
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 12 << 20
 CHUNK = 4000  # words that are encoded in one call
 PART_LINKS = 4_000_000  # distinct links, summed over slabs, for each part of the key range
 EDGES = regex.compile(r"(?<=\S)(?= \S)")
@@ -60,8 +60,11 @@ class Aligner:
         self.a.no_padding()
         letters = _letters()
         special = {i for i, x in self.a.get_added_tokens_decoder().items() if x.special}
-        self.bytes_a = {i: x.encode() if i in special else bytes(letters[c] for c in x) for x, i in self.a.get_vocab().items()}
+        bytes_a = {i: x.encode() if i in special else bytes(letters[c] for c in x) for x, i in self.a.get_vocab().items()}
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.vocab_size())]
+        self.widths_a = np.zeros(1 + max(bytes_a), np.int64)
+        self.widths_a[list(bytes_a)] = [len(x) for x in bytes_a.values()]
+        self.names = [str(i) for i in range(max(len(self.widths_a), len(pieces)))]
         self.bytes_b = {i: bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in pieces}
 
     def cut(self, words: list[str]) -> list[tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -72,15 +75,15 @@ class Aligner:
         text = "".join([" " + w for w in words])
         data = text.encode()
         a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="proto").pieces
-        ids_a, ids_b = a.ids, [x.id for x in b]
-        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if b"".join(parts_a) != data or b"".join(parts_b) != data:
+        ids_a, ids_b = np.array(a.ids), [x.id for x in b]
+        widths_a, parts_b = self.widths_a[ids_a], [self.bytes_b[i] for i in ids_b]
+        if widths_a.sum() != len(data) or b"".join(parts_b) != data:  # A has a token for every byte and changes none
             half = len(words) // 2
             return self.cut(words[:half]) + self.cut(words[half:]) if half else []
         starts = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))  # of characters
-        ends_a = refine(starts[[end for _, end in a.offsets]], np.array([len(x) for x in parts_a]))
+        ends_a = refine(starts[[end for _, end in a.offsets]], widths_a)
         ends_b = refine(np.array([x.end for x in b]) + 1, np.array([len(x) for x in parts_b]))
-        return [(words, np.array(ids_a), ends_a, np.array(ids_b), ends_b)]
+        return [(words, ids_a, ends_a, np.array(ids_b), ends_b)]
 
 
 class Slab:
@@ -88,6 +91,7 @@ class Slab:
 
     def __init__(self, aligner: Aligner, texts: list[str | None]):
         self.index: dict[str, int] = {}
+        self.names = aligner.names
         number = lambda words: [self.index.setdefault(w, len(self.index)) for w in words]
         uses = [np.array(number(words_of(x)) if x else [], np.int64) for x in texts]
         alone = [w for w in self.index if w[-1:].isspace()]  # would meet the next word's space
@@ -114,7 +118,7 @@ class Slab:
 
     def _describe(self, at: np.ndarray, last: np.ndarray, ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: np.ndarray) -> None:
         """Write out the groups of each word; ``ends_a`` and ``ends_b`` say where groups end among the tokens."""
-        a, b = [str(i) for i in ids_a.tolist()], [str(i) for i in ids_b.tolist()]
+        a, b = [self.names[i] for i in ids_a.tolist()], [self.names[i] for i in ids_b.tolist()]
         cuts_a, cuts_b = [0, *ends_a.tolist()], [0, *ends_b.tolist()]
         groups = [",".join(a[i:j]) + "|" + ",".join(b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
         start = 0
