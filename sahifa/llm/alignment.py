@@ -27,7 +27,7 @@ from sahifa.llm.words import by_size
 from sahifa.sources.tables import read_table
 from sahifa.sources.workspace import materialize
 
-SLAB_BYTES = 12 << 20
+SLAB_BYTES = 24 << 20
 CHUNK = 4000  # words that are encoded in one call
 PART_LINKS = 4_000_000  # distinct links, summed over slabs, for each part of the key range
 EDGES = regex.compile(r"(?<=\S)(?= \S)")
