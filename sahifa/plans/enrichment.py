@@ -9,9 +9,12 @@ from sahifa.functions.dates import utc_date
 from sahifa.functions.text import prefix_chars
 from sahifa.operators import enrich as E
 from sahifa.operators.quarantine import QUARANTINE, check_rejects
+from sahifa.operators.wire import encode_records
 from sahifa.plans.common import MESSAGE_KEY, analyzed_records, processed_articles
-from sahifa.schemas import PROCESSED_FIELDS, PROMPT_MAX_CHARS
+from sahifa.schemas import ANALYZED_SCHEMA_ID, ANALYZED_TOPIC, PROCESSED_FIELDS, PROMPT_MAX_CHARS
 from sahifa.sources.tables import read_table
+from sahifa.sources.topics import publish_once
+from sahifa.sources.workspace import materialize, new_workspace
 
 ANALYZED_COLUMNS = [*MESSAGE_KEY, *PROCESSED_FIELDS, "topic", "geolocations", "entities"]
 
@@ -71,9 +74,14 @@ def enrich_offline_entities(spark: SparkSession, folder: str) -> DataFrame:
     return offline_tagged(spark, folder).select(*MESSAGE_KEY, "entities")
 
 
-def enrich_offline_analyzed(spark: SparkSession, folder: str) -> DataFrame:
-    """Full analyzed records from the dictionary backend, with no model call."""
-    return offline_tagged(spark, folder).select(*ANALYZED_COLUMNS)
+def enrich_offline_analyzed(spark: SparkSession, folder: str, topics: str | None = None) -> DataFrame:
+    """Full analyzed records from the dictionary backend, with no model call, appended to the analyzed topic under ``topics``.
+
+    Appending the same records again adds nothing.
+    """
+    analyzed = materialize(offline_tagged(spark, folder).select(*ANALYZED_COLUMNS), "analyzed")
+    publish_once(spark, topics or new_workspace(spark, "topics"), ANALYZED_TOPIC, encode_records(analyzed, ANALYZED_SCHEMA_ID))
+    return analyzed
 
 
 def prompt_text(content: F.Column, max_chars: int = PROMPT_MAX_CHARS) -> F.Column:

@@ -10,9 +10,11 @@ from sahifa.functions.records import record_break_reason
 from sahifa.functions.text import normalize_arabic_title
 from sahifa.operators.similarity import near_duplicate_pairs
 from sahifa.schemas import (
-    ANALYZED_FIELDS, ANALYZED_SCHEMA_ID, AVRO_FIELD_TYPES, PROMPT_MAX_CHARS, WAREHOUSE_COLUMNS,
+    ANALYZED_FIELDS, ANALYZED_SCHEMA_ID, ANALYZED_TOPIC, AVRO_FIELD_TYPES, PROMPT_MAX_CHARS, WAREHOUSE_COLUMNS,
 )
 from sahifa.sources.tables import read_table
+from sahifa.sources.topics import publish_once
+from sahifa.sources.workspace import materialize, new_workspace
 
 ARTICLE = ["source", "url"]
 
@@ -314,10 +316,16 @@ def store_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("batch_id", "url", "reason")
 
 
-def republish_store_to_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse rows encoded as framed analyzed records (id 13); rows breaking the schema are skipped."""
+def republish_store_to_topic(spark: SparkSession, folder: str, topics: str | None = None) -> DataFrame:
+    """Warehouse rows as framed analyzed records (id 13), appended to the analyzed topic under ``topics``.
+
+    Rows that break the schema are skipped.  Appending the same records again adds nothing.
+    """
     rows = store(spark, folder).where(schema_break_reason().isNull())
-    return rows.select("batch_id", "url", frame(ANALYZED_SCHEMA_ID, avro_record(AVRO_FIELD_TYPES[ANALYZED_SCHEMA_ID])).alias("value"))
+    framed = rows.select("batch_id", "url", frame(ANALYZED_SCHEMA_ID, avro_record(AVRO_FIELD_TYPES[ANALYZED_SCHEMA_ID])).alias("value"))
+    framed = materialize(framed, "framed_records")
+    publish_once(spark, topics or new_workspace(spark, "topics"), ANALYZED_TOPIC, framed)
+    return framed
 
 
 def earliest_articles(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sahifa.plans import loads, steps
+from sahifa.plans import calls, enrichment, loads, steps, warehouse as reports
 from sahifa.sources import topics, warehouse
 from sahifa.sources.ledger import Ledger
 from sahifa.sources.workspace import join
@@ -106,3 +106,36 @@ def test_the_schema_log_grows_with_new_columns_alone(spark, scratch):
         warehouse.load_batch(spark, table, spark.createDataFrame([row]), batch_id=k)
     assert sorted(x for x in os.listdir(join(table, "_schemas")) if x[0] not in "._") == ["version=0", "version=1"]
     assert sorted((r.a, r.b, r.batch_id) for r in warehouse.read_warehouse(spark, table).collect()) == [(1, None, 0), (2, None, 1), (3, "x", 2)]
+
+
+@pytest.mark.parametrize("job", [enrichment.enrich_offline_analyzed, reports.republish_store_to_topic])
+def test_analyzed_records_are_appended_once(spark, sf0001, scratch, job):
+    for _ in range(2):
+        rows = job(spark, sf0001, scratch).count()
+        assert topics.read_topic(spark, scratch, "news.articles.analyzed").count() == rows > 0
+
+
+class Flaky:
+    """A made-up model that notes every call in a folder and fails for prompts marked so until a file says it has recovered."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, row):
+        with open(os.path.join(self.folder, "calls"), "a") as file:
+            file.write(row["prompt_sha256"] + "\n")
+        if row["request"] == "hard" and not os.path.exists(os.path.join(self.folder, "recovered")):
+            raise OSError("made up for the test")
+        return "answer"
+
+
+def test_a_rerun_asks_only_for_missing_answers(spark, scratch):
+    kept = join(scratch, "kept")
+    requests = spark.createDataFrame([("a", "easy"), ("b", "hard"), ("c", "easy")], "prompt_sha256 string, request string")
+    asked = lambda: sorted(open(os.path.join(scratch, "calls")).read().split())
+    run = lambda rows: {r.prompt_sha256: r.reply for r in calls.ask_unanswered(rows, kept, lambda: Flaky(scratch), 1000.0, turns=2).collect()}
+    assert run(requests) == {"a": "answer", "b": None, "c": "answer"} and asked() == ["a", "b", "b", "c"]
+    open(os.path.join(scratch, "recovered"), "w").close()
+    more = requests.unionByName(spark.createDataFrame([("d", "easy")], requests.schema))
+    for _ in range(2):
+        assert run(more) == dict.fromkeys("abcd", "answer") and asked() == ["a", "b", "b", "b", "c", "d"]
