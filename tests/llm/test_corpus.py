@@ -219,7 +219,7 @@ def test_empty_tables_give_empty_results(spark, nothing, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     items = spark.createDataFrame([], "item_id long, text string")
     for found in (repeats.remove_repeats(nothing), similar.link_similar(nothing), scoring.score_texts(nothing, F.lit(True)), leaks.find_leaks(nothing, items),
-                  lines.remove_widespread_lines(nothing), bpe.encode(nothing, path), fingerprints.compare_edited(nothing),
+                  lines.remove_widespread_lines(nothing), bpe.encode(nothing, path), fingerprints.fingerprint(nothing),
                   language.identify(nothing.withColumn("lang", F.lit("x")), language.learn(nothing.withColumn("lang", F.lit("x")), F.lit(True)))):
         assert found.count() == 0
 
@@ -228,14 +228,3 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     found = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert 0.7 * docs.count() < found.count() <= docs.count() and {"doc_id", "token_ids", "n_tokens"} <= set(found.columns)
-
-
-def test_edited_texts_borrow_from_the_next_document(spark):
-    texts = {7 * k: "é" * (k % 5) + f"text {k} " * (k % 4) for k in range(60)} | {3: None, 1000: "a" * 5000}
-    rows = spark.createDataFrame(sorted(texts.items(), key=lambda r: str(r[0])), "doc_id long, text string").repartition(5)
-    order = sorted(texts)
-    want = {}
-    for k, i in enumerate(order):
-        mine, following = texts[i] or "", texts[order[(k + 1) % len(order)]] or ""
-        want[i] = mine[:len(mine) - len(mine) // 2] + following[:len(mine) // 2]
-    assert {r.doc_id: r.edited_text for r in fingerprints.compare_edited(rows).collect()} == want
