@@ -1,22 +1,18 @@
 """Message framing and Avro records on the topic log.
 
 A message value is a marker byte 0x00, a 4-byte big-endian schema id, then an
-Avro binary body.  Header checks and encoding are native expressions.  Avro
-decoding needs a loop over variable-length fields, so it runs in a small
-Arrow-batched kernel inside ``mapInArrow``: Spark still partitions and
-schedules the work, and only the body bytes cross into Python.
+Avro binary body.  Header checks, encoding and decoding are native expressions,
+so messages never leave the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sahifa.functions import binary as B
+from sahifa.functions.avro import Fields, field_value, find_fields
 from sahifa.schemas import (
     ANALYZED_SCHEMA_ID,
     AVRO_FIELD_TYPES,
@@ -27,10 +23,6 @@ from sahifa.schemas import (
 
 HEADER_BYTES = 5
 
-# The decoding kernel is shipped to Python workers by value, so executors need
-# only pyarrow, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def topic_schema_id(topic: Column, ids: Mapping[str, int] = TOPIC_SCHEMA_IDS) -> Column:
     """The schema id a topic's frames must carry, null for unknown topics."""
@@ -57,13 +49,13 @@ def frame_audit(messages: DataFrame, ids: Mapping[str, int] = TOPIC_SCHEMA_IDS)
     })
 
 
-def frame_reject_reason(value: Column, accepted_id: int) -> Column:
-    """First failing header check for a topic that accepts one schema id, else null."""
+def frame_reject_reason(value: Column, *accepted_ids: int) -> Column:
+    """First failing header check for a topic that accepts these schema ids, else null."""
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(F.octet_length(value) < HEADER_BYTES, F.lit("short_frame"))
         .when(B.byte_at(value, 1) != 0, F.lit("bad_magic"))
-        .when(B.uint32_be(value, 2) != accepted_id, F.lit("unknown_schema"))
+        .when(~B.uint32_be(value, 2).isin(*accepted_ids), F.lit("unknown_schema"))
     )
 
 
@@ -74,151 +66,30 @@ def body(value: Column) -> Column:
 
 # ---------------------------------------------------------------- decoding
 
-
-class _Malformed(Exception):
-    pass
-
-
-def _read_long(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
-    result = 0
-    shift = 0
-    for _ in range(max_bytes):
-        if pos >= len(buf):
-            raise _Malformed
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            return (result >> 1) ^ -(result & 1), pos
-        shift += 7
-    raise _Malformed
-
-
-def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
-    n, pos = _read_long(buf, pos, 10)
-    end = pos + n
-    if n < 0 or end > len(buf):
-        raise _Malformed
-    try:
-        return buf[pos:end].decode("utf-8"), end
-    except UnicodeDecodeError:
-        raise _Malformed from None
-
-
-def _read_int(buf: bytes, pos: int) -> tuple[int, int]:
-    v, pos = _read_long(buf, pos, 5)
-    if not -(2**31) <= v < 2**31:
-        raise _Malformed
-    return v, pos
-
-
-def _read_boolean(buf: bytes, pos: int) -> tuple[bool, int]:
-    if pos >= len(buf) or buf[pos] > 1:
-        raise _Malformed
-    return buf[pos] == 1, pos + 1
-
-
-def _read_string_array(buf: bytes, pos: int) -> tuple[list[str], int]:
-    out: list[str] = []
-    while True:
-        count, pos = _read_long(buf, pos, 10)
-        if count == 0:
-            return out, pos
-        if count < 0:
-            count = -count
-            size, pos = _read_long(buf, pos, 10)
-            if size < 0:
-                raise _Malformed
-        for _ in range(count):
-            s, pos = _read_string(buf, pos)
-            out.append(s)
-
-
-_READERS = {
-    "string": _read_string,
-    "int": _read_int,
-    "boolean": _read_boolean,
-    "array<string>": _read_string_array,
-}
-
 DECODED_FIELDS = AVRO_FIELD_TYPES[ANALYZED_SCHEMA_ID]
 # The analyzed ``topic`` field is named ``article_topic`` in decoded output so
 # that it never clashes with the message's own ``topic`` column.
 DECODED_NAMES = [("article_topic" if n == "topic" else n) for n, _ in DECODED_FIELDS]
 
-_SPARK_TYPES = {
-    "string": T.StringType(),
-    "int": T.IntegerType(),
-    "boolean": T.BooleanType(),
-    "array<string>": T.ArrayType(T.StringType(), True),
-}
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "int": pa.int32(),
-    "boolean": pa.bool_(),
-    "array<string>": pa.list_(pa.string()),
-}
-
-
-def decode_record(data: bytes, schema_id: int) -> tuple | None:
-    """Decode one body under ``schema_id``; None unless it decodes exactly, no bytes left."""
-    fields = AVRO_FIELD_TYPES.get(schema_id)
-    if fields is None or data is None:
-        return None
-    pos = 0
-    values = []
-    try:
-        for _, kind in fields:
-            v, pos = _READERS[kind](data, pos)
-            values.append(v)
-    except _Malformed:
-        return None
-    if pos != len(data):
-        return None
-    return tuple(values)
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch], keep: list[str]) -> Iterator[pa.RecordBatch]:
-    n_fields = len(DECODED_FIELDS)
-    for batch in batches:
-        values = batch.column("value").to_pylist()
-        ids = batch.column("_decode_id").to_pylist()
-        columns: list[list] = [[] for _ in range(n_fields)]
-        ok: list[bool] = []
-        undecoded: list[bytes | None] = []
-        for value, sid in zip(values, ids):
-            rec = decode_record(value[HEADER_BYTES:], sid) if sid is not None else None
-            ok.append(rec is not None)
-            undecoded.append(None if rec is not None else value)
-            for i in range(n_fields):
-                columns[i].append(rec[i] if rec is not None and i < len(rec) else None)
-        arrays = [batch.column(name) for name in keep]
-        arrays += [pa.array(col, type=_ARROW_TYPES[kind]) for col, (_, kind) in zip(columns, DECODED_FIELDS)]
-        arrays.append(pa.array(undecoded, type=pa.binary()))
-        arrays.append(pa.array(ok, type=pa.bool_()))
-        yield pa.RecordBatch.from_arrays(arrays, names=keep + DECODED_NAMES + ["undecoded_value", "body_ok"])
-
-
-def decode_bodies(df: DataFrame, schema_id_col: Column) -> DataFrame:
-    """Decode each ``value`` after its 5-byte header under the id in ``schema_id_col``
-    (null id: not decoded).
+
+def decode_bodies(df: DataFrame, schema_id_col: Column, schemas: Mapping[int, Fields] = AVRO_FIELD_TYPES) -> DataFrame:
+    """Decode each ``value`` after its 5-byte header under the schema whose id is in ``schema_id_col``
+    (null or unknown id: not decoded).
 
     Adds the eleven article columns (null where the schema lacks a field or the
     body is invalid; the analyzed topic as ``article_topic``), ``undecoded_value``
     (the original bytes of messages that did not decode, null otherwise) and
-    ``body_ok``.  Every other column passes through except ``value``, so decoded
-    bodies are not sent back from Python; callers should project away what the
-    kernel does not need, because column pruning cannot see through it.
+    ``body_ok``.  Every other column passes through except ``value``.
     """
     keep = [c for c in df.columns if c != "value"]
-    staged = df.withColumn("_decode_id", schema_id_col.cast("int"))
-    out_schema = T.StructType(
-        [f for f in df.schema.fields if f.name != "value"]
-        + [T.StructField(n, _SPARK_TYPES[k], True) for n, (_, k) in zip(DECODED_NAMES, DECODED_FIELDS)]
-        + [T.StructField("undecoded_value", T.BinaryType(), True),
-           T.StructField("body_ok", T.BooleanType(), False)]
-    )
-    return staged.mapInArrow(lambda it: _decode_batches(it, keep), out_schema)
+    value, sid, found = F.col("value"), F.col("_decode_id"), F.col("_fields")
+    # The generator keeps later filters from repeating the walk over the body below them.
+    staged = df.withColumn("_decode_id", schema_id_col.cast("int")).select(
+        "*", F.explode_outer(F.array(find_fields(value, HEADER_BYTES, sid, schemas))).alias("_fields"))
+    return staged.select(
+        *keep,
+        *[field_value(value, found, sid, schemas, field, kind).alias(name) for name, (field, kind) in zip(DECODED_NAMES, DECODED_FIELDS)],
+        F.when(found.isNull(), value).alias("undecoded_value"), found.isNotNull().alias("body_ok"))
 
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
@@ -228,15 +99,20 @@ def _message_columns(messages: DataFrame) -> list[str]:
     return [c for c in MESSAGE_COLUMNS if c in messages.columns]
 
 
-def decode_topic(messages: DataFrame, accepted_id: int) -> DataFrame:
-    """Check frames against one accepted schema id and decode the valid ones.
+def decode_topic(messages: DataFrame, accepted_id: int, others: Mapping[int, Fields] | None = None) -> DataFrame:
+    """Check frames against the topic's schema id and decode the valid ones.
+
+    ``others`` are further schemas by id, such as earlier versions, whose messages are valid too.
+    Their fields are matched by name; a field that one lacks is null, and unknown ones are skipped.
+    ``functions.avro.parse_schema`` reads such a schema from JSON.
 
     Adds ``reject_reason`` (null for a valid message) and the decoded fields.
     Bodies that do not decode exactly get reason ``bad_body``.
     """
     value = F.col("value")
-    staged = messages.select(*_message_columns(messages)).withColumn("reject_reason", frame_reject_reason(value, accepted_id))
-    decoded = decode_bodies(staged, F.when(F.col("reject_reason").isNull(), F.lit(accepted_id)))
+    schemas = {**(others or {}), accepted_id: AVRO_FIELD_TYPES[accepted_id]}
+    staged = messages.select(*_message_columns(messages)).withColumn("reject_reason", frame_reject_reason(value, *schemas))
+    decoded = decode_bodies(staged, F.when(F.col("reject_reason").isNull(), B.uint32_be(value, 2)), schemas)
     return decoded.withColumn(
         "reject_reason", F.coalesce(F.col("reject_reason"), F.when(~F.col("body_ok"), F.lit("bad_body")))
     ).drop("body_ok")
@@ -260,5 +136,5 @@ def encode_records(df: DataFrame, schema_id: int, value_col: str = "value") -> D
 __all__ = [
     "RAW_SCHEMA_ID", "PROCESSED_SCHEMA_ID", "ANALYZED_SCHEMA_ID",
     "frame_audit", "frame_reject_reason", "decode_bodies", "decode_topic",
-    "decode_by_header", "encode_records", "decode_record",
+    "decode_by_header", "encode_records",
 ]

@@ -7,7 +7,7 @@ import os
 import duckdb
 import regex
 
-from sahifa.operators.wire import decode_record
+from sahifa.schemas import AVRO_FIELD_TYPES
 
 TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 PREFIXES = ["", "و", "ف", "ب", "ل", "ك", "وب", "ول", "فب", "فل"]
@@ -144,3 +144,88 @@ def topic_of(hits):
         return None, "", 0
     best = min(counts, key=lambda n: (-counts[n], n))
     return best, labels[best], counts[best]
+
+
+class _Malformed(Exception):
+    pass
+
+
+def _read_long(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
+    result = 0
+    shift = 0
+    for _ in range(max_bytes):
+        if pos >= len(buf):
+            raise _Malformed
+        b = buf[pos]
+        pos += 1
+        result |= (b & 0x7F) << shift
+        if not b & 0x80:
+            return (result >> 1) ^ -(result & 1), pos
+        shift += 7
+    raise _Malformed
+
+
+def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
+    n, pos = _read_long(buf, pos, 10)
+    end = pos + n
+    if n < 0 or end > len(buf):
+        raise _Malformed
+    try:
+        return buf[pos:end].decode("utf-8"), end
+    except UnicodeDecodeError:
+        raise _Malformed from None
+
+
+def _read_int(buf: bytes, pos: int) -> tuple[int, int]:
+    v, pos = _read_long(buf, pos, 5)
+    if not -(2**31) <= v < 2**31:
+        raise _Malformed
+    return v, pos
+
+
+def _read_boolean(buf: bytes, pos: int) -> tuple[bool, int]:
+    if pos >= len(buf) or buf[pos] > 1:
+        raise _Malformed
+    return buf[pos] == 1, pos + 1
+
+
+def _read_string_array(buf: bytes, pos: int) -> tuple[list[str], int]:
+    out: list[str] = []
+    while True:
+        count, pos = _read_long(buf, pos, 10)
+        if count == 0:
+            return out, pos
+        if count < 0:
+            count = -count
+            size, pos = _read_long(buf, pos, 10)
+            if size < 0:
+                raise _Malformed
+        for _ in range(count):
+            s, pos = _read_string(buf, pos)
+            out.append(s)
+
+
+_READERS = {
+    "string": _read_string,
+    "int": _read_int,
+    "boolean": _read_boolean,
+    "array<string>": _read_string_array,
+}
+
+
+def decode_record(data: bytes, schema_id: int) -> tuple | None:
+    """Decode one body under ``schema_id``; None unless it decodes exactly, no bytes left."""
+    fields = AVRO_FIELD_TYPES.get(schema_id)
+    if fields is None or data is None:
+        return None
+    pos = 0
+    values = []
+    try:
+        for _, kind in fields:
+            v, pos = _READERS[kind](data, pos)
+            values.append(v)
+    except _Malformed:
+        return None
+    if pos != len(data):
+        return None
+    return tuple(values)

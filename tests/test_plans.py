@@ -9,9 +9,10 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_clean_stage_has_one_python_node_and_no_shuffle(spark, sf0001):
+def test_clean_stage_has_no_python_node_and_no_shuffle(spark, sf0001):
     plan = _plan(topics.clean_raw_topic(spark, sf0001))
-    assert plan.count("MapInArrow") == 1
+    assert not re.search("Arrow|Python|Pandas", plan)
+    assert plan.count("aggregate(") == 2  # one over the fields and one over a number's bytes: later filters repeat neither
     assert "Exchange" not in plan
     assert "EqualTo(topic,news.articles.raw)" in plan
 
@@ -41,5 +42,4 @@ def test_model_requests_make_one_python_node(spark, sf0001):
     distinct = calls.prompt_build(spark, sf0001).groupBy("prompt_sha256").count().withColumnRenamed("count", "n")
     from sahifa.operators.calls import DryRunModel, infer
     plan = _plan(infer(distinct.withColumn("request", distinct["prompt_sha256"]), DryRunModel))
-    # One Python node decodes the processed topic and one calls the model.
-    assert plan.count("MapInArrow") == 2
+    assert plan.count("MapInArrow") == 1

@@ -1,10 +1,15 @@
 """Frame headers, Avro encoding against fixed bytes, and decoding of odd bodies."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F, types as T
 
 from sahifa.functions import binary as B
+from sahifa.functions.avro import parse_schema
 from sahifa.operators import wire as W
 from sahifa.schemas import ANALYZED_SCHEMA_ID, AVRO_FIELD_TYPES, PROCESSED_SCHEMA_ID, RAW_SCHEMA_ID
+from tests.brute import decode_record
 
 RAW_BODY = "0261" "00" "00" "06622063" "0275" "0273"
 PROCESSED_BODY = RAW_BODY + "0401"
@@ -50,17 +55,59 @@ def test_varint_boundaries(spark):
     assert got == [ref(v) for v in (0, 1, 63, 64, 127, 128, 300, 2**31 - 1, -1, -(2**31))]
 
 
-def test_decoder_reads_blocks_with_negative_counts():
-    body = bytes.fromhex(PROCESSED_BODY + "0274" + "0104026700" + "00")
-    assert W.decode_record(body, ANALYZED_SCHEMA_ID) == ("a", "", "", "b c", "u", "s", 2, True, "t", ["g"], [])
-
-
-def test_decoder_refuses_truncated_and_trailing_bytes():
-    assert W.decode_record(bytes.fromhex("0261" "00" "00" "0662"), RAW_SCHEMA_ID) is None
-    assert W.decode_record(bytes.fromhex(RAW_BODY + "00"), RAW_SCHEMA_ID) is None
-    assert W.decode_record(bytes.fromhex("04D8A30000000000"), RAW_SCHEMA_ID) == ("أ", "", "", "", "", "")
-    # invalid UTF-8 inside a string
-    assert W.decode_record(bytes.fromhex("02FF0000000000"), RAW_SCHEMA_ID) is None
+def _decoded(spark, bodies, schemas=AVRO_FIELD_TYPES):
+    """Each ``(schema id, body in hex)`` as a tuple of its fields, None if it does not decode."""
+    rows = [(k, i, bytes(5) + bytes.fromhex(b)) for k, (i, b) in enumerate(bodies)]
+    found = W.decode_bodies(spark.createDataFrame(rows, "k int, id int, value binary"), F.col("id"), schemas).orderBy("k").collect()
+    assert [r["undecoded_value"] is None for r in found] == [r["body_ok"] for r in found]
+    return [tuple(r[n] for n in W.DECODED_NAMES) if r["body_ok"] else None for r in found]
+
+
+def test_decoder_reads_blocks_with_negative_counts(spark):
+    bodies = [(ANALYZED_SCHEMA_ID, PROCESSED_BODY + "0274" + "0104026700" + "00"),
+              (ANALYZED_SCHEMA_ID, PROCESSED_BODY + "0274" + "020261" + "04026200" + "00" + "00"),  # two blocks
+              (ANALYZED_SCHEMA_ID, PROCESSED_BODY + "0274" + "0103026700" + "00"),  # a block of negative size
+              (ANALYZED_SCHEMA_ID, PROCESSED_BODY + "0274" + "FFFFFFFFFFFFFFFFFF01" + "00")]  # as many items as fit no body
+    assert _decoded(spark, bodies) == [("a", "", "", "b c", "u", "s", 2, True, "t", ["g"], []),
+                                       ("a", "", "", "b c", "u", "s", 2, True, "t", ["a", "b", ""], []), None, None]
+
+
+def test_decoder_refuses_truncated_and_trailing_bytes(spark):
+    bodies = ["0261" "00" "00" "0662", RAW_BODY + "00", "04D8A30000000000", "02FF0000000000", ""]  # the fourth isn't UTF-8
+    assert _decoded(spark, [(RAW_SCHEMA_ID, b) for b in bodies]) == [
+        None, None, ("أ", "", "", "", "", "") + (None,) * 5, None, None]
+
+
+def test_decoder_agrees_with_a_plain_reader_on_damaged_bodies(spark):
+    # Bytes of valid bodies are changed, dropped or added at random for the test.
+    rng = random.Random(5)
+    bodies = []
+    for k in range(600):
+        schema_id = (RAW_SCHEMA_ID, PROCESSED_SCHEMA_ID, ANALYZED_SCHEMA_ID)[k % 3]
+        body = bytearray.fromhex({RAW_SCHEMA_ID: RAW_BODY, PROCESSED_SCHEMA_ID: PROCESSED_BODY, ANALYZED_SCHEMA_ID: ANALYZED_BODY}[schema_id])
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(body))
+            body[at:at + rng.randrange(2)] = rng.choice([b"", b"\x00", b"\x02", b"\x80", b"\x82\x00", b"\xff", b"\x01"])
+        bodies.append((schema_id, body.hex()))
+    expected = [decode_record(bytes.fromhex(b), i) for i, b in bodies]
+    assert 100 < sum(x is None for x in expected) < 500
+    assert _decoded(spark, bodies) == [x and x + (None,) * (11 - len(x)) for x in expected]
+
+
+def test_messages_of_other_schemas_decode_by_name(spark):
+    # An earlier schema made up for the test: other order, no image or source, an optional date and a field nobody reads.
+    earlier = parse_schema("""{"type": "record", "name": "article", "fields": [
+      {"name": "url", "type": "string"}, {"name": "views", "type": "long"}, {"name": "date", "type": ["null", "string"]},
+      {"name": "title", "type": {"type": "string"}}, {"name": "content", "type": ["string", "null"]}]}""")
+    rows = [(0, "0000000007" "0275" "80808080808001" "00" "0274" "0002" "63"), (1, "0000000007" "0275" "01" "02" "0264" "0274" "02"),
+            (2, "000000000b" + RAW_BODY), (3, "0000000007" "0275" "01" "04" "0264" "0274" "02"), (4, "0000000008" + RAW_BODY)]
+    df = spark.createDataFrame([(k, bytes.fromhex(v)) for k, v in rows], "offset long, value binary")
+    found = W.decode_topic(df, RAW_SCHEMA_ID, {7: earlier}).orderBy("offset").collect()
+    assert [(r["reject_reason"], r["title"], r["date"], r["image"], r["content"], r["url"]) for r in found] == [
+        (None, "t", None, None, "c", "u"), (None, "t", "d", None, None, "u"), (None, "a", "", "", "b c", "u"),
+        ("bad_body", None, None, None, None, None), ("unknown_schema", None, None, None, None, None)]
+    with pytest.raises(ValueError, match="title"):
+        W.decode_topic(df, RAW_SCHEMA_ID, {7: [("title", "int")]})
 
 
 def test_frame_reject_reasons(spark):
@@ -117,7 +164,6 @@ def test_encoder_agrees_with_the_java_avro_library(spark, sf001):
     try:
         schema = jvm.org.apache.avro.Schema.Parser().parse(ANALYZED_AVRO_SCHEMA)
     except Exception:
-        import pytest
         pytest.skip("Avro Java library not on the classpath")
     reader = jvm.org.apache.avro.generic.GenericDatumReader(schema)
     factory = jvm.org.apache.avro.io.DecoderFactory.get()
@@ -134,7 +180,7 @@ def test_encoder_agrees_with_the_java_avro_library(spark, sf001):
         assert rec.get("word_count") == r["word_count"] and rec.get("processed") == r["processed"]
         assert [x.toString() for x in rec.get("entities")] == r["entities"]
         assert [x.toString() for x in rec.get("geolocations")] == r["geolocations"]
-        assert W.decode_record(bytes(r["body"]), ANALYZED_SCHEMA_ID)[3] == r["content"]
+        assert decode_record(bytes(r["body"]), ANALYZED_SCHEMA_ID)[3] == r["content"]
 
 
 def test_decoder_agrees_with_the_java_avro_library_on_landed_messages(spark, sf001):
@@ -146,22 +192,13 @@ def test_decoder_agrees_with_the_java_avro_library_on_landed_messages(spark, sf0
         schema = jvm.org.apache.avro.Schema.Parser().parse(
             f'{{"type": "record", "name": "processed", "fields": [{fields}]}}')
     except Exception:
-        import pytest
         pytest.skip("Avro Java library not on the classpath")
     reader = jvm.org.apache.avro.generic.GenericDatumReader(schema)
     factory = jvm.org.apache.avro.io.DecoderFactory.get()
-    msgs = spark.read.parquet(os.path.join(sf001, "topic_messages.parquet")) \
-        .where((F.col("topic") == "news.articles.processed") & F.col("value").isNotNull()).collect()
-    checked = 0
-    for m in msgs:
-        v = bytes(m["value"])
-        if len(v) < 5 or v[0] != 0 or int.from_bytes(v[1:5], "big") != PROCESSED_SCHEMA_ID:
-            continue
-        ours = W.decode_record(v[5:], PROCESSED_SCHEMA_ID)
-        if ours is None:
-            continue
-        rec = reader.read(None, factory.binaryDecoder(bytearray(v[5:]), None))
-        assert ours == tuple(rec.get(n).toString() if k == "string" else rec.get(n)
-                             for n, k in AVRO_FIELD_TYPES[PROCESSED_SCHEMA_ID])
-        checked += 1
-    assert checked > 0
+    msgs = spark.read.parquet(os.path.join(sf001, "topic_messages.parquet")).where(F.col("topic") == "news.articles.processed")
+    found = W.decode_topic(msgs, PROCESSED_SCHEMA_ID).where("reject_reason is null").join(msgs.select("partition", "offset", "value"), ["partition", "offset"]).collect()
+    assert found
+    for r in found:
+        rec = reader.read(None, factory.binaryDecoder(bytearray(r["value"][5:]), None))
+        assert [r[n] for n, _ in AVRO_FIELD_TYPES[PROCESSED_SCHEMA_ID]] == [
+            rec.get(n).toString() if k == "string" else rec.get(n) for n, k in AVRO_FIELD_TYPES[PROCESSED_SCHEMA_ID]]
