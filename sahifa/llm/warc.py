@@ -34,6 +34,7 @@ HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_ur
 STRETCH = 32 << 20  # bytes of an archive for each task
 CHUNK = 1 << 20
 BATCH = 8 << 20
+OWN = "records-"  # how the names of files begin that WarcWriter wrote
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _MEMBER = struct.Struct("<4sIBBH2sHII")  # a gzip header with the extra field "sl": lengths of the member and of its content
 _START = b"\x1f\x8b\x08\x04"
@@ -78,7 +79,7 @@ class WarcWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         system, folder = _open(self.path)
         system.create_dir(folder, recursive=True)
-        name, at, starts = f"{uuid.uuid4().hex}.warc.gz", 0, [0]
+        name, at, starts = f"{OWN}{uuid.uuid4().hex}.warc.gz", 0, [0]
         with system.open_output_stream(f"{folder}/{name}", compression=None) as out:
             for batch in iterator:
                 for row in batch.to_pylist():
@@ -136,16 +137,19 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         system, folder = _open(self.path)
         files = system.get_file_info(fs.FileSelector(folder))
-        manifests = [f.path for f in files if f.base_name.startswith("manifest-")]
-        if not manifests:  # archives of other origin
-            return [InputPartition((f.path, 0, None)) for f in files if f.base_name.endswith((".warc", ".warc.gz"))]
-        known = []
-        for path in manifests:
-            with system.open_input_stream(path, compression=None) as file:
-                known += json.loads(file.read())
-        return [InputPartition((f"{folder}/{name}", a, b)) for name, starts in known for a, b in zip(starts, starts[1:]) if b > a]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        known = {}
+        for f in files:
+            if f.base_name.startswith("manifest-"):
+                with system.open_input_stream(f.path, compression=None) as file:
+                    known.update(json.loads(file.read()))
+        # Files of the writer's own that no manifest names are left from failed attempts.
+        others = [f.path for f in files if f.base_name.endswith((".warc", ".warc.gz")) and f.base_name not in known and not f.base_name.startswith(OWN)]
+        return [InputPartition((path, 0, None)) for path in others] + [
+            InputPartition((f"{folder}/{name}", a, b)) for name, starts in known.items() for a, b in zip(starts, starts[1:]) if b > a]
+
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # Spark's only partition where there are no archives
+            return
         path, start, end = partition.value
         system, _ = _open(self.path)
         schema = pa.schema([*((c, pa.string()) for c in HEADERS), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
@@ -257,7 +261,7 @@ def write_archive(pages: DataFrame, path: str, record_id: str = "page_id", uri:
 
 
 def read_archive(spark: SparkSession, path: str, payload: bool = False) -> DataFrame:
-    """The records of all archives in folder ``path``; filters on headers reach the reader."""
+    """The records of all archives in folder ``path``, written here or elsewhere; filters on headers reach the reader."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)

@@ -172,6 +172,16 @@ def test_archives_may_hold_many_records_in_a_gzip_member(spark, scratch):
         file.write(gzip.compress(b"".join(records[:3])) + gzip.compress(records[3]))
     assert [bytes(r.payload) for r in warc.read_archive(spark, scratch, payload=True).orderBy("record_id").collect()] == texts
     assert [r.payload_bytes for r in warc.read_archive(spark, scratch).orderBy("record_id").collect()] == [len(x) for x in texts]
+    # Own records join them; a file of a failed attempt, which no manifest names, does not.
+    with open(os.path.join(scratch, f"{warc.OWN}lost.warc.gz"), "wb") as file:
+        file.write(gzip.compress(records[0]))
+    warc.write_archive(spark.createDataFrame([(7, None, "own")], "page_id long, url string, html string"), scratch)
+    assert sorted(bytes(r.payload) for r in warc.read_archive(spark, scratch, payload=True).collect()) == sorted([*texts, b"own"])
+
+
+def test_archive_of_an_empty_table_has_no_records(spark, scratch):
+    warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), scratch)
+    assert warc.describe_pages(warc.read_archive(spark, scratch, payload=True)).count() == 0
 
 
 def test_fingerprints_find_shared_text_at_any_offset(spark):
