@@ -126,7 +126,7 @@ def ingest_rows(responses: DataFrame) -> DataFrame:
     for refused bodies only, the body itself as ``rejected_body``.
     """
     parsed = distinct_polls(responses).transform(parse_envelope)
-    rows = parsed.select("fetch_id", "source", "requested_at", "envelope_reason",
+    rows = parsed.select("fetch_id", "source", "requested_at", "envelope_reason", F.col("body").isNotNull().alias("has_body"),
                          F.when(F.col("envelope_reason").isNotNull(), F.col("body")).alias("rejected_body"),
                          F.posexplode_outer("items").alias("pos", "item"))
     return item_reason_and_fields(rows)
@@ -150,6 +150,23 @@ def rejects_from_rows(rows: DataFrame) -> DataFrame:
         "source", "requested_at")
 
 
+def count_outcomes(rows: DataFrame, cap: int = DEFAULT_ITEM_CAP) -> DataFrame:
+    """``stage, outcome, rows``: what became of the polls and items of an ``ingest_rows`` table."""
+    poll = F.col("pos").isNull() | (F.col("pos") == 0)
+    valid = F.col("pos").isNotNull() & F.col("item_reason").isNull()
+    found = {
+        ("fetch", "ok"): poll & F.col("has_body"),
+        ("fetch", "failed"): poll & ~F.col("has_body"),
+        (STAGE, "rejected_response"): poll & F.col("envelope_reason").isNotNull(),
+        (STAGE, "rejected_item"): F.col("pos").isNotNull() & F.col("item_reason").isNotNull(),
+        (STAGE, "capped"): valid & (F.col("pos") >= cap),
+        (STAGE, "out"): valid & (F.col("pos") < cap),
+    }
+    counts = [F.struct(F.lit(stage).alias("stage"), F.lit(outcome).alias("outcome"), F.count_if(which).alias("rows"))
+              for (stage, outcome), which in found.items()]
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def ingest(responses: DataFrame, cap: int = DEFAULT_ITEM_CAP,
            on_error: str = QUARANTINE) -> tuple[DataFrame, DataFrame]:
     """Return ``(raw_rows, rejects)`` for a table of landed responses.

@@ -34,6 +34,11 @@ def end_to_end_batch(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_rows(raw, read_table(spark, folder, "lexicon"))
 
 
+def count_rows(rows: DataFrame, stage: str, outcome: str = "out") -> DataFrame:
+    """``stage, outcome, rows`` for the rows that a stage gave."""
+    return rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), F.lit(outcome).alias("outcome"), "rows")
+
+
 def stage_counts(spark: SparkSession, folder: str, cap: int = DEFAULT_ITEM_CAP) -> DataFrame:
     """Rows in, out, rejected and capped at each stage of one end-to-end batch run.
 
@@ -46,35 +51,13 @@ def stage_counts(spark: SparkSession, folder: str, cap: int = DEFAULT_ITEM_CAP)
     rows = (polls.select("fetch_id", "source", "requested_at", "body", "envelope_reason", "items",
                          F.posexplode_outer("items").alias("pos", "item"))
             .drop("items").withColumn("n_items", F.lit(None).cast("int")))
-    first_of_poll = F.col("pos").isNull() | (F.col("pos") == 0)
     has_body = F.col("body").isNotNull().alias("has_body")
     items = materialize(I.item_reason_and_fields(rows.select("*", has_body).drop("body")).drop("item"),
                         "stage_items")
-    is_item = F.col("pos").isNotNull()
-    counts = items.agg(
-        F.count_if(first_of_poll & F.col("has_body")).alias("fetch_ok"),
-        F.count_if(first_of_poll & ~F.col("has_body")).alias("fetch_failed"),
-        F.count_if(first_of_poll & F.col("envelope_reason").isNotNull()).alias("rejected_response"),
-        F.count_if(is_item & F.col("item_reason").isNotNull()).alias("rejected_item"),
-        F.count_if(is_item & F.col("item_reason").isNull() & (F.col("pos") >= cap)).alias("capped"),
-        F.count_if(is_item & F.col("item_reason").isNull() & (F.col("pos") < cap)).alias("ingest_out"))
-    raw = I.raw_articles(items.where(is_item), cap)
+    raw = I.raw_articles(items.where(F.col("pos").isNotNull()), cap)
     cleaned = materialize(clean_articles(raw.select(*ROW_KEY, *RAW_FIELDS)), "stage_cleaned")
-    clean_out = cleaned.agg(F.count(F.lit(1)).alias("clean_out"))
     tagged = E.attach_dictionary_tags(cleaned, ROW_KEY, read_table(spark, folder, "lexicon"))
-    enrich_out = tagged.agg(F.count(F.lit(1)).alias("enrich_out"))
-
-    def outcomes(df: DataFrame, stage: str, pairs: list[tuple[str, str]]) -> DataFrame:
-        return df.select(F.inline(F.array(*[
-            F.struct(F.lit(stage).alias("stage"), F.lit(outcome).alias("outcome"), F.col(c).alias("rows"))
-            for outcome, c in pairs])))
-
-    out = (outcomes(counts, "fetch", [("ok", "fetch_ok"), ("failed", "fetch_failed")])
-           .unionByName(outcomes(counts, "ingest", [("rejected_response", "rejected_response"),
-                                                    ("rejected_item", "rejected_item"), ("capped", "capped"),
-                                                    ("out", "ingest_out")]))
-           .unionByName(outcomes(clean_out, "clean", [("out", "clean_out")]))
-           .unionByName(outcomes(enrich_out, "enrich", [("out", "enrich_out")])))
+    out = I.count_outcomes(items, cap).unionByName(count_rows(cleaned, "clean")).unionByName(count_rows(tagged, "enrich"))
     return out.where(F.col("rows") > 0)
 
 

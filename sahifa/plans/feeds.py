@@ -9,7 +9,9 @@ from sahifa.functions.dates import parse_feed_date, utc_date, whole_seconds_betw
 from sahifa.operators import ingest as I
 from sahifa.plans.common import ingested, raw_rows
 from sahifa.schemas import AVRO_FIELD_TYPES, RAW_FIELDS, RAW_SCHEMA_ID
+from sahifa.sources.current import merge_new, read_current
 from sahifa.sources.tables import read_table
+from sahifa.sources.workspace import new_workspace
 
 RAW_COLUMNS = ["fetch_id", "pos", *RAW_FIELDS]
 
@@ -103,29 +105,23 @@ def article_first_seen(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct(F.struct("title", "content")).cast("int").alias("versions"))
 
 
-def raw_article_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Current version of each feed article: the row of the latest poll carrying its url."""
-    return latest_by_url(_with_url(raw_rows(spark, folder)))
+def raw_article_upsert_latest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Current version of each feed article: the row of the latest poll carrying its url.
 
+    Polls are merged into ``table``; calls with the same ``table`` only parse polls that landed in between.
+    """
+    table = table or new_workspace(spark, "current_articles")
+    articles = lambda polls: _with_url(I.ingest(polls)[0]).withColumnRenamed("requested_at", "updated_at")
+    merge_new(read_table(spark, folder, "feed_responses"), "fetch_id", table, articles, latest_by_url)
+    return read_current(spark, table, latest_by_url)
 
-def latest_by_url(rows: DataFrame) -> DataFrame:
-    """Keep, per (source, url), the row with the latest ``requested_at``, then larger fetch_id, then smaller pos.
 
-    The choice depends only on the rows, so merging any split of the input, in any
-    order or twice, gives the same table.
-    """
-    order = F.struct("requested_at", "fetch_id", (-F.col("pos")).alias("neg_pos"))
-    payload = F.struct("title", "date", "image", "content", "fetch_id", "pos", "requested_at")
-    latest = rows.groupBy("source", "url").agg(F.max_by(payload, order).alias("r"))
-    return latest.select("source", "url", "r.title", "r.date", "r.image", "r.content", "r.fetch_id", "r.pos",
-                         F.col("r.requested_at").alias("updated_at"))
-
-
-def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge a batch of raw rows into a current-state table from ``latest_by_url``."""
-    as_rows = current.select("source", "url", "title", "date", "image", "content", "fetch_id", "pos",
-                             F.col("updated_at").alias("requested_at"))
-    return latest_by_url(as_rows.unionByName(_with_url(incoming).select(*as_rows.columns)))
+def latest_by_url(rows: DataFrame) -> DataFrame:
+    """Keep, per (source, url), the row with the latest ``updated_at``, then larger fetch_id, then smaller pos."""
+    order = F.struct("updated_at", "fetch_id", (-F.col("pos")).alias("neg_pos"))
+    payload = ["title", "date", "image", "content", "fetch_id", "pos", "updated_at"]
+    latest = rows.groupBy("source", "url").agg(F.max_by(F.struct(*payload), order).alias("r"))
+    return latest.select("source", "url", *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
 def feed_poll_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from sahifa.operators.clean import clean_articles
 from sahifa.operators.quarantine import QUARANTINE, check_rejects
 from sahifa.plans.common import MESSAGE_KEY, decoded_raw, topic_messages
 from sahifa.schemas import PROCESSED_FIELDS, RAW_TOPIC
-from sahifa.sources.workspace import join
+from sahifa.sources.workspace import join, partition_values, write_once
 
 CLEAN_COLUMNS = [*MESSAGE_KEY, *PROCESSED_FIELDS]
 
@@ -25,9 +25,9 @@ FROM topic_messages WHERE value IS NOT NULL GROUP BY topic, "partition", value H
 REJECT_COLUMNS = [*MESSAGE_KEY, "stage", "reason", "payload"]
 
 
-def clean_decoded(decoded: DataFrame) -> DataFrame:
-    """Clean the valid rows of a decoded raw-topic frame."""
-    return clean_articles(decoded.where(F.col("reject_reason").isNull())).select(*CLEAN_COLUMNS)
+def clean_decoded(decoded: DataFrame, *also: str) -> DataFrame:
+    """Clean the valid rows of a decoded raw-topic frame; ``also`` names further columns to keep."""
+    return clean_articles(decoded.where(F.col("reject_reason").isNull())).select(*CLEAN_COLUMNS, *also)
 
 
 def reject_decoded(decoded: DataFrame) -> DataFrame:
@@ -56,11 +56,11 @@ BACKFILL_START = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
 BACKFILL_END = dt.datetime(2026, 3, 17, tzinfo=dt.timezone.utc)
 
 
-def clean_window(messages: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def clean_window(messages: DataFrame, start: dt.datetime, end: dt.datetime, *also: str) -> DataFrame:
     """Clean only the raw-topic messages whose producer time is in ``[start, end)``."""
     windowed = messages.where((F.col("topic") == RAW_TOPIC) & (F.col("timestamp") >= F.lit(start))
                               & (F.col("timestamp") < F.lit(end)))
-    return clean_decoded(W.decode_topic(windowed, W.RAW_SCHEMA_ID))
+    return clean_decoded(W.decode_topic(windowed, W.RAW_SCHEMA_ID), *also)
 
 
 def clean_backfill_window(spark: SparkSession, folder: str, start: dt.datetime = BACKFILL_START,
@@ -96,27 +96,32 @@ def topic_resends(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ backfills
 #
 # A backfill replaces one producer-time window of the cleaned output.  Each run
-# writes its rows as a new version of that window
-# (``<out>/window=<start>_<end>/version=<stamp>``); readers take, for every
-# window, the newest committed version, so a later backfill supersedes only its
-# own window and earlier files are never rewritten or removed.
+# publishes its rows as ``<out>/window=<start>_<end>/version=<time of the run>``.
+# Of each message, readers take what the newest run whose window holds the
+# message's time says, so overlapping windows repeat nothing, a message that a
+# later run refuses is gone, and no file is ever rewritten or removed.
+
+_STAMP = "%Y%m%dT%H%M%S%fZ"
 
 
 def _stamp(t: dt.datetime) -> str:
-    return t.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    return t.astimezone(dt.timezone.utc).strftime(_STAMP)
 
 
 def run_clean_backfill(spark: SparkSession, folder: str, out: str, start: dt.datetime = BACKFILL_START,
                        end: dt.datetime = BACKFILL_END) -> str:
-    """Re-clean one window and publish it as the window's newest version; returns its path."""
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    path = join(out, f"window={_stamp(start)}_{_stamp(end)}", f"version={version}")
-    clean_backfill_window(spark, folder, start, end).write.mode("errorifexists").parquet(path)
+    """Re-clean one window and publish it in place of what earlier runs say about it; returns its path."""
+    path = join(out, f"window={_stamp(start)}_{_stamp(end)}", f"version={_stamp(dt.datetime.now(dt.timezone.utc))}")
+    write_once(clean_window(topic_messages(spark, folder), start, end, "timestamp"), path)
     return path
 
 
 def read_backfilled(spark: SparkSession, out: str) -> DataFrame:
-    """The cleaned rows of every backfilled window, each window from its newest version."""
-    rows = spark.read.parquet(out)
-    newest = rows.groupBy("window").agg(F.max("version").alias("version"))
-    return rows.join(F.broadcast(newest), ["window", "version"]).drop("window", "version")
+    """The cleaned rows of all backfilled windows, each message as the newest run over its time has it."""
+    runs = sorted(((version, window) for window in partition_values(spark, out, "window")
+                   for version in partition_values(spark, join(out, f"window={window}"), "version")), reverse=True)
+    time, newest = F.col("timestamp"), []
+    for version, window in runs:
+        start, end = (dt.datetime.strptime(t, _STAMP).replace(tzinfo=dt.timezone.utc) for t in window.split("_"))
+        newest.append(F.when((time >= F.lit(start)) & (time < F.lit(end)), F.lit(version)))
+    return spark.read.parquet(out).where(F.col("version") == F.coalesce(*newest)).select(*CLEAN_COLUMNS)

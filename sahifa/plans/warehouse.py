@@ -12,8 +12,10 @@ from sahifa.operators.similarity import near_duplicate_pairs
 from sahifa.schemas import (
     ANALYZED_FIELDS, ANALYZED_SCHEMA_ID, ANALYZED_TOPIC, AVRO_FIELD_TYPES, PROMPT_MAX_CHARS, WAREHOUSE_COLUMNS,
 )
+from sahifa.sources.current import merge_new, read_current
 from sahifa.sources.tables import read_table
 from sahifa.sources.topics import publish_once
+from sahifa.sources.warehouse import BATCH_COLUMN
 from sahifa.sources.workspace import materialize, new_workspace
 
 ARTICLE = ["source", "url"]
@@ -278,14 +280,14 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"r.{c}").alias(c) for c in WAREHOUSE_COLUMNS])
 
 
-def warehouse_latest_by_url(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-state table: one row per article url, the most recently loaded version."""
-    return latest_rows(store(spark, folder))
+def warehouse_latest_by_url(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Current-state table: one row per article url, the most recently loaded version.
 
-
-def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a load batch into a current-state table; replays leave it unchanged."""
-    return latest_rows(current.unionByName(batch.select(*WAREHOUSE_COLUMNS)))
+    Load batches are merged into ``table``; calls with the same ``table`` only read batches loaded in between.
+    """
+    table = table or new_workspace(spark, "current_store")
+    merge_new(store(spark, folder), BATCH_COLUMN, table, lambda rows: rows, latest_rows)
+    return read_current(spark, table, latest_rows)
 
 
 def date_parse_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,11 +71,16 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return any(n == "_SUCCESS" or n[0] not in "_." for n in names)
 
 
-def last_number(spark: SparkSession, path: str, name: str) -> int | None:
-    """The highest ``n`` for which ``path`` has a published folder ``<name>=<n>``; None if it has none."""
+def partition_values(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The values ``v`` for which ``path`` has a folder ``<name>=<v>``."""
     fs, jpath = _located(spark, path)
     found = [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
-    numbers = sorted((int(n.partition("=")[2]) for n in found if n.startswith(f"{name}=")), reverse=True)
+    return [n.partition("=")[2] for n in found if n.startswith(f"{name}=")]
+
+
+def last_number(spark: SparkSession, path: str, name: str) -> int | None:
+    """The highest ``n`` for which ``path`` has a published folder ``<name>=<n>``; None if it has none."""
+    numbers = sorted(map(int, partition_values(spark, path, name)), reverse=True)
     return next((n for n in numbers if is_published(spark, join(path, f"{name}={n}"))), None)
 
 

@@ -43,8 +43,9 @@ class BatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         staged = (self.prepare(batch, batch_id) if self.prepare is not None else batch).persist()
         try:
-            for name, df in self.produce(staged, batch_id).items():
-                write_once(df, output_path(self.root, name, batch_id))
+            written = [write_once(df, output_path(self.root, name, batch_id)) for name, df in self.produce(staged, batch_id).items()]
+            if not any(written):
+                staged.count()  # a replay with nothing left to write must still bring the stream's state up to date
             if self.after is not None:
                 self.after(staged, batch_id)
         finally:

@@ -6,6 +6,10 @@ the same DataFrame transforms as the batch jobs, and publishes outputs through
 batch only after ``foreachBatch`` returns, so progress always trails the
 writes.  A job runs either on a schedule (``processingTime``, every 30 minutes
 by default) or once over everything available (``availableNow``).
+
+Beside its outputs, every micro-batch publishes ``counts`` (``stage, outcome, rows``) under its
+batch id, so the counts of all batches add up to those of the whole input, however often a batch
+was repeated.
 """
 
 from __future__ import annotations
@@ -20,15 +24,15 @@ from sahifa.operators import enrich as E
 from sahifa.operators import ingest as I
 from sahifa.operators import wire as W
 from sahifa.operators.clean import clean_articles
-from sahifa.plans.end_to_end import enrich_rows
+from sahifa.plans.end_to_end import count_rows, enrich_rows
 from sahifa.plans.enrichment import ANALYZED_COLUMNS
 from sahifa.plans.feeds import RAW_COLUMNS
 from sahifa.plans.topics import CLEAN_COLUMNS, clean_decoded, reject_decoded
 from sahifa.sources import topics as TP
 from sahifa.sources import warehouse as WH
 from sahifa.sources.tables import read_table, read_table_stream
-from sahifa.sources.workspace import join, path_exists
-from sahifa.streaming.batches import BatchWriter
+from sahifa.sources.workspace import join, path_exists, write_once
+from sahifa.streaming.batches import BatchWriter, output_path
 
 SCHEDULE = "30 minutes"
 
@@ -54,6 +58,16 @@ def _start(stream: DataFrame, handler: BatchWriter, checkpoint: str, trigger: Tr
     return trigger.apply(writer).start()
 
 
+def _publish_counts(out: str, batch_id: int, counts: DataFrame) -> None:
+    write_once(counts.where("rows > 0").coalesce(1), output_path(out, "counts", batch_id))
+
+
+def _count_outputs(spark: SparkSession, out: str, batch_id: int, stage: str, kept: str) -> None:
+    """Publish how many rows of a micro-batch are in the outputs ``kept`` and ``rejects``."""
+    rows, rejects = (spark.read.parquet(output_path(out, name, batch_id)) for name in (kept, "rejects"))
+    _publish_counts(out, batch_id, count_rows(rows, stage).unionByName(count_rows(rejects, stage, "rejected")))
+
+
 def distinct_landings(responses: DataFrame) -> DataFrame:
     """Drop polls landed twice, whichever micro-batches the copies arrive in.
 
@@ -75,6 +89,7 @@ def start_ingest(spark: SparkSession, landing: str, out: str, trigger: Trigger =
         raw = spark.read.parquet(join(out, "raw_articles", f"batch_id={batch_id}"))
         framed = W.encode_records(raw, S.RAW_SCHEMA_ID)
         TP.append_topic(spark, join(out, "topics"), S.RAW_TOPIC, framed, batch_id)
+        _publish_counts(out, batch_id, I.count_outcomes(rows, cap))
 
     stream = distinct_landings(read_table_stream(spark, landing, "feed_responses", trigger.max_files))
     writer = BatchWriter(out, produce, publish, prepare=lambda batch, _: I.ingest_rows(batch))
@@ -92,6 +107,7 @@ def start_clean(spark: SparkSession, log: str, out: str, trigger: Trigger = Trig
         rows = spark.read.parquet(join(out, "processed", f"batch_id={batch_id}"))
         TP.append_topic(spark, join(out, "topics"), S.PROCESSED_TOPIC,
                         W.encode_records(rows, S.PROCESSED_SCHEMA_ID), batch_id)
+        _count_outputs(spark, out, batch_id, "clean", "processed")
 
     stream = read_table_stream(spark, log, "topic_messages", trigger.max_files).where(F.col("topic") == S.RAW_TOPIC)
     return _start(stream, BatchWriter(out, produce, publish), join(out, "_checkpoint"), trigger, "clean")
@@ -113,6 +129,7 @@ def start_enrich(spark: SparkSession, log: str, out: str, trigger: Trigger = Tri
         rows = spark.read.parquet(join(out, "analyzed", f"batch_id={batch_id}"))
         TP.append_topic(spark, join(out, "topics"), S.ANALYZED_TOPIC,
                         W.encode_records(rows, S.ANALYZED_SCHEMA_ID), batch_id)
+        _count_outputs(spark, out, batch_id, E.STAGE, "analyzed")
 
     stream = read_table_stream(spark, log, "topic_messages", trigger.max_files).where(F.col("topic") == S.PROCESSED_TOPIC)
     return _start(stream, BatchWriter(out, produce, publish), join(out, "_checkpoint"), trigger, "enrich")
@@ -134,7 +151,11 @@ def start_end_to_end(spark: SparkSession, landing: str, out: str, trigger: Trigg
 
     def load(rows: DataFrame, batch_id: int) -> None:
         raw = spark.read.parquet(join(out, "raw_articles", f"batch_id={batch_id}"))
-        WH.load_batch(spark, join(out, "warehouse"), enrich_rows(raw, lexicon, materialize=False), batch_id=batch_id)
+        table = join(out, "warehouse")
+        WH.load_batch(spark, table, enrich_rows(raw, lexicon, materialize=False), batch_id=batch_id)
+        loaded = spark.read.parquet(WH.batch_path(table, batch_id))
+        _publish_counts(out, batch_id, I.count_outcomes(rows, cap).unionByName(count_rows(clean_articles(raw), "clean"))
+                        .unionByName(count_rows(loaded, E.STAGE)))
 
     stream = distinct_landings(read_table_stream(spark, landing, "feed_responses", trigger.max_files))
     writer = BatchWriter(out, produce, load, prepare=lambda batch, _: I.ingest_rows(batch))
