@@ -15,16 +15,28 @@ from sahifa.sources.tables import read_table
 from sahifa.sources.workspace import materialize
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    """``name``, with underscores in front until ``docs`` has no such column."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name = f"_{name}"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that aren't likelier toxic than not."""
     machine = toxicity.learn(docs, read_table(spark, folder, "labels"), F.lit(True))
-    return toxicity.score(docs, machine, name="toxicity").where("toxicity < 0.5").select(*docs.columns)
+    name = _unused("toxicity", docs)
+    return toxicity.score(docs, machine, name=name).where(F.col(name) < 0.5).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without lines that many sources share."""
-    cleaned = lines.remove_widespread_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """All documents, without lines that many sources share; ``n_chars``, if there, follows the text."""
+    aside = {name: _unused(name, docs) for name in ("n_lines", "n_removed") if name in docs.columns}
+    cleaned = lines.remove_widespread_lines(docs.withColumnsRenamed(aside)).drop("n_lines", "n_removed")
+    cleaned = cleaned.withColumnsRenamed({new: old for old, new in aside.items()})
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
