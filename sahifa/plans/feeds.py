@@ -99,10 +99,10 @@ def _with_url(rows: DataFrame) -> DataFrame:
 def article_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and url: first and last poll time, polls carrying it and distinct versions."""
     rows = _with_url(raw_rows(spark, folder))
+    version = F.sha2(F.concat_ws(":", F.length("title"), "title", "content"), 256)  # so that no text is shuffled
     return rows.groupBy("source", "url").agg(
         F.min("requested_at").alias("first_seen"), F.max("requested_at").alias("last_seen"),
-        F.count_distinct("fetch_id").alias("polls"),
-        F.count_distinct(F.struct("title", "content")).cast("int").alias("versions"))
+        F.count_distinct("fetch_id").alias("polls"), F.count_distinct(version).cast("int").alias("versions"))
 
 
 def raw_article_upsert_latest(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
