@@ -23,7 +23,7 @@ from sahifa.plans.topics import CLEAN_COLUMNS, clean_decoded, reject_decoded
 from sahifa.sources import topics as TP
 from sahifa.sources import warehouse as WH
 from sahifa.sources.tables import read_table
-from sahifa.sources.workspace import join, write_once
+from sahifa.sources.workspace import held, join, write_once
 from sahifa.streaming.batches import output_path
 
 
@@ -42,14 +42,11 @@ def _publish_topic(spark: SparkSession, out: str, topic: str, rows_name: str, sc
 
 def run_ingest(spark: SparkSession, folder: str, out: str, batch_id: int = 0) -> dict[str, int]:
     """Landed responses to raw rows, rejects and framed raw-topic records."""
-    rows = I.ingest_rows(read_table(spark, folder, "feed_responses")).persist()
-    try:
+    with held(I.ingest_rows(read_table(spark, folder, "feed_responses")), "ingest_rows") as rows:
         raw, rejects = I.split_rows(rows)
         counts = {"ingest.out": _publish(spark, out, "raw_articles", raw.select(*RAW_COLUMNS), batch_id),
                   "ingest.rejected": _publish(spark, out, "ingest_rejects", rejects.select(
                       "fetch_id", "pos", "stage", "reason", "payload"), batch_id)}
-    finally:
-        rows.unpersist()
     _publish_topic(spark, out, S.RAW_TOPIC, "raw_articles", S.RAW_SCHEMA_ID, batch_id)
     return counts
 

@@ -157,3 +157,13 @@ def test_repeated_keys_are_valid_json(spark):
     raw, rejects = _run(spark, ['[{"title":"a","title":"b"}]', '[{"title":"a"}]<html>'])
     assert [v[0] for v in raw.values()] == ["b"]
     assert rejects == {(1, None): "bad_json"}
+
+
+def test_only_bodies_of_repeated_polls_are_shuffled(spark):
+    from sahifa.operators import ingest as I
+    polls = lambda *ids: spark.createDataFrame([(i, f"[{i or 0}]") for i in ids], "fetch_id long, body string")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan(I.distinct_polls(polls(1, 2, None)))
+    repeated = I.distinct_polls(polls(1, 2, 2, 3, None, None))
+    assert plan(repeated).count("Exchange hashpartitioning") == 1  # of the copies
+    assert sorted(r.body for r in repeated.collect()) == ["[0]", "[1]", "[2]", "[3]"]

@@ -49,3 +49,8 @@ def test_a_long_chain_is_one_component(spark):
     chain = spark.range(300).select("id", (F.col("id") + 1).alias("next"))
     found = connected_components(chain, "id", "next").collect()
     assert len(found) == 301 and {r.component for r in found} == {0}
+
+
+def test_tables_are_written_compactly(spark, scratch):
+    write_once(spark.range(3), join(scratch, "rows"))
+    assert all(name.endswith(".zstd.parquet") for name in os.listdir(join(scratch, "rows")) if name.startswith("part-"))

@@ -143,3 +143,25 @@ def test_batch_stage_jobs_publish_once(spark, sf0001, scratch):
     assert counts["ingest.out"] == feeds.ingest_raw_articles(spark, sf0001).count() == counts["enrich.out"]
     enrich = jobs.run_enrich(spark, sf0001, os.path.join(out, "enrich"))
     assert enrich["enrich.out"] + enrich["enrich.rejected"] > 0
+
+
+def test_micro_batch_is_held_outside_memory_and_removed(spark, scratch):
+    tables = []
+
+    def produce(batch, batch_id):
+        tables.append(batch.inputFiles()[0])
+        assert not batch.storageLevel.useMemory
+        return {"even": batch.where("id % 2 = 0"), "odd": batch.where("id % 2 = 1")}
+
+    BatchWriter(os.path.join(scratch, "out"), produce)(spark.range(5), 0)
+    assert spark.read.parquet(os.path.join(scratch, "out", "even")).count() == 3
+    assert not os.path.exists(tables[0].removeprefix("file://"))
+
+
+def test_polls_of_earlier_micro_batches_are_left_out_in_replays_too(spark, scratch):
+    polls = lambda *ids: spark.createDataFrame([(i, "[]") for i in ids], "fetch_id long, body string")
+    left = lambda batch, n: sorted((r.fetch_id for r in J.new_polls(batch, scratch, n).collect()), key=str)
+    assert left(polls(1, 2, None), 0) == [1, 2, None]
+    assert left(polls(2, 3, None), 1) == [3]
+    assert left(polls(2, 3, None), 1) == [3]
+    assert left(polls(1, 2, None), 0) == [1, 2, None]
