@@ -62,7 +62,7 @@ def topic_publish(spark: SparkSession, folder: str, topics: str | None = None) -
     topics = topics or new_workspace(spark, "topics")
     rows = raw_rows(spark, folder).withColumn("reject_reason", record_break_reason(RAW_FIELDS))
     framed = W.encode_records(rows.where(F.col("reject_reason").isNull()), RAW_SCHEMA_ID)
-    TP.publish_once(spark, topics, RAW_TOPIC, materialize(framed, "framed_records"))
+    TP.publish_once(spark, topics, RAW_TOPIC, materialize(framed.select("value"), "framed_records"))
     return TP.read_topic(spark, topics, RAW_TOPIC)
 
 

@@ -139,3 +139,10 @@ def test_a_rerun_asks_only_for_missing_answers(spark, scratch):
     more = requests.unionByName(spark.createDataFrame([("d", "easy")], requests.schema))
     for _ in range(2):
         assert run(more) == dict.fromkeys("abcd", "answer") and asked() == ["a", "b", "b", "b", "c", "d"]
+
+
+def test_only_framed_values_are_written_before_publishing(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(steps, "materialize", lambda df, name: written.append(df.columns) or df)
+    steps.topic_publish(spark, sf0001)
+    assert written == [["value"]]
