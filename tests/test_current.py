@@ -101,3 +101,17 @@ def test_counts_of_micro_batches_add_up_after_a_retry(spark, sf0001, scratch, mo
     total = counts.groupBy("stage", "outcome").agg(F.sum("rows").alias("rows"))
     cols = ["stage", "outcome", "rows"]
     assert _key_rows(total, cols) == _key_rows(end_to_end.stage_counts(spark, sf0001), cols)
+
+
+def test_the_first_merge_takes_all_rows_without_a_join(spark, scratch):
+    plans = []
+
+    def rows_of(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    rows = lambda *ids: spark.createDataFrame([(i, "a") for i in ids], "poll long, url string")
+    for polls in (rows(1, 2), rows(1, 2, 3)):
+        assert current.merge_new(polls, "poll", scratch, rows_of, lambda df: df)
+    assert ["Join" in plan for plan in plans] == [False, True]
+    assert sorted(r.poll for r in current.read_current(spark, scratch, lambda df: df).collect()) == [1, 2, 3]
