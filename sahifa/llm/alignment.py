@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -87,32 +88,35 @@ class Aligner:
 
 
 class Slab:
-    """The tokens of some texts: every distinct word once, and the words of each text."""
+    """The tokens of some texts: every distinct word once, and the words of each text.
 
-    def __init__(self, aligner: Aligner, texts: list[str | None]):
-        self.index: dict[str, int] = {}
+    Texts and runs of words are taken one at a time, and numbers have 32 bits, as a slab may hold
+    half a million distinct words.
+    """
+
+    def __init__(self, aligner: Aligner, texts: Iterable[str | None]):
+        index: dict[str, int] = {}
         self.names = aligner.names
-        number = lambda words: [self.index.setdefault(w, len(self.index)) for w in words]
-        uses = [np.array(number(words_of(x)) if x else [], np.int64) for x in texts]
-        alone = [w for w in self.index if w[-1:].isspace()]  # would meet the next word's space
-        joined = [w for w in self.index if not w[-1:].isspace()]
-        runs = [x for k in range(0, len(joined), CHUNK) for x in aligner.cut(joined[k:k + CHUNK])] + [x for w in alone for x in aligner.cut([w])]
-        self.good = np.zeros(len(self.index), bool)
-        self.counts = np.zeros((len(COUNTS), len(self.index)), np.int64)
-        self.groups = [""] * len(self.index)
-        owners, links = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)]
-        for words, ids_a, ends_a, ids_b, ends_b in runs:
-            at = np.array([self.index[w] for w in words])
+        number = lambda words: [index.setdefault(w, len(index)) for w in words]
+        uses = [np.array(number(words_of(x)) if x else [], np.int32) for x in texts]
+        alone = [[w] for w in index if w[-1:].isspace()]  # would meet the next word's space
+        joined = [w for w in index if not w[-1:].isspace()]
+        self.good = np.zeros(len(index), bool)
+        self.counts = np.zeros((len(COUNTS), len(index)), np.int32)
+        self.groups = [""] * len(index)
+        owners, links = [np.zeros(0, np.int32)], [np.zeros((2, 0), np.int32)]
+        chunks = chain((joined[k:k + CHUNK] for k in range(0, len(joined), CHUNK)), alone)
+        for words, ids_a, ends_a, ids_b, ends_b in chain.from_iterable(map(aligner.cut, chunks)):
+            at = np.array([index[w] for w in words], np.int32)
             edges = np.cumsum([1 + len(w.encode()) for w in words])
             cuts = np.union1d(ends_a, ends_b)  # between two of these, one token of each overlaps
             both = np.intersect1d(ends_a, ends_b, assume_unique=True)
             self.good[at] = True
             self.counts[:, at] = [np.bincount(np.searchsorted(edges, x), minlength=len(words)) for x in (ends_a, ends_b, both, cuts)]
             owners.append(at[np.searchsorted(edges, cuts)])
-            links.append(np.stack([ids_a[np.searchsorted(ends_a, cuts)], ids_b[np.searchsorted(ends_b, cuts)]]))
+            links.append(np.stack([ids_a[np.searchsorted(ends_a, cuts)], ids_b[np.searchsorted(ends_b, cuts)]]).astype(np.int32))
             self._describe(at, np.searchsorted(both, edges) + 1, ids_a, np.searchsorted(ends_a, both) + 1, ids_b, np.searchsorted(ends_b, both) + 1)
-        order = np.argsort(np.concatenate(owners), kind="stable")
-        self.owners, self.links = np.concatenate(owners)[order], np.concatenate(links, 1)[:, order]
+        self.owners, self.links = np.concatenate(owners), np.concatenate(links, 1)
         whole = [len(u) > 0 and self.good[u].all() for u in uses]
         self.uses = [u if w else u[:0] for u, w in zip(uses, whole)]
 
@@ -126,9 +130,14 @@ class Slab:
             self.groups[word] = ";".join(groups[start:end])
             start = end
 
-    def texts(self) -> list[str]:
+    def texts(self) -> Iterator[str]:
         """The groups of each text, such as ``a1,a2|b1;a3|b2,b3``."""
-        return [";".join([self.groups[k] for k in u.tolist()]) for u in self.uses]
+        return (";".join([self.groups[k] for k in u.tolist()]) for u in self.uses)
+
+
+def _each(batch: pa.RecordBatch, column: str) -> Iterator[str | None]:
+    """The texts of a column, with few of them as Python strings at once."""
+    return (x for part in by_size([batch], column, 1 << 20) for x in part[column].to_pylist())
 
 
 _LOADED: dict[int, Aligner] = {}
@@ -161,7 +170,7 @@ def align(docs: DataFrame, files: Files, text: str = "text", name: str = "groups
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, text, SLAB_BYTES):
-            found = Slab(files.aligner(), batch[text].to_pylist()).texts()
+            found = list(Slab(files.aligner(), _each(batch, text)).texts())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*columns, name])
 
     rows = docs.select(*columns)
@@ -189,6 +198,25 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums[ends] - sums[ends - sizes]
 
 
+def _packed(slab: Slab, doc_ids: pa.Array) -> pa.RecordBatch:
+    """A slab as one row: what is known of each text, its words, their links and the slab's own count of each link."""
+    digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in slab.texts()]
+    slab.groups.clear()
+    uses, sizes = np.concatenate(slab.uses), np.array([len(u) for u in slab.uses])
+    values = {c: _sums(row[uses], sizes) for c, row in zip(COUNTS, slab.counts)}
+    times = np.bincount(uses, minlength=len(slab.good))
+    keys, at = np.unique(_link_keys(slab.links), return_inverse=True)
+    counts = np.bincount(at, times[slab.owners], len(keys)).astype(np.uint64)
+    rank = np.empty(len(times), np.int32)  # frequent words get small numbers, which take less room
+    order = np.argsort(-times, kind="stable")
+    rank[order] = np.arange(len(times))
+    links = np.argsort(rank[slab.owners], kind="stable")
+    return pa.RecordBatch.from_pydict({
+        "doc_id": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids), **{c: [x] for c, x in values.items()}, "groups_sha256": [digests],
+        "uses": [pack(rank[uses])], "sizes": [pack(sizes)], "links": [pack(at[links])], "per_word": [pack(slab.counts[3][order])],
+        "keys": [pack_sorted(keys)], "counts": [pack(counts)]})
+
+
 def count_links(docs: DataFrame, files: Files, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """How the tokens of each text are linked, and how common these links are in all texts.
 
@@ -203,21 +231,7 @@ def count_links(docs: DataFrame, files: Files, doc_id: str = "doc_id", text: str
         for batch in by_size(batches, "text", SLAB_BYTES):
             if not len(batch):
                 continue
-            slab = Slab(files.aligner(), batch["text"].to_pylist())
-            uses, sizes = np.concatenate(slab.uses), np.array([len(u) for u in slab.uses])
-            times = np.bincount(uses, minlength=len(slab.index))
-            keys, at = np.unique(_link_keys(slab.links), return_inverse=True)
-            counts = np.bincount(at, times[slab.owners], len(keys)).astype(np.uint64)
-            rank = np.empty(len(times), np.int64)  # frequent words get small numbers, which take less room
-            order = np.argsort(-times, kind="stable")
-            rank[order] = np.arange(len(times))
-            links = np.argsort(rank[slab.owners], kind="stable")
-            digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in slab.texts()]
-            values = {c: _sums(row[uses], sizes) for c, row in zip(COUNTS, slab.counts)}
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]), **{c: [x] for c, x in values.items()}, "groups_sha256": [digests],
-                "uses": [pack(rank[uses])], "sizes": [pack(sizes)], "links": [pack(at[links])], "per_word": [pack(slab.counts[3][order])],
-                "keys": [pack_sorted(keys)], "counts": [pack(counts)]})
+            yield _packed(Slab(files.aligner(), _each(batch, "text")), batch["doc_id"])
 
     names = ["uses", "sizes", "links", "per_word", "keys", "counts"]
     schema = f"doc_id array<{kind}>, {', '.join(f'{c} array<long>' for c in COUNTS)}, groups_sha256 array<string>, {', '.join(f'{c} binary' for c in names)}"

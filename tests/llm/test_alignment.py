@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -58,3 +59,19 @@ def test_links_match_a_plain_comparison(spark, texts):
     assert found == {k: (*x[:-1], hashlib.sha256(x[-1].encode()).hexdigest() if x[-1] else "") for k, x in enumerate(want)}
     assert sum(x[0] > 0 for x in want) > 200 and sum(x[0] == 0 for x in want) > 20
     assert alignment.count_links(table.limit(0), files).count() == 0
+
+
+def test_many_distinct_words_take_little_memory():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(60000)]
+    texts = [" ".join(rng.choices(words, k=500)) for _ in range(600)]
+    tracemalloc.start()
+    try:
+        slab = alignment.Slab(aligner, texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert slab.good.all() and peak < 14 * sum(map(len, texts))
