@@ -9,6 +9,8 @@ weights under which those held-out predictions are likeliest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from sahifa.llm.blocks import Blocks, count_keys, pack, unpack
 from sahifa.llm.words import by_size, find_words, mix
 from sahifa.sources.tables import read_table
-from sahifa.sources.workspace import materialize
+from sahifa.sources.workspace import brief_shuffles, held, materialize
 
 ORDER = 3
+TOGETHER = 2  # orders whose n-grams are counted at once
 STEP = 0.25  # width of a histogram cell, as a power of two of an estimate's ratio to the uniform one
 RANGE = 256  # cells on either side of the uniform estimate
 ITERATIONS = 200
@@ -68,19 +71,24 @@ def ngram_counts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text
 
     Counts are packed arrays with one value per token.  ``known`` adds up 1 / c over the text's
     training tokens, so that its total is the number of distinct training tokens.
+
+    N-grams of a few orders at a time are counted, and what was shuffled for them is removed before
+    the next ones, as it takes more room than the texts.  So ``docs`` is computed several times and
+    has to hold the same rows each time.  The result is written as a table.
     """
     columns = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     blocks = Blocks(columns)
+    groups = [slice(k, min(k + TOGETHER, order)) for k in range(0, order, TOGETHER)]
 
-    def ask(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        owner, _, keys = _tokens(table, order)
+    def ask(group: slice, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        owner, _, keys = _tokens(table, group.stop)
         learns = np.array(table["training"].to_pylist(), bool)[owner].astype(np.uint64)
-        return count_keys(np.concatenate(keys), np.tile(learns, order))
+        return count_keys(np.concatenate(keys[group]), np.tile(learns, group.stop - group.start))
 
-    def look_up(table: pa.Table, totals: np.ndarray) -> pa.Table:
+    def look_up(table: pa.Table, *totals: np.ndarray) -> pa.Table:
         owner, place, keys = _tokens(table, order)
         cuts = np.flatnonzero(place == 0)[1:]
-        counts = totals[_places(np.concatenate(keys))[0]].reshape(order, -1)
+        counts = np.concatenate([found[_places(np.concatenate(keys[group]))[0]] for group, found in zip(groups, totals)]).reshape(order, -1)
         learns = np.array(table["training"].to_pylist(), bool)
         part = np.where(learns[owner], 1.0 / np.maximum(counts[0], 1), 0.0)
         split = lambda arrays: [pack(np.concatenate(x)) for x in zip(*(np.split(a, cuts) for a in arrays))]
@@ -90,7 +98,11 @@ def ngram_counts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text
             "own": pa.array(split([np.where(learns[owner], _own(owner, k), 0) for k in keys]), pa.binary())})
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return blocks.apply(look_up, blocks.totals(ask), f"doc_id {kind}, training boolean, n_tokens long, known double, counts binary, own binary")
+    with brief_shuffles(docs.sparkSession), ExitStack() as tables:
+        totals = [tables.enter_context(held(blocks.totals(partial(ask, group)), "ngram_totals")) for group in groups]
+        found = blocks.apply(look_up, reduce(DataFrame.unionByName, totals),
+                             f"doc_id {kind}, training boolean, n_tokens long, known double, counts binary, own binary")
+        return materialize(found, "ngram_counts")
 
 
 def _columns(packed: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +165,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     text, every token has the probability 1.  ``order`` is 1 to 4.  The weights come from a histogram of all training
     tokens, whose size depends on the range of the estimates alone.
     """
-    counts = materialize(ngram_counts(docs, training, doc_id, text, order), "ngram_counts")
+    counts = ngram_counts(docs, training, doc_id, text, order)
     texts, total, known = counts.where("training").agg(F.count("training"), F.sum("n_tokens"), F.sum("known")).first()
     total, vocabulary = total or 0, round(known or 0)
     uniform = 1 / (vocabulary + 1)

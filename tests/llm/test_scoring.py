@@ -2,12 +2,14 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from sahifa.llm import scoring
+from sahifa.sources.workspace import SHUFFLE_CLEANUP, brief_shuffles, held
 
 
 def plain_scores(texts, training, order=3):
@@ -66,3 +68,35 @@ def test_scores_match_a_plain_version(spark, monkeypatch):
     found = {r.doc_id: r.score for r in scoring.score_texts(table, F.col("doc_id") % 5 != 2).collect()}
     want = plain_scores(texts, training)
     assert [found[k] for k in range(len(texts))] == pytest.approx(want, rel=0.01)
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_other_orders_match_a_plain_version(spark, monkeypatch, order):
+    monkeypatch.setattr(scoring, "STEP", 1 / 32)
+    rng = random.Random(order)
+    texts = [None, *(" ".join(rng.choices("abcdefgh", range(1, 9), k=rng.randrange(1, 30))) for _ in range(60))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in scoring.score_texts(table, F.col("doc_id") % 5 != 2, order=order).collect()}
+    want = plain_scores(texts, [k % 5 != 2 for k in range(len(texts))], order)
+    assert [found[k] for k in range(len(texts))] == pytest.approx(want, rel=0.01)
+
+
+def test_what_was_shuffled_for_counts_is_removed(spark, monkeypatch):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f.getName() for f in map(files.apply, range(files.size())) if f.getName().startswith("shuffle_")}
+
+    setting, before = spark.conf.get(SHUFFLE_CLEANUP), shuffled()
+    with brief_shuffles(spark):
+        numbers = spark.range(1000).repartition(3, "id")
+        assert len(numbers.collect()) == 1000
+    until = time.monotonic() + 20  # files go soon after a job, not with it
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+    steps = []  # trigrams are counted after the job that counted words and bigrams has ended
+    monkeypatch.setattr(scoring, "held", lambda df, name: steps.append(spark.conf.get(SHUFFLE_CLEANUP)) or held(df, name))
+    table = spark.createDataFrame([(1, "a b c"), (2, "a b d")], "doc_id long, text string")
+    assert scoring.score_texts(table, F.lit(True)).count() == 2
+    assert steps == ["true", "true"] and spark.conf.get(SHUFFLE_CLEANUP) == setting
